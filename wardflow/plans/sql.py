@@ -115,3 +115,235 @@ SELECT issue_type, CAST(count(*) AS BIGINT) AS issues,
        list(details ORDER BY row_key, details COLLATE "C")[1:5] AS examples
 FROM issue_log GROUP BY issue_type
 """
+
+# --- cleaning ----------------------------------------------------------------------------
+
+EMERGENCY = "('Emergancy','emergancy','Emrgency','emrgency','emergency','EMERGENCY','ER')"
+CARDIOLOGY = "('Cardio','cardio','Cardiolgy','cardiolgy','CARDIOLOGY','cardiology')"
+DISPOSITIONS = ("('Home','Skilled Nursing Facility','Home Health','AMA','Expired','Rehab','Transfer','Hospice',"
+                "'Long-term Acute Care')")
+
+
+def _bound(c: str, lo: float, hi: float) -> str:
+    return f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END AS {c}"
+
+
+_BOUNDS = {
+    "bp_systolic": (50, 300), "bp_diastolic": (20, 200), "heart_rate_bpm": (20, 300), "o2_saturation_pct": (50, 100),
+    "temperature_f": (90, 108), "bmi": (10, 80), "glucose_mg_dl": (20, 800), "creatinine_mg_dl": (0.1, 20),
+    "potassium_meq_l": (1.5, 9), "sodium_meq_l": (100, 180), "wbc_k_ul": (0.5, 100), "hemoglobin_g_dl": (3, 22),
+    "hba1c_pct": (3, 20), "lactate_mmol_l": (0.2, 30), "troponin_ng_ml": (0, 50),
+}
+_VITALS = ", ".join(_bound(c, lo, hi) for c, (lo, hi) in _BOUNDS.items())
+
+# Every clean column of one raw row (from the view `src`), plus the raw key columns.
+CLEAN_COLUMNS = f"""
+steps AS (
+  SELECT *, {PARSE.format(c='admit_date')} AS a, {PARSE.format(c='discharge_date')} AS d, {PARSE.format(c='date_of_birth')} AS b,
+         {STRIP.format(c="nullif(department, '')")} AS dep0, {STRIP.format(c="nullif(gender, '')")} AS gen0,
+         {STRIP.format(c="nullif(insurance_type, '')")} AS pay0, {STRIP.format(c="nullif(zip_code, '')")} AS zip0,
+         CASE WHEN readmitted_30day = 0 THEN NULL ELSE days_to_readmission END AS days1,
+         CASE WHEN discharge_disposition IN {DISPOSITIONS} THEN discharge_disposition END AS disp1,
+         coalesce(inpatient_mortality = 1 AND readmitted_30day = 1, false) AS dead_readmit
+  FROM src),
+steps2 AS (
+  SELECT *, CASE WHEN dead_readmit THEN 0 ELSE readmitted_30day END AS flag2,
+         CASE WHEN dead_readmit THEN NULL ELSE days1 END AS days2,
+         CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN round_even((a - b) / 365.25, 0) ELSE age END AS age0,
+         CASE WHEN length(zip0) < 5 THEN lpad(zip0, 5, '0') ELSE zip0 END AS zip5,
+         CASE WHEN gen0 IN ('male','MALE','M') THEN 'Male' WHEN gen0 IN ('female','FEMALE','F') THEN 'Female' ELSE gen0 END AS gen1
+  FROM steps),
+steps3 AS (
+  SELECT *, CASE WHEN flag2 = 1 AND NOT coalesce(days2 BETWEEN 1 AND 30, false) THEN NULL ELSE days2 END AS days3 FROM steps2),
+clean AS (
+  SELECT source_line, patient_id, admit_date AS admit_text,
+    substr(sha256(patient_id), 1, 12) AS research_id,
+    CAST(CASE WHEN age0 BETWEEN 0 AND 120 THEN age0 END AS SMALLINT) AS age,
+    CASE WHEN gen1 IN ('Male','Female','Non-binary','Unknown') THEN gen1 ELSE 'Unknown' END AS gender,
+    nullif(race_ethnicity, '') AS race_ethnicity, nullif(state, '') AS state,
+    CASE WHEN regexp_full_match(zip5, '[0-9]{{5}}') THEN substr(zip5, 1, 3) END AS zip_code,
+    CASE WHEN pay0 IN {MEDICARE} THEN 'Medicare' ELSE pay0 END AS insurance_type,
+    visit_number, a AS admit_date, nullif(admit_time, '') AS admit_time, d AS discharge_date,
+    CAST(CASE WHEN d - a >= 0 THEN d - a END AS SMALLINT) AS length_of_stay_days,
+    CASE WHEN dep0 IN {EMERGENCY} THEN 'Emergency' WHEN dep0 IN {CARDIOLOGY} THEN 'Cardiology' ELSE dep0 END AS department,
+    nullif(admit_type, '') AS admit_type, nullif(primary_dx_code, '') AS primary_dx_code,
+    nullif(primary_dx_description, '') AS primary_dx_description, nullif(secondary_dx_codes, '') AS secondary_dx_codes,
+    nullif(procedure_codes, '') AS procedure_codes, nullif(procedure_descriptions, '') AS procedure_descriptions,
+    nullif(medications, '') AS medications, nullif(attending_provider_id, '') AS attending_provider_id,
+    {_VITALS},
+    CASE WHEN abs(total_charges_usd) <= 10000000 THEN abs(total_charges_usd) END AS total_charges_usd,
+    flag2 AS readmitted_30day, CAST(days3 AS TINYINT) AS days_to_readmission,
+    CASE WHEN inpatient_mortality = 1 AND disp1 IS NOT NULL THEN 'Expired' ELSE disp1 END AS discharge_disposition,
+    CASE WHEN patient_satisfaction_score BETWEEN 1 AND 10 THEN patient_satisfaction_score END AS patient_satisfaction_score,
+    inpatient_mortality, has_pcp, lives_alone, has_transportation,
+    CASE WHEN ed_visits_past_6mo BETWEEN 0 AND 20 THEN ed_visits_past_6mo END AS ed_visits_past_6mo,
+    CAST(year(b) AS SMALLINT) AS birth_year,
+    CASE WHEN total_charges_usd < 0 THEN 1 ELSE 0 END AS charge_sign_corrected,
+    CASE WHEN flag2 = 1 AND days3 IS NULL THEN 1 ELSE 0 END AS readmission_days_missing
+  FROM steps3)
+"""
+
+CLEAN_OUTPUT = """source_line, research_id, age, gender, race_ethnicity, state, zip_code, insurance_type, visit_number,
+  admit_date, admit_time, discharge_date, length_of_stay_days, department, admit_type, primary_dx_code,
+  primary_dx_description, secondary_dx_codes, procedure_codes, procedure_descriptions, medications,
+  attending_provider_id, bp_systolic, bp_diastolic, heart_rate_bpm, o2_saturation_pct, temperature_f, bmi,
+  total_charges_usd, readmitted_30day, days_to_readmission, discharge_disposition, patient_satisfaction_score,
+  inpatient_mortality, has_pcp, lives_alone, has_transportation, ed_visits_past_6mo, glucose_mg_dl,
+  creatinine_mg_dl, potassium_meq_l, sodium_meq_l, wbc_k_ul, hemoglobin_g_dl, hba1c_pct, lactate_mmol_l,
+  troponin_ng_ml, birth_year, charge_sign_corrected, readmission_days_missing"""
+
+_ALL_RAW = "src AS (SELECT * FROM raw_encounters)"
+_KEPT_RAW = f"""src AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id, admit_date ORDER BY source_line) AS rn FROM raw_encounters)
+  WHERE rn = 1)"""
+
+STANDARDIZE_CATEGORICALS_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, department, gender, insurance_type FROM clean"
+PARSE_DATES_STAY_AGE_SQL = (f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, admit_date, discharge_date, "
+                            "length_of_stay_days, age, birth_year FROM clean")
+CLEAN_VITALS_LABS_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, {', '.join(_BOUNDS)} FROM clean"
+CLEAN_CHARGES_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, total_charges_usd, charge_sign_corrected FROM clean"
+CLEAN_SATISFACTION_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, patient_satisfaction_score FROM clean"
+VALIDATE_ZIP_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, zip_code FROM clean"
+CLEAN_OUTCOME_FLAGS_SQL = (f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, readmitted_30day, days_to_readmission, "
+                           "readmission_days_missing, inpatient_mortality, discharge_disposition FROM clean")
+CLEAN_ED_VISITS_SQL = f"WITH {_ALL_RAW}, {CLEAN_COLUMNS} SELECT source_line, ed_visits_past_6mo FROM clean"
+PSEUDONYMIZE_PATIENTS_SQL = "SELECT source_line, substr(sha256(patient_id), 1, 12) AS research_id FROM raw_encounters"
+CLEAN_ENCOUNTERS_SQL = f"WITH {_KEPT_RAW}, {CLEAN_COLUMNS} SELECT {CLEAN_OUTPUT} FROM clean"
+CLEAN_PREVIEW_SQL = f"WITH {_KEPT_RAW}, {CLEAN_COLUMNS} SELECT {CLEAN_OUTPUT} FROM clean ORDER BY source_line LIMIT 1000"
+DEDUP_ENCOUNTERS_SQL = f"WITH {_KEPT_RAW} SELECT * FROM src"
+DEDUP_EXACT_ROWS_SQL = """
+SELECT * FROM raw_encounters WHERE source_line IN (
+  SELECT first_line FROM (
+    SELECT COLUMNS(* EXCLUDE (source_line)), min(source_line) AS first_line FROM raw_encounters GROUP BY ALL))
+"""
+
+_KEYED = f"keyed AS (SELECT row_number() OVER (ORDER BY source_line) AS encounter_id, * FROM clean)"
+TABLE_PATIENTS_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT research_id, gender, birth_year, zip_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY research_id ORDER BY encounter_id) AS rn FROM keyed) WHERE rn = 1
+"""
+TABLE_ENCOUNTERS_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT CAST(encounter_id AS BIGINT) AS encounter_id, research_id, admit_date, discharge_date, length_of_stay_days, age,
+       department, insurance_type, total_charges_usd, charge_sign_corrected, discharge_disposition, patient_satisfaction_score
+FROM keyed
+"""
+TABLE_ENCOUNTER_OUTCOMES_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT CAST(encounter_id AS BIGINT), readmitted_30day, days_to_readmission, readmission_days_missing, inpatient_mortality FROM keyed
+"""
+TABLE_ED_UTILIZATION_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT CAST(encounter_id AS BIGINT), research_id, ed_visits_past_6mo FROM keyed
+"""
+
+# --- readmission rates -------------------------------------------------------------------
+
+_READMITTED = "(readmitted_30day = 1 AND inpatient_mortality = 0)"
+
+
+def _rates(group: str) -> str:
+    return (f"CAST(count(*) AS BIGINT) AS encounters, CAST(count(*) FILTER (WHERE {_READMITTED}) AS BIGINT) AS readmissions, "
+            f"round_even(count(*) FILTER (WHERE {_READMITTED}) / count(*), 4) AS rate")
+
+
+RATE_BY_DIAGNOSIS_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT c.dx_code, c.description, {_rates('')} FROM kept k JOIN dx_catalog c ON k.primary_dx_code = c.dx_code
+GROUP BY c.dx_code, c.description ORDER BY rate DESC, encounters DESC, c.dx_code LIMIT 10
+"""
+
+RATE_BY_SOCIAL_FACTOR_SQL = f"""
+WITH {KEPT_ENCOUNTERS},
+long AS (SELECT 'has_pcp' AS factor, has_pcp AS value, * EXCLUDE (has_pcp) FROM kept
+         UNION ALL BY NAME SELECT 'lives_alone' AS factor, lives_alone AS value, * EXCLUDE (lives_alone) FROM kept
+         UNION ALL BY NAME SELECT 'has_transportation' AS factor, has_transportation AS value, * EXCLUDE (has_transportation) FROM kept)
+SELECT factor, value, {_rates('')} FROM long GROUP BY factor, value
+"""
+
+RATE_BY_STAY_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT CASE WHEN d - a < 0 OR d - a IS NULL THEN 'unknown' WHEN d - a <= 1 THEN '0-1' WHEN d - a <= 7 THEN '2-7'
+            WHEN d - a <= 14 THEN '8-14' ELSE '15+' END AS stay_band, {_rates('')}
+FROM parsed GROUP BY 1
+"""
+
+READMISSION_TIMING_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT CAST(days_to_readmission AS INTEGER) AS days, CAST(count(*) AS BIGINT) AS index_visits FROM kept
+WHERE {_READMITTED} AND days_to_readmission BETWEEN 1 AND 30 AND days_to_readmission = floor(days_to_readmission)
+GROUP BY 1
+"""
+
+RATE_BY_DEPARTMENT_AGE_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}
+SELECT department,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 40 THEN 'under 40' WHEN age < 65 THEN '40-64'
+            WHEN age < 80 THEN '65-79' ELSE '80+' END AS age_group,
+       CAST(count(*) AS BIGINT) AS encounters,
+       CAST(count(*) FILTER (WHERE readmitted AND died = 0) AS BIGINT) AS readmissions,
+       round_even(count(*) FILTER (WHERE readmitted AND died = 0) / count(*), 4) AS rate
+FROM (SELECT c.*, s.readmitted_30day = 1 AS readmitted, s.inpatient_mortality AS died FROM clean c JOIN src s USING (source_line))
+GROUP BY 1, 2
+"""
+
+FIND_BY_MEDICATION_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT substr(sha256(patient_id), 1, 12) AS research_id, m AS medication
+FROM (SELECT patient_id, unnest(string_split(medications, '|')) AS m FROM kept WHERE medications IS NOT NULL)
+WHERE lower(rtrim(m, ' ')) = 'warfalen'
+"""
+
+DERIVE_READMISSIONS_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT source_line, prev_d AS prev_discharge, CAST(a - prev_d AS INTEGER) AS days_since_discharge,
+       coalesce(a - prev_d BETWEEN 1 AND 30, false) AS is_readmission_derived FROM timeline
+"""
+
+READMISSION_DIAGNOSIS_MIX_SQL = f"""
+WITH {KEPT_ENCOUNTERS},
+nxt AS (SELECT *, lead(primary_dx_code) OVER (PARTITION BY patient_id ORDER BY a ASC NULLS LAST, source_line) AS next_dx FROM timeline),
+pairs AS (SELECT CASE WHEN next_dx = primary_dx_code THEN 'same'
+                      WHEN list_contains(list_transform(string_split(secondary_dx_codes, '|'), lambda x: {STRIP.format(c='x')}), next_dx) THEN 'related'
+                      ELSE 'other' END AS class
+          FROM nxt WHERE readmitted_30day = 1 AND next_a - d BETWEEN 1 AND 30),
+c(class) AS (VALUES ('same'), ('related'), ('other'))
+SELECT c.class, CAST(count(p.class) AS BIGINT) AS pairs,
+       CASE WHEN sum(count(p.class)) OVER () > 0 THEN round_even(count(p.class) / sum(count(p.class)) OVER (), 4) END AS share
+FROM c LEFT JOIN pairs p USING (class) GROUP BY c.class
+"""
+
+# --- scores ------------------------------------------------------------------------------
+
+HIGH_RISK = "('I50.9','A41.9','N18.6','J44.1','I50.20','I50.22','I50.30','A41.51','N17.9','J44.0')"
+
+SCORE_READMISSION_RISK_SQL = f"""
+SELECT r.source_line, least(8
+  + CASE WHEN coalesce(r.age, 50) > 65 THEN 6 ELSE 0 END + CASE WHEN coalesce(r.age, 50) > 80 THEN 5 ELSE 0 END
+  + CASE coalesce(c.severity, 'low') WHEN 'medium' THEN 3 WHEN 'high' THEN 8 WHEN 'critical' THEN 12 ELSE 0 END
+  + CASE WHEN r.primary_dx_code IN {HIGH_RISK} THEN 8 ELSE 0 END
+  + CASE {STRIP.format(c='r.insurance_type')} WHEN 'Uninsured' THEN 10 WHEN 'Medicaid' THEN 5 ELSE 0 END
+  + CASE WHEN r.length_of_stay_days < 2 THEN 4 WHEN r.length_of_stay_days > 14 THEN 6 ELSE 0 END
+  + CASE WHEN coalesce(r.has_pcp, true) THEN 0 ELSE 5 END, 60) / 100.0 AS readmit_risk
+FROM raw_encounters r LEFT JOIN dx_catalog c ON r.primary_dx_code = c.dx_code
+"""
+
+SCORE_MORTALITY_RISK_SQL = f"""
+SELECT r.source_line, least(1
+  + CASE WHEN coalesce(r.age, 50) > 70 THEN 2 ELSE 0 END + CASE WHEN coalesce(r.age, 50) > 85 THEN 4 ELSE 0 END
+  + CASE coalesce(c.severity, 'low') WHEN 'medium' THEN 1 WHEN 'high' THEN 4 WHEN 'critical' THEN 10 ELSE 0 END
+  + CASE WHEN {STRIP.format(c='r.department')} = 'ICU' THEN 5 ELSE 0 END, 25) / 100.0 AS mortality_risk
+FROM raw_encounters r LEFT JOIN dx_catalog c ON r.primary_dx_code = c.dx_code
+"""
+
+SEASONAL_WEIGHTS_SQL = """
+WITH w AS (
+  SELECT m AS month, dx_code,
+         CASE WHEN NOT seasonal THEN 1.0 WHEN list_contains(peak_months, m) THEN 1.8
+              WHEN list_contains(peak_months, CASE WHEN m = 1 THEN 12 ELSE m - 1 END)
+                OR list_contains(peak_months, CASE WHEN m = 12 THEN 1 ELSE m + 1 END) THEN 1.3 ELSE 0.6 END AS weight
+  FROM dx_catalog, range(1, 13) t(m))
+SELECT CAST(month AS INTEGER) AS month, dx_code, CAST(weight AS DOUBLE) AS weight,
+       round_even(CAST(weight AS DOUBLE) / sum(CAST(weight AS DOUBLE)) OVER (PARTITION BY month), 6) AS share FROM w
+"""
