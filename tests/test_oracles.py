@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from wardflow.plans import cleaning, model, quality, readmissions, scoring, sql
+from wardflow.plans import cleaning, model, quality, readmissions, scoring, sql, star, synth
 
 TABLES = ["raw_encounters", "encounter_extracts", "issue_log", "dx_catalog", "proc_catalog",
           "warehouse_patients", "warehouse_encounters"]
@@ -52,6 +52,27 @@ CASES = {
     "score_readmission_risk": (scoring.score_readmission_risk, sql.SCORE_READMISSION_RISK_SQL),
     "score_mortality_risk": (scoring.score_mortality_risk, sql.SCORE_MORTALITY_RISK_SQL),
     "seasonal_weights": (scoring.seasonal_weights, sql.SEASONAL_WEIGHTS_SQL),
+    "read_raw_encounters": (cleaning.read_raw_encounters_job, sql.READ_RAW_ENCOUNTERS_SQL),
+    "empty_to_null": (cleaning.empty_to_null, sql.EMPTY_TO_NULL_SQL),
+    "missing_profile": (quality.missing_profile, sql.MISSING_PROFILE_SQL),
+    "distinct_values": (quality.distinct_values, sql.DISTINCT_VALUES_SQL),
+    "constraint_report": (quality.constraint_report, sql.CONSTRAINT_REPORT_SQL),
+    "coerce_for_load": (star.coerce_for_load, sql.COERCE_FOR_LOAD_SQL),
+    "dim_patients": (star.dim_patients, sql.DIM_PATIENTS_SQL),
+    "attach_fingerprint_id": (star.attach_fingerprint_id, sql.ATTACH_FINGERPRINT_ID_SQL),
+    "lookup_patient_id": (star.lookup_patient_id, sql.LOOKUP_PATIENT_ID_SQL),
+    "fact_encounters": (star.fact_encounters, sql.FACT_ENCOUNTERS_SQL),
+    "split_codes": (star.split_codes, sql.SPLIT_CODES_SQL),
+    "dim_diagnoses": (star.dim_diagnoses, sql.DIM_DIAGNOSES_SQL),
+    "dim_procedures": (star.dim_procedures, sql.DIM_PROCEDURES_SQL),
+    "dim_vitals": (star.dim_vitals, sql.DIM_VITALS_SQL),
+    "estimate_charges": (scoring.estimate_charges, sql.ESTIMATE_CHARGES_SQL),
+    "add_followup_rows": (synth.add_followup_rows, sql.ADD_FOLLOWUP_ROWS_SQL),
+    "normalize_encounter_model": (model.normalize_encounter_model, sql.NORMALIZE_ENCOUNTER_MODEL_SQL),
+    "load_star_schema": (star.load_star_schema, sql.LOAD_STAR_SCHEMA_SQL),
+    "table_vitals": (model.table_vitals, sql.TABLE_VITALS_SQL),
+    "table_lab_results": (model.table_lab_results, sql.TABLE_LAB_RESULTS_SQL),
+    "join_encounter_model": (model.join_encounter_model, sql.JOIN_ENCOUNTER_MODEL_SQL),
 }
 
 

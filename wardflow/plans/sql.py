@@ -347,3 +347,239 @@ WITH w AS (
 SELECT CAST(month AS INTEGER) AS month, dx_code, CAST(weight AS DOUBLE) AS weight,
        round_even(CAST(weight AS DOUBLE) / sum(CAST(weight AS DOUBLE)) OVER (PARTITION BY month), 6) AS share FROM w
 """
+
+# --- raw views and profiles ----------------------------------------------------------------
+
+_STRING_COLUMNS = [
+    "patient_id", "first_name", "last_name", "date_of_birth", "gender", "race_ethnicity", "state", "zip_code",
+    "insurance_type", "admit_date", "admit_time", "discharge_date", "department", "admit_type", "primary_dx_code",
+    "primary_dx_description", "secondary_dx_codes", "procedure_codes", "procedure_descriptions", "medications",
+    "attending_provider_id", "discharge_disposition",
+]
+_TOKENS = ("('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', "
+           "'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')")
+
+READ_RAW_ENCOUNTERS_SQL = ("SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}" for c in _STRING_COLUMNS) + ") FROM raw_encounters")
+
+EMPTY_TO_NULL_SQL = ("SELECT * REPLACE (" + ", ".join(f"nullif({c}, '') AS {c}" for c in _STRING_COLUMNS)
+                     + ") FROM raw_encounters")
+
+MISSING_PROFILE_SQL = """
+WITH m AS (SELECT count_if(COLUMNS(* EXCLUDE (source_line)) IS NULL) FROM raw_encounters),
+u AS (UNPIVOT m ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT column_name, CAST(missing AS BIGINT) AS missing,
+       round_even(100.0 * missing / (SELECT count(*) FROM raw_encounters), 2) AS percent
+FROM u WHERE missing > 0 ORDER BY missing DESC, column_name LIMIT 15
+"""
+
+DISTINCT_VALUES_SQL = f"""
+WITH s AS (SELECT {STRIP.format(c="nullif(department, '')")} AS d, {STRIP.format(c="nullif(insurance_type, '')")} AS p
+           FROM raw_encounters)
+SELECT DISTINCT 'department' AS column_name,
+       CASE WHEN d IN {EMERGENCY} THEN 'Emergency' WHEN d IN {CARDIOLOGY} THEN 'Cardiology' ELSE d END AS value
+FROM s WHERE d IS NOT NULL
+UNION
+SELECT DISTINCT 'insurance_type', CASE WHEN p IN {MEDICARE} THEN 'Medicare' ELSE p END FROM s WHERE p IS NOT NULL
+"""
+
+CONSTRAINT_REPORT_SQL = """
+SELECT * FROM (
+  SELECT 'warehouse_patients' AS table_name, 'PRIMARY KEY' AS constraint_type, 'pk_patients' AS constraint_name,
+         'patient_key' AS key_columns,
+         CAST((SELECT count(*) FILTER (WHERE patient_key IS NULL) + count(patient_key) - count(DISTINCT patient_key) FROM warehouse_patients) AS BIGINT) AS violations
+  UNION ALL SELECT 'warehouse_encounters', 'PRIMARY KEY', 'pk_encounters', 'encounter_id',
+         CAST((SELECT count(*) FILTER (WHERE encounter_id IS NULL) + count(encounter_id) - count(DISTINCT encounter_id) FROM warehouse_encounters) AS BIGINT)
+  UNION ALL SELECT 'warehouse_encounters', 'FOREIGN KEY', 'fk_encounters_patients', 'patient_key',
+         CAST((SELECT count(*) FROM warehouse_encounters e WHERE e.patient_key IS NOT NULL
+               AND NOT EXISTS (SELECT 1 FROM warehouse_patients p WHERE p.patient_key = e.patient_key)) AS BIGINT)
+  UNION ALL SELECT 'warehouse_encounters', 'NOT NULL', 'nn_encounters_patient', 'patient_key',
+         CAST((SELECT count(*) FILTER (WHERE patient_key IS NULL) FROM warehouse_encounters) AS BIGINT)
+  UNION ALL SELECT 'warehouse_encounters', 'CHECK', 'ck_encounters_department', 'department',
+         CAST((SELECT count(*) FILTER (WHERE department IS NULL OR length(department) > 50) FROM warehouse_encounters) AS BIGINT)
+  UNION ALL SELECT 'warehouse_patients', 'CHECK', 'ck_patients_insurance', 'insurance_type',
+         CAST((SELECT count(*) FILTER (WHERE insurance_type IS NULL OR length(insurance_type) > 50) FROM warehouse_patients) AS BIGINT))
+ORDER BY table_name, constraint_name
+"""
+
+# --- star schema ---------------------------------------------------------------------------
+
+_WS_ONLY = r"regexp_full_match({c}, '[\s\p{{Z}}\x0b\x85\x1c-\x1f]*')"
+
+
+def _ws_null(c: str) -> str:
+    return f"CASE WHEN {_WS_ONLY.format(c=c)} THEN NULL ELSE {c} END"
+
+
+def _load_zip(c: str) -> str:
+    stripped = STRIP.format(c=_ws_null(c))
+    text = f"CAST(CAST(trunc(try_cast({stripped} AS DOUBLE)) AS BIGINT) AS VARCHAR)"
+    return f"CASE WHEN length({text}) < 5 THEN lpad({text}, 5, '0') ELSE {text} END"
+
+
+def _trunc_int(c: str) -> str:
+    return f"CAST(trunc({c}) AS INTEGER)"
+
+
+COERCE_FOR_LOAD_SQL = f"""
+SELECT source_line, {_trunc_int('age')} AS age, CAST(visit_number AS INTEGER) AS visit_number,
+       {_trunc_int('length_of_stay_days')} AS length_of_stay_days, {_trunc_int('days_to_readmission')} AS days_to_readmission,
+       {_trunc_int('bp_systolic')} AS bp_systolic, {_trunc_int('bp_diastolic')} AS bp_diastolic,
+       {_ws_null('gender')} AS gender, {_ws_null('race_ethnicity')} AS race_ethnicity, {_ws_null('state')} AS state,
+       {_ws_null('insurance_type')} AS insurance_type, {_ws_null('department')} AS department,
+       {_load_zip('zip_code')} AS zip_code
+FROM raw_encounters
+"""
+
+_FINGERPRINTS = """
+fp AS (SELECT age, gender, race_ethnicity, state, zip_code, insurance_type, visit_number, min(source_line) AS first_line
+       FROM raw_encounters GROUP BY ALL),
+keys AS (SELECT CAST(row_number() OVER (ORDER BY first_line) AS BIGINT) AS patient_key, * FROM fp)
+"""
+_FP_MATCH = " AND ".join(f"r.{c} IS NOT DISTINCT FROM k.{c}" for c in
+                         ["age", "gender", "race_ethnicity", "state", "zip_code", "insurance_type", "visit_number"])
+
+DIM_PATIENTS_SQL = f"""
+WITH {_FINGERPRINTS}
+SELECT patient_key, {_trunc_int('age')} AS age, {_ws_null('gender')} AS gender, {_ws_null('race_ethnicity')} AS race_ethnicity,
+       {_ws_null('state')} AS state, {_load_zip('zip_code')} AS zip_code, {_ws_null('insurance_type')} AS insurance_type,
+       visit_number AS visits_in_dataset
+FROM keys
+"""
+
+ATTACH_FINGERPRINT_ID_SQL = f"""
+WITH {_FINGERPRINTS}
+SELECT r.source_line, k.patient_key AS fingerprint_id FROM raw_encounters r JOIN keys k ON {_FP_MATCH}
+"""
+
+_LOOKUP = f"""
+lk AS (SELECT {_trunc_int('age')} AS age, {_ws_null('gender')} AS gender, {_ws_null('insurance_type')} AS insurance_type,
+              {_load_zip('zip_code')} AS zip_code, max(patient_key) AS patient_key FROM keys GROUP BY ALL),
+rows AS (SELECT *, {_trunc_int('age')} AS l_age, {_ws_null('gender')} AS l_gender,
+                {_ws_null('insurance_type')} AS l_insurance, {_load_zip('zip_code')} AS l_zip FROM raw_encounters)
+"""
+_LK_MATCH = ("r.l_age IS NOT DISTINCT FROM lk.age AND r.l_gender IS NOT DISTINCT FROM lk.gender "
+             "AND r.l_insurance IS NOT DISTINCT FROM lk.insurance_type AND r.l_zip IS NOT DISTINCT FROM lk.zip_code")
+
+LOOKUP_PATIENT_ID_SQL = f"""
+WITH {_FINGERPRINTS}, {_LOOKUP}
+SELECT r.source_line, lk.patient_key FROM rows r LEFT JOIN lk ON {_LK_MATCH}
+"""
+
+FACT_ENCOUNTERS_SQL = f"""
+WITH {_FINGERPRINTS}, {_LOOKUP}
+SELECT CAST(row_number() OVER (ORDER BY r.source_line) AS BIGINT) AS encounter_id, lk.patient_key,
+       {PARSE.format(c='r.admit_date')} AS admit_date, {PARSE.format(c='r.discharge_date')} AS discharge_date,
+       r.length_of_stay_days, {_ws_null('r.department')} AS department, {_ws_null('r.admit_type')} AS admit_type,
+       {_ws_null('r.primary_dx_code')} AS primary_dx_code, {_ws_null('r.primary_dx_description')} AS primary_dx_description,
+       r.total_charges_usd, {_ws_null('r.discharge_disposition')} AS discharge_disposition,
+       coalesce(r.readmitted_30day, 0) AS readmitted_30day, {_trunc_int('r.days_to_readmission')} AS days_to_readmission,
+       coalesce(r.inpatient_mortality, 0) AS inpatient_mortality
+FROM rows r LEFT JOIN lk ON {_LK_MATCH}
+"""
+
+
+def _split(c: str) -> str:
+    return (f"list_filter(list_transform(string_split(coalesce({c}, ''), '|'), lambda x: {STRIP.format(c='x')}), "
+            "lambda x: x <> '')")
+
+
+SPLIT_CODES_SQL = f"SELECT source_line, {_split('secondary_dx_codes')} AS secondary_codes, {_split('procedure_codes')} AS procedures FROM raw_encounters"
+
+_NUMBERED = "numbered AS (SELECT CAST(row_number() OVER (ORDER BY source_line) AS BIGINT) AS encounter_id, * FROM raw_encounters)"
+
+DIM_DIAGNOSES_SQL = f"""
+WITH {_NUMBERED},
+s AS (SELECT encounter_id, {_split('secondary_dx_codes')} AS codes FROM numbered),
+e AS (SELECT encounter_id, codes, unnest(generate_series(1, len(codes))) AS i FROM s)
+SELECT encounter_id, 1 AS dx_sequence, 'Principal' AS dx_type, primary_dx_code AS icd10_cm_code,
+       {_ws_null('primary_dx_description')} AS dx_description
+FROM numbered WHERE primary_dx_code IS NOT NULL AND NOT {_WS_ONLY.format(c='primary_dx_code')}
+UNION ALL
+SELECT encounter_id, CAST(i + 1 AS INTEGER), 'Secondary', codes[i], CAST(NULL AS VARCHAR) FROM e
+"""
+
+DIM_PROCEDURES_SQL = f"""
+WITH {_NUMBERED},
+s AS (SELECT encounter_id, {_split('procedure_codes')} AS codes FROM numbered),
+e AS (SELECT encounter_id, codes, unnest(generate_series(1, len(codes))) AS i FROM s)
+SELECT encounter_id, CAST(i AS INTEGER) AS proc_sequence, CASE WHEN i = 1 THEN 'Principal' ELSE 'Secondary' END AS proc_type,
+       codes[i] AS cpt_code, CAST(NULL AS VARCHAR) AS proc_description FROM e
+"""
+
+DIM_VITALS_SQL = f"""
+WITH {_NUMBERED}
+SELECT encounter_id, {_trunc_int('bp_systolic')} AS bp_systolic, {_trunc_int('bp_diastolic')} AS bp_diastolic,
+       o2_saturation_pct, bmi, creatinine_mg_dl, hba1c_pct FROM numbered
+"""
+
+ESTIMATE_CHARGES_SQL = f"""
+WITH r AS (
+  SELECT source_line, length_of_stay_days AS los,
+         CASE {STRIP.format(c='department')} WHEN 'ICU' THEN 15000 WHEN 'Oncology' THEN 12000 WHEN 'General Surgery' THEN 10000
+              WHEN 'Orthopedics' THEN 9000 WHEN 'Cardiology' THEN 8000 WHEN 'Neurology' THEN 7000 WHEN 'Nephrology' THEN 7000
+              WHEN 'Pulmonology' THEN 6500 WHEN 'OB/GYN' THEN 6000 WHEN 'Internal Medicine' THEN 5000 WHEN 'Emergency' THEN 4500
+              WHEN 'Psychiatry' THEN 4500 WHEN 'Pediatrics' THEN 4000 WHEN 'Radiology' THEN 3000 ELSE 5000 END * 1.0 AS base,
+         CASE admit_type WHEN 'Emergency' THEN 1.25 WHEN 'Trauma' THEN 1.40 ELSE 1.0 END * 1.0 AS m,
+         {_split('procedure_codes')} AS codes
+  FROM raw_encounters),
+p AS (SELECT u.source_line, sum(coalesce(c.price_usd, 0.0)) AS procs
+      FROM (SELECT source_line, unnest(codes) AS code FROM r) u LEFT JOIN proc_catalog c ON u.code = c.cpt_code
+      GROUP BY u.source_line)
+SELECT r.source_line,
+       round_even((CAST(base AS DOUBLE) * (1.0 + 0.295 * los) + coalesce(procs, 0.0)) * CAST(m AS DOUBLE), 2) AS expected_charges
+FROM r LEFT JOIN p USING (source_line)
+"""
+
+ADD_FOLLOWUP_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT source_line AS index_source_line, patient_id,
+         {PARSE.format(c='discharge_date')} + CAST(days_to_readmission AS INTEGER) AS followup_admit_date, 0 AS readmitted_30day
+  FROM raw_encounters
+  WHERE readmitted_30day = 1 AND days_to_readmission >= 1 AND days_to_readmission = floor(days_to_readmission)
+    AND {PARSE.format(c='discharge_date')} IS NOT NULL)
+WHERE followup_admit_date <= DATE '2024-12-31'
+"""
+
+NORMALIZE_ENCOUNTER_MODEL_SQL = f"""
+WITH {_KEPT_RAW}
+SELECT t.table_name, CAST(CASE WHEN t.table_name = 'patients' THEN (SELECT count(DISTINCT patient_id) FROM src)
+                               ELSE (SELECT count(*) FROM src) END AS BIGINT) AS rows
+FROM (VALUES ('patients'), ('encounters'), ('vitals'), ('lab_results'), ('encounter_outcomes'), ('ed_utilization')) t(table_name)
+"""
+
+LOAD_STAR_SCHEMA_SQL = f"""
+WITH {_FINGERPRINTS}
+SELECT 'dim_patients' AS table_name, CAST((SELECT count(*) FROM warehouse_patients) + (SELECT count(*) FROM keys) AS BIGINT) AS rows
+UNION ALL SELECT 'fact_encounters', CAST((SELECT count(*) FROM warehouse_encounters) + (SELECT count(*) FROM raw_encounters) AS BIGINT)
+UNION ALL SELECT 'dim_diagnoses', CAST((SELECT count(*) FROM raw_encounters WHERE primary_dx_code IS NOT NULL
+                                        AND NOT {_WS_ONLY.format(c='primary_dx_code')})
+                                       + (SELECT sum(len({_split('secondary_dx_codes')})) FROM raw_encounters) AS BIGINT)
+UNION ALL SELECT 'dim_procedures', CAST((SELECT sum(len({_split('procedure_codes')})) FROM raw_encounters) AS BIGINT)
+UNION ALL SELECT 'dim_vitals', CAST((SELECT count(*) FROM raw_encounters) AS BIGINT)
+"""
+
+TABLE_VITALS_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT CAST(encounter_id AS BIGINT) AS encounter_id, bp_systolic, bp_diastolic, heart_rate_bpm, o2_saturation_pct,
+       temperature_f, bmi FROM keyed
+"""
+
+TABLE_LAB_RESULTS_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED}
+SELECT CAST(encounter_id AS BIGINT) AS encounter_id, glucose_mg_dl, creatinine_mg_dl, potassium_meq_l, sodium_meq_l,
+       wbc_k_ul, hemoglobin_g_dl, hba1c_pct, lactate_mmol_l, troponin_ng_ml FROM keyed
+"""
+
+JOIN_ENCOUNTER_MODEL_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, {_KEYED},
+first_rows AS (SELECT research_id, gender, birth_year, zip_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY research_id ORDER BY encounter_id) AS rn FROM keyed) WHERE rn = 1)
+SELECT CAST(k.encounter_id AS BIGINT) AS encounter_id, k.research_id, f.gender, f.birth_year, f.zip_code,
+       k.admit_date, k.discharge_date, k.length_of_stay_days, k.age, k.department, k.insurance_type, k.total_charges_usd,
+       k.charge_sign_corrected, k.discharge_disposition, k.patient_satisfaction_score, k.bp_systolic, k.bp_diastolic,
+       k.heart_rate_bpm, k.o2_saturation_pct, k.temperature_f, k.bmi, k.glucose_mg_dl, k.creatinine_mg_dl,
+       k.potassium_meq_l, k.sodium_meq_l, k.wbc_k_ul, k.hemoglobin_g_dl, k.hba1c_pct, k.lactate_mmol_l, k.troponin_ng_ml,
+       k.readmitted_30day, k.days_to_readmission, k.readmission_days_missing, k.inpatient_mortality, k.ed_visits_past_6mo
+FROM keyed k JOIN first_rows f USING (research_id)
+"""
