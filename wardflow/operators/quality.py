@@ -86,11 +86,16 @@ def visits_per_patient(df: DataFrame, patient: str = "patient_id") -> DataFrame:
 
 
 def value_counts(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
-    """Non-null values by frequency (ties by value), with 1-based rank; top k if given."""
+    """Non-null values by frequency (ties by value), with 1-based rank; top k if given.
+
+    The counting is a partial/final aggregation. A top k is taken with a distributed
+    top-k sort before ranking, so only k rows are ever ordered in one task.
+    """
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("value"))))
+    order = [F.desc("rows"), F.asc("value")]
     if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
+        counts = counts.orderBy(*order).limit(k)
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(column)).orderBy(*order)))
     return ranked.select(F.lit(column).alias("column_name"), "value", "rows", F.col("rank").cast("int"))
 
 

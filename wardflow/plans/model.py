@@ -47,10 +47,14 @@ def table_ed_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_encounter_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the six tables once (the keyed clean frame is checkpointed) and join them back."""
-    keyed = _keyed(spark, folder)
+    """Build the six tables from one keyed clean frame and join them back into the wide view.
+
+    The keyed frame is checkpointed to the shared folder, so the six table projections and
+    their joins read it instead of re-running the cleaning six times; adaptive execution
+    picks broadcast or sort-merge joins from the real table sizes.
+    """
     run_dir(spark, "join_encounter_model")  # makes sure the checkpoint folder is set
-    keyed = keyed.checkpoint()
+    keyed = _keyed(spark, folder).checkpoint()
     return M.join_encounter_model(M.encounter_model(keyed))
 
 
