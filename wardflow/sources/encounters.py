@@ -78,3 +78,51 @@ def read_raw_encounters(spark: SparkSession, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw encounters from header CSV files, bound by header name to the fixed schema.
+
+    Every field is read as text, the missing-value tokens become null and values are cast
+    with try_cast, so nothing is inferred and a bad number becomes null instead of failing
+    the job. source_line numbers the rows 1..N in file order (files by path, then byte
+    offset of the split, then position inside it).
+    """
+    from wardflow.operators.keys import sequential_ids
+
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"').option("multiLine", True).csv(path))
+    header = T.StructType([T.StructField(c, T.StringType()) for c in text.columns])
+    problems = schema_problems(header, T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS]),
+                               REQUIRED_COLUMNS)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    located = text.select("*", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_pos"))
+    blocks = located.select("_file", "_block").distinct()
+    ranked = sequential_ids(blocks, ["_file", "_block"], "_block_rank", F.lit(0))
+    numbered = sequential_ids(located.join(ranked, ["_file", "_block"]), ["_block_rank", "_pos"], "source_line",
+                              F.col("_block_rank"))
+    fields = [f for f in RAW_SCHEMA.fields if f.name != "source_line"]
+    present = set(text.columns)
+
+    def typed(f: T.StructField):
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        c = F.when(~F.col(f.name).isin(MISSING_TOKENS), F.col(f.name))
+        if isinstance(f.dataType, T.StringType):
+            return c.alias(f.name)
+        if isinstance(f.dataType, T.BooleanType):
+            return F.when(F.lower(c).isin("true", "1"), True).when(F.lower(c).isin("false", "0"), False).alias(f.name)
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            return c.try_cast("double").try_cast(f.dataType).alias(f.name)
+        return c.try_cast(f.dataType).alias(f.name)
+
+    return numbered.select("source_line", *[typed(f) for f in fields])
+
+
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV with every type inferred (so ZIP codes may arrive as numbers); a missing path fails."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
