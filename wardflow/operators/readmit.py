@@ -200,3 +200,19 @@ def readmission_diagnosis_mix(df: DataFrame, lo: int = 1, hi: int = 30) -> DataF
     long = unpivot_counts(counts, MIX_CLASSES, "class", "pairs")
     total = F.sum("pairs").over(Window.partitionBy(F.lit(1)))
     return long.withColumn("share", F.when(total > 0, F.bround(F.col("pairs") / total, 4)))
+
+
+def rate_by_provider(df: DataFrame) -> DataFrame:
+    """Rate per attending provider ('' counts as unknown, null group), for provider-level review."""
+    d = df.withColumn("attending_provider_id", F.when(F.col("attending_provider_id") != "", F.col("attending_provider_id")))
+    return readmission_rates(d, ["attending_provider_id"], readmitted_alive())
+
+
+def risk_calibration(scored: DataFrame, width: float = 0.05) -> DataFrame:
+    """Observed readmission rate per band of predicted risk: how well the additive score ranks
+    encounters. `scored` holds the encounter rows with a `readmit_risk` column."""
+    band = (F.floor(F.col("readmit_risk") / width + 1e-9) * width)
+    d = scored.withColumn("risk_band", F.bround(band, 2))
+    out = readmission_rates(d, ["risk_band"], readmitted_alive())
+    means = d.groupBy("risk_band").agg(F.bround(F.avg("readmit_risk"), 4).alias("mean_predicted"))
+    return out.join(means, "risk_band").select("risk_band", "encounters", "readmissions", "rate", "mean_predicted")

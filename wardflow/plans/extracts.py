@@ -22,41 +22,47 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, table_dir: str) -> DataFrame:
-    """Merge extracts not yet applied into the table kept under `table_dir`.
+PART = "admit_month_key"
+
+
+def _month_key() -> F.Column:
+    """Partition key of the merged table: the first seven characters of the admit-date text."""
+    return F.substring(F.col("admit_date"), 1, 7)
 
-    The table is versioned: `v=<n>` folders hold successive merged tables and
-    `applied/` the extract ids each version took in. A run reads the newest version (or
-    starts from the base table), skips extracts already applied, writes version n+1, and
-    records the ids after the data is written, so a rerun or a restart after a failure
-    never merges an extract twice; re-merging would not change the result anyway.
+
+def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, table_dir: str) -> DataFrame:
+    """Merge extracts not yet applied into the merged table stored under `table_dir`.
+
+    The table (`table_dir/data`) is partitioned by admit month, and a run rewrites only the
+    months its pending extracts touch: the merged rows of those months are staged in the
+    shared folder first and then replace their partitions with a dynamic partition
+    overwrite, so a weekly run costs what the week touched, not the whole table. The ids
+    of applied extracts are recorded (`table_dir/applied`) after the data is written; a
+    restarted run skips them, and re-applying an extract would not change the table.
+    Partitioned writes are rebalanced by month, so adaptive execution splits a large month
+    over several tasks and packs small months into few files.
     """
-    versions = _versions(spark, table_dir)
-    if versions:
-        current = spark.read.parquet(f"{table_dir}/v={versions[-1]}")
-        applied = spark.read.parquet(f"{table_dir}/applied").select("extract_id").distinct()
-        pending = new_extracts.join(applied, "extract_id", "left_anti")
+    data = f"{table_dir}/data"
+    applied_path = f"{table_dir}/applied"
+    if not _exists(spark, f"{data}/_SUCCESS"):
+        (M.base_versions(base).withColumn(PART, _month_key()).hint("rebalance", PART)
+         .write.partitionBy(PART).mode("overwrite").parquet(data))
+    if _exists(spark, applied_path):
+        done = spark.read.parquet(applied_path).select("extract_id").distinct()
+        pending = new_extracts.join(done, "extract_id", "left_anti")
     else:
-        current = M.base_versions(base)
         pending = new_extracts
-    nxt = (versions[-1] + 1) if versions else 1
-    merged = M.upsert_extracts(current, pending)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={nxt}")
-    (pending.select("extract_id").distinct().withColumn("version", F.lit(nxt))
-     .write.mode("append").parquet(f"{table_dir}/applied"))
-    return spark.read.parquet(f"{table_dir}/v={nxt}")
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    if not _exists(spark, table_dir):
-        return []
-    fs, p = _hadoop_fs(spark, table_dir)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    run = run_dir(spark, "upsert_stage")
+    pending.write.mode("overwrite").parquet(f"{run}/pending")
+    pending = spark.read.parquet(f"{run}/pending")
+    touched = pending.select(_month_key().alias(PART)).distinct()
+    current = spark.read.parquet(data).join(touched, PART, "left_semi").drop(PART)
+    merged = M.upsert_extracts(current, pending).withColumn(PART, _month_key())
+    merged.write.mode("overwrite").parquet(f"{run}/merged")
+    (spark.read.parquet(f"{run}/merged").hint("rebalance", PART).write.partitionBy(PART).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(data))
+    pending.select("extract_id").distinct().write.mode("append").parquet(applied_path)
+    return spark.read.parquet(data).drop(PART)
 
 
 def upsert_encounter_extracts(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

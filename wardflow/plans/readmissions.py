@@ -67,3 +67,17 @@ def find_by_medication(spark: SparkSession, folder: str, name: str = MEDICATION_
 
 def readmission_diagnosis_mix(spark: SparkSession, folder: str) -> DataFrame:
     return readmit.readmission_diagnosis_mix(_kept(spark, folder))
+
+
+def rate_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission rate per attending provider of the deduplicated encounters."""
+    return readmit.rate_by_provider(_kept(spark, folder))
+
+
+def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed readmission rate per predicted-risk band of the deduplicated encounters."""
+    from wardflow.operators.score import score_readmission_risk
+
+    kept = _kept(spark, folder)
+    scores = score_readmission_risk(kept, table(spark, folder, "dx_catalog"))
+    return readmit.risk_calibration(kept.join(scores, "source_line"))

@@ -7,9 +7,10 @@ extracted_at. Late rows carry no watermark and are never dropped. Progress, the
 state and the aggregation state live in the checkpoint folder, so a restarted query
 resumes after the last committed batch without losing or repeating rows.
 
-Updated keys go to a versioned Parquet table through foreachBatch: each batch writes the
-new version of the changed keys plus the untouched keys of the previous version into a
-folder named after the batch id, so a replayed batch rewrites the same folder.
+Each batch appends the keys it updated, with their new versions, to an update log: one
+folder per batch id, so a replayed batch rewrites its own folder and nothing else. A batch
+costs what it updated, not the size of the table. The current table is the last update of
+every key across committed batch folders, an aggregation with map-side partials.
 """
 
 from __future__ import annotations
@@ -52,22 +53,21 @@ def _list_batches(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed version of the maintained table, or None before the first batch."""
+    """The current table: per key, the row of the newest committed batch, or None before any."""
     batches = _list_batches(spark, table_dir)
     if not batches:
         return None
-    return spark.read.parquet(f"{table_dir}/batch={batches[-1]}")
+    log = spark.read.parquet(*[f"{table_dir}/batch={b}" for b in batches])
+    payload = F.struct(*[F.col(c) for c in OUTPUT_COLUMNS if c not in KEY])
+    last = log.groupBy(*KEY).agg(F.max_by(payload, F.col("_batch")).alias("_row"))
+    return last.select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in OUTPUT_COLUMNS if c not in KEY])
 
 
 def write_batch(table_dir: str):
-    """foreachBatch writer that merges a batch of updated keys into the next table version."""
+    """foreachBatch writer: the batch's updated keys, tagged with the batch id, in its own folder."""
     def write(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        rows = updates.select(*KEY, "versions", *[F.col(f"_latest.{c}").alias(c) for c in LATEST_COLUMNS])
-        previous = [b for b in _list_batches(spark, table_dir) if b < batch_id]
-        if previous:
-            old = spark.read.parquet(f"{table_dir}/batch={previous[-1]}")
-            rows = old.join(rows.select(*KEY), KEY, "left_anti").unionByName(rows)
+        rows = updates.select(*KEY, "versions", *[F.col(f"_latest.{c}").alias(c) for c in LATEST_COLUMNS],
+                              F.lit(batch_id).cast("bigint").alias("_batch"))
         rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
     return write
 
