@@ -1,4 +1,4 @@
-"""Compare jobs with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Compare jobs with SQL stating their expected results, run by DuckDB over the same Parquet tables."""
 
 import math
 import os
@@ -94,7 +94,7 @@ def folders(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folders, name):
+def test_matches_expected_sql(spark, folders, name):
     job, query = CASES[name]
     for folder in folders:
         if name == "clean_preview" and folder.endswith("odd"):

@@ -121,7 +121,7 @@ def dataset_overview(df: DataFrame, data_columns: int) -> DataFrame:
 
 
 def constraint_report(patients: DataFrame, encounters: DataFrame, max_text: int = 50) -> DataFrame:
-    """Key, reference, not-null and length constraints of the stored warehouse tables."""
+    """Primary-key, foreign-key, not-null and length constraints of the stored warehouse tables."""
     def pk_violations(df: DataFrame, key: str) -> DataFrame:
         per = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         return per.agg(F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - 1)).alias("v"))

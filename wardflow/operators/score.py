@@ -2,7 +2,7 @@
 
 Scores are sums of integer points in hundredths, so they are exact to the hundredth and
 the cap is an integer `least`. Catalog lookups are broadcast hash joins: the diagnosis and
-procedure catalogs are fixed reference tables of a few dozen rows.
+procedure catalogs are fixed lookup tables of a few dozen rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+"""SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
 Each statement reads views named like the input tables. Shared fragments: the kept rows
 (first row per encounter key in file order) with strictly parsed dates and stripped text.
