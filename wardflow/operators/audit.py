@@ -112,20 +112,23 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     kept = keep_first_encounter(raw)
     clean = C.clean_rows(kept)
-    numeric = [c for c in RAW_DATA_COLUMNS if c in clean.columns]
-    clean_cells = F.create_map(*[x for c in numeric for x in (F.lit(c), F.col(c).cast("string"))])
-    cleaned = clean.select("source_line", "department", "insurance_type", "total_charges_usd", "charge_sign_corrected",
-                           "patient_satisfaction_score", "length_of_stay_days", clean_cells.alias("_cells"))
+    cells = [c for c in RAW_DATA_COLUMNS if c in clean.columns]
+    nulled_flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cells]
+    cleaned = clean.select("source_line", "department", "insurance_type", "charge_sign_corrected",
+                           "length_of_stay_days", *nulled_flags)
     raw_los = raw.select("source_line", F.col("length_of_stay_days").alias("_raw_los"))
     lg = ledger.join(raw_los, ledger["row_key"] == raw_los["source_line"], "left").drop("source_line")
     lg = lg.join(cleaned, lg["row_key"] == cleaned["source_line"], "left")
     kept_row = F.col("source_line").isNotNull()
     cell_name = F.regexp_extract("details", r"^([a-z0-9_]+)", 1)
-    cell = F.element_at(F.col("_cells"), cell_name)
+    cell_is_null = None
+    for c in cells:
+        cell_is_null = (F.when if cell_is_null is None else cell_is_null.when)(cell_name == c, F.col(f"_null_{c}"))
+    cell_is_null = F.coalesce(cell_is_null.otherwise(F.lit(False)), F.lit(False))
     t = F.col("issue_type")
     status = (F.when(~kept_row, "row_removed")
               .when(t.isin("missing_value", "impossible_vital", "invalid_satisfaction", "charge_times_100")
-                    & cell.isNull(), "nulled")
+                    & cell_is_null, "nulled")
               .when((t == "department_typo") & F.col("department").isin(_CANONICAL_DEPARTMENTS), "repaired")
               .when((t == "insurance_typo") & F.col("insurance_type").isin(_CANONICAL_PAYERS), "repaired")
               .when((t == "negative_charge") & (F.col("charge_sign_corrected") == 1), "repaired")
