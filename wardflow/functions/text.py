@@ -7,10 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing whitespace of any kind: Unicode white space (tabs, NBSP, ...) and the
-# ASCII separators U+001C..U+001F, which Python also treats as white space.
-_EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-_ONLY_WS = r"(?U)^[\s\x1c-\x1f]*$"
+# Every whitespace character of any kind: ASCII controls tab..carriage return, the
+# separators U+001C..U+001F, space, next-line, no-break space and the Unicode spaces and
+# line/paragraph separators (the characters Python's str.isspace accepts).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_(c: str | Column) -> Column:
@@ -24,14 +27,17 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Strip leading and trailing whitespace of any kind; null stays null."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    """Strip leading and trailing whitespace of any kind; null stays null.
+
+    A character-set trim, so it costs a scan of the edges rather than a regex match.
+    """
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def whitespace_to_null(c: str | Column) -> Column:
     """Empty or whitespace-only text becomes null; other text is kept untrimmed."""
     c = col_(c)
-    return F.when(~c.rlike(_ONLY_WS), c)
+    return F.when(strip_ws(c) != F.lit(""), c)
 
 
 def map_aliases(c: str | Column, aliases: Mapping[str, Sequence[str]]) -> Column:
