@@ -122,33 +122,23 @@ def dataset_overview(df: DataFrame, data_columns: int) -> DataFrame:
 
 def constraint_report(patients: DataFrame, encounters: DataFrame, max_text: int = 50) -> DataFrame:
     """Primary-key, foreign-key, not-null and length constraints of the stored warehouse tables."""
-    def pk_violations(df: DataFrame, key: str) -> DataFrame:
-        per = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        return per.agg(F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - 1)).alias("v"))
-
-    stored_keys = patients.select(F.col("patient_key").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    orphans = (encounters.where(F.col("patient_key").isNotNull())
-               .join(stored_keys, encounters["patient_key"] == stored_keys["_pk"], "left_anti")
-               .agg(F.count(F.lit(1)).alias("v")))
-
     def text_check(df: DataFrame, c: str) -> DataFrame:
         return df.agg(F.count_if(F.col(c).isNull() | (F.length(c) > max_text)).alias("v"))
 
     rows = [
-        ("warehouse_patients", "PRIMARY KEY", "pk_patients", "patient_key", pk_violations(patients, "patient_key")),
-        ("warehouse_encounters", "PRIMARY KEY", "pk_encounters", "encounter_id", pk_violations(encounters, "encounter_id")),
-        ("warehouse_encounters", "FOREIGN KEY", "fk_encounters_patients", "patient_key", orphans),
-        ("warehouse_encounters", "NOT NULL", "nn_encounters_patient", "patient_key",
-         encounters.agg(F.count_if(F.col("patient_key").isNull()).alias("v"))),
-        ("warehouse_encounters", "CHECK", "ck_encounters_department", "department", text_check(encounters, "department")),
-        ("warehouse_patients", "CHECK", "ck_patients_insurance", "insurance_type", text_check(patients, "insurance_type")),
+        _violations("warehouse_patients", "PRIMARY KEY", "pk_patients", "patient_key", key_violations(patients, "patient_key")),
+        _violations("warehouse_encounters", "PRIMARY KEY", "pk_encounters", "encounter_id",
+                    key_violations(encounters, "encounter_id")),
+        _violations("warehouse_encounters", "FOREIGN KEY", "fk_encounters_patients", "patient_key",
+                    orphan_rows(encounters, "patient_key", patients)),
+        _violations("warehouse_encounters", "NOT NULL", "nn_encounters_patient", "patient_key",
+                    encounters.agg(F.count_if(F.col("patient_key").isNull()).alias("v"))),
+        _violations("warehouse_encounters", "CHECK", "ck_encounters_department", "department", text_check(encounters, "department")),
+        _violations("warehouse_patients", "CHECK", "ck_patients_insurance", "insurance_type", text_check(patients, "insurance_type")),
     ]
-    parts = [v.select(F.lit(t).alias("table_name"), F.lit(ct).alias("constraint_type"), F.lit(n).alias("constraint_name"),
-                      F.lit(k).alias("key_columns"), F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
-             for t, ct, n, k, v in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
     return out.orderBy("table_name", "constraint_name")
 
 
@@ -187,3 +177,48 @@ def charge_quantiles(df: DataFrame, group: Column, charge: Column, accuracy: int
                  F.percentile_approx("_c", [0.5, 0.9, 0.99], accuracy).alias("_q"))
             .select("department", "charges", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def _violations(table: str, kind: str, name: str, columns: str, count: DataFrame) -> DataFrame:
+    return count.select(F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
+                        F.lit(name).alias("constraint_name"), F.lit(columns).alias("key_columns"),
+                        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
+
+
+def key_violations(df: DataFrame, key: str) -> DataFrame:
+    """Null keys plus rows beyond the first of each repeated key, as one-row `v`."""
+    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return per.agg(F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - 1)).alias("v"))
+
+
+def orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose non-null key matches no parent key, as one-row `v` (an anti join)."""
+    keys = parent.select(F.col(parent_key or key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    return (child.where(F.col(key).isNotNull()).join(keys, child[key] == keys["_pk"], "left_anti")
+            .agg(F.count(F.lit(1)).alias("v")))
+
+
+def model_constraint_report(tables: Mapping[str, DataFrame], id_length: int = 12, max_text: int = 50) -> DataFrame:
+    """The six-table model checked against its declared keys: pseudonym length and presence,
+    primary keys of patients and encounters, text limits of department and payer, and the
+    six foreign-key links; one row per constraint with its violation count."""
+    p, e = tables["patients"], tables["encounters"]
+    rows = []
+    for t in ["patients", "encounters", "ed_utilization"]:
+        df = tables[t]
+        rows.append(_violations(t, "CHECK", f"ck_{t}_research_id", "research_id",
+                                df.agg(F.count_if(F.col("research_id").isNull() | (F.length("research_id") > id_length)).alias("v"))))
+    rows.append(_violations("patients", "PRIMARY KEY", "pk_patients", "research_id", key_violations(p, "research_id")))
+    rows.append(_violations("encounters", "PRIMARY KEY", "pk_encounters", "encounter_id", key_violations(e, "encounter_id")))
+    for c in ["department", "insurance_type"]:
+        rows.append(_violations("encounters", "CHECK", f"ck_encounters_{c}", c,
+                                e.agg(F.count_if(F.col(c).isNull() | (F.length(c) > max_text)).alias("v"))))
+    rows.append(_violations("encounters", "FOREIGN KEY", "fk_encounters_patients", "research_id", orphan_rows(e, "research_id", p)))
+    rows.append(_violations("ed_utilization", "FOREIGN KEY", "fk_ed_patients", "research_id",
+                            orphan_rows(tables["ed_utilization"], "research_id", p)))
+    for t in ["vitals", "lab_results", "encounter_outcomes", "ed_utilization"]:
+        rows.append(_violations(t, "FOREIGN KEY", f"fk_{t}_encounters", "encounter_id", orphan_rows(tables[t], "encounter_id", e)))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.orderBy("table_name", "constraint_name")

@@ -71,3 +71,13 @@ def normalize_encounter_model(spark: SparkSession, folder: str, target: str | No
     _keyed(spark, folder).write.mode("overwrite").parquet(staged)
     paths = replace_tables(M.encounter_model(spark.read.parquet(staged)), target)
     return count_tables(spark, paths)
+
+
+def model_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared keys and limits of the six-table model, checked on the tables built from the
+    raw encounters; one row per constraint with its violation count."""
+    from wardflow.operators.quality import model_constraint_report as report
+
+    run_dir(spark, "model_constraint_report")  # makes sure the checkpoint folder is set
+    keyed = _keyed(spark, folder).checkpoint()
+    return report(M.encounter_model(keyed))
