@@ -111,14 +111,13 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     codes, swapped names) show up as missed.
     """
     kept = keep_first_encounter(raw)
-    clean = C.clean_rows(kept)
-    cells = [c for c in RAW_DATA_COLUMNS if c in clean.columns]
-    nulled_flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cells]
-    cleaned = clean.select("source_line", "department", "insurance_type", "charge_sign_corrected",
-                           "length_of_stay_days", *nulled_flags)
-    raw_los = raw.select("source_line", F.col("length_of_stay_days").alias("_raw_los"))
-    lg = ledger.join(raw_los, ledger["row_key"] == raw_los["source_line"], "left").drop("source_line")
-    lg = lg.join(cleaned, lg["row_key"] == cleaned["source_line"], "left")
+    exprs = C.clean_columns()
+    cells = [c for c in RAW_DATA_COLUMNS if c in exprs]
+    cleaned = kept.select(
+        "source_line", F.col("length_of_stay_days").alias("_raw_los"),
+        *[exprs[c].alias(c) for c in ["department", "insurance_type", "charge_sign_corrected", "length_of_stay_days"]],
+        *[exprs[c].isNull().alias(f"_null_{c}") for c in cells])
+    lg = ledger.join(cleaned, ledger["row_key"] == cleaned["source_line"], "left")
     kept_row = F.col("source_line").isNotNull()
     cell_name = F.regexp_extract("details", r"^([a-z0-9_]+)", 1)
     cell_is_null = None

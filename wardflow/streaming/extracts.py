@@ -95,3 +95,19 @@ def run_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpo
     if latest is None:
         return spark.createDataFrame([], stream.schema).select(*KEY).withColumn("versions", F.lit(0).cast("bigint")).limit(0)
     return latest.select(*OUTPUT_COLUMNS)
+
+
+def start_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
+                         interval: str = "1 hour", file_pattern: str | None = None):
+    """Run the same plan continuously: a micro-batch every `interval`; returns the StreamingQuery.
+
+    Late extracts carry no watermark and are never dropped, so the de-duplication state
+    keeps one hash per distinct row it has seen.
+    """
+    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return (latest_per_key(reader.parquet(source)).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_batch(table_dir))
+            .trigger(processingTime=interval).start())
