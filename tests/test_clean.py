@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from wardflow.operators import clean as C
 from wardflow.operators.dedup import dedup_exact, keep_first_encounter
 

@@ -3,7 +3,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wardflow.operators import merge as M
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
 from wardflow.streaming.extracts import run_extract_stream

@@ -1,7 +1,5 @@
 """Plan properties: column pruning reaches the scan, no Python UDFs, results independent of partitioning."""
 
-from pyspark.sql import functions as F
-
 from wardflow.plans import model, readmissions, star
 
 

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from wardflow.operators import score as S
 from wardflow.operators import star as W
 

@@ -7,7 +7,6 @@ Jobs should persist or write that frame once and project the tables from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.operators import clean as C
 from wardflow.operators.dedup import keep_first, keep_first_encounter

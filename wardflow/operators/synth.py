@@ -4,7 +4,7 @@ depend on partitioning. Every operator extends an existing keyed table; none loo
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,5 +133,3 @@ def append_followups(df: DataFrame, followups: DataFrame) -> DataFrame:
 def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
-
-__all__: Sequence[str] = ["expand_entities", "draw_category", "draw_numeric", "draw_list", "followup_rows", "append_followups"]
