@@ -583,3 +583,8 @@ SELECT CAST(k.encounter_id AS BIGINT) AS encounter_id, k.research_id, f.gender,
        k.readmitted_30day, k.days_to_readmission, k.readmission_days_missing, k.inpatient_mortality, k.ed_visits_past_6mo
 FROM keyed k JOIN first_rows f USING (research_id)
 """
+
+RATE_BY_PROVIDER_SQL = f"""
+WITH {KEPT_ENCOUNTERS}
+SELECT nullif(attending_provider_id, '') AS attending_provider_id, {_rates('')} FROM kept GROUP BY 1
+"""
