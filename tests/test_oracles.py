@@ -98,8 +98,6 @@ def folders(data_root):
 def test_matches_expected_sql(spark, folders, name):
     job, query = CASES[name]
     for folder in folders:
-        if name == "clean_preview" and folder.endswith("odd"):
-            continue
         con = duckdb.connect()
         for t in TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
