@@ -117,3 +117,20 @@ def test_audit_and_recall_are_consistent(spark, sf001):
     for x in recall:
         assert x["logged"] == x["row_removed"] + x["nulled"] + x["repaired"] + x["missed"]
     assert sum(x["logged"] for x in recall) == table(spark, sf001, "issue_log").count()
+
+
+def test_model_constraints_and_calibration(spark, sf001):
+    from wardflow.plans import model, readmissions
+
+    report = {r["constraint_name"]: r["violations"] for r in model.model_constraint_report(spark, sf001).collect()}
+    assert len(report) == 13
+    # Keys are generated and every child row comes from the same keyed frame.
+    assert report["pk_patients"] == 0 and report["pk_encounters"] == 0
+    assert all(v == 0 for k, v in report.items() if k.startswith("fk_"))
+    from wardflow.operators.dedup import keep_first_encounter
+    kept = keep_first_encounter(raw(spark, sf001))
+    blank_dept = kept.where(F.col("department").isNull() | (F.col("department") == "")).count()
+    assert report["ck_encounters_department"] == blank_dept
+    cal = readmissions.risk_calibration(spark, sf001).collect()
+    assert sum(r["encounters"] for r in cal) == kept.count()
+    assert all(r["risk_band"] <= r["mean_predicted"] < r["risk_band"] + 0.05 + 1e-9 for r in cal)
