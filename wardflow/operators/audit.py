@@ -26,10 +26,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     then the per-row rules on the kept rows, each compared with the value it received.
     """
     strings = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)]
-    blanks = raw.agg(*[F.count_if(F.col(c) == F.lit("")).alias(c) for c in strings])
+    blanks = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c) == F.lit("")).alias(c) for c in strings])
     nulled = raw.withColumns({c: blank_to_null(c) for c in strings})
     data = [c for c in raw.columns if c != "source_line"]
-    sizes = nulled.agg(F.count(F.lit(1)).alias("rows"))
     distinct_rows = nulled.select(*data).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     keys = nulled.select("patient_id", "admit_date").distinct().agg(F.count(F.lit(1)).alias("keys"))
 
@@ -86,12 +85,16 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     long_blanks = blanks.select(F.inline(F.array(*[
         F.struct(F.lit(1).alias("step"), F.lit("empty_to_null").alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("changed"))
         for c in strings])))
-    dedup = (sizes.join(distinct_rows).join(keys)
-             .select(F.inline(F.array(
-                 F.struct(F.lit(2).alias("step"), F.lit("dedup_exact").alias("rule"), F.lit("*").alias("column_name"),
-                          (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("changed")),
-                 F.struct(F.lit(3).alias("step"), F.lit("dedup_keep_first").alias("rule"), F.lit("patient_id, admit_date").alias("column_name"),
-                          (F.col("distinct_rows") - F.col("keys")).cast("bigint").alias("changed"))))))
+    sizes = (blanks.select(F.lit("rows").alias("_k"), F.col("rows").alias("_n"))
+             .unionByName(distinct_rows.select(F.lit("distinct_rows").alias("_k"), F.col("distinct_rows").alias("_n")))
+             .unionByName(keys.select(F.lit("keys").alias("_k"), F.col("keys").alias("_n")))
+             .agg(*[F.max(F.when(F.col("_k") == k, F.col("_n"))).alias(k) for k in ["rows", "distinct_rows", "keys"]]))
+    dedup = sizes.select(F.inline(F.array(
+        F.struct(F.lit(2).alias("step"), F.lit("dedup_exact").alias("rule"), F.lit("*").alias("column_name"),
+                 (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("changed")),
+        F.struct(F.lit(3).alias("step"), F.lit("dedup_keep_first").alias("rule"),
+                 F.lit("patient_id, admit_date").alias("column_name"),
+                 (F.col("distinct_rows") - F.col("keys")).cast("bigint").alias("changed")))))
     return long_blanks.unionByName(dedup).unionByName(long_rules)
 
 
