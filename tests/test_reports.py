@@ -113,6 +113,11 @@ def test_audit_and_recall_are_consistent(spark, sf001):
     lo, hi = R.CLEAN_BOUNDS["bmi"]
     assert audit[("null_out_of_range", "bmi")] == kept.where(F.col("bmi").isNotNull() & ~F.col("bmi").between(lo, hi)).count()
     assert audit[("fix_charge_sign", "total_charges_usd")] == kept.where(F.col("total_charges_usd") < 0).count()
+    r = raw(spark, sf001)
+    data = [c for c in r.columns if c != "source_line"]
+    assert audit[("dedup_exact", "*")] == r.count() - r.select(*data).distinct().count()
+    assert audit[("dedup_keep_first", "patient_id, admit_date")] == (
+        r.select(*data).distinct().count() - r.select("patient_id", "admit_date").distinct().count())
     recall = quality.ledger_cleaning_recall(spark, sf001).collect()
     for x in recall:
         assert x["logged"] == x["row_removed"] + x["nulled"] + x["repaired"] + x["missed"]
