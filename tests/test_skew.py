@@ -41,3 +41,12 @@ def test_hot_group_reports(spark):
     assert rep["hot"]["issues"] == 10000 and len(rep["hot"]["examples"]) == 5
     firsts = ledger.where("issue_type = 'hot'").orderBy("row_key").limit(5).collect()
     assert rep["hot"]["examples"] == [r["details"] for r in firsts]
+
+
+def test_issue_counts_merges_ledgers(spark):
+    from wardflow.operators.quality import issue_counts
+
+    a = spark.createDataFrame([(1, "x", "d"), (2, "y", "d")], "row_key bigint, issue_type string, details string")
+    b = spark.createDataFrame([(3, "x", "d"), (4, "z", "d"), (5, "x", "d")], "row_key bigint, issue_type string, details string")
+    assert [tuple(r) for r in issue_counts(a, b).collect()] == [("x", 3), ("y", 1), ("z", 1)]
+    assert [tuple(r) for r in issue_counts(a, b, k=1).collect()] == [("x", 3)]

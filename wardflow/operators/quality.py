@@ -142,6 +142,16 @@ def constraint_report(patients: DataFrame, encounters: DataFrame, max_text: int
     return out.orderBy("table_name", "constraint_name")
 
 
+def issue_counts(*ledgers: DataFrame, k: int | None = None) -> DataFrame:
+    """Merge fault ledgers (row_key, issue_type, details) and count issues per type, most
+    frequent first (ties by type); the k most frequent if k is given."""
+    merged = ledgers[0]
+    for other in ledgers[1:]:
+        merged = merged.unionByName(other)
+    counts = merged.groupBy("issue_type").agg(F.count(F.lit(1)).alias("issues")).orderBy(F.desc("issues"), "issue_type")
+    return counts.limit(k) if k is not None else counts
+
+
 def issue_report(ledger: DataFrame, examples: int = 5) -> DataFrame:
     """Issues per type (descending) with the details of each type's first rows by row key.
 
