@@ -43,3 +43,19 @@ def test_upsert_is_idempotent(spark, sf001):
     latest = {k: v for k, v in batch_latest(ex).items()}
     for pid, adm, origin, _ in rows_once:
         assert (origin == "extract") == ((pid, adm) in latest)
+
+
+def test_continuous_stream_matches_batch(spark, tiny):
+    from wardflow.streaming.extracts import read_latest, start_extract_stream
+
+    ex = extracts(spark, tiny)
+    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    ex.write.parquet(f"{work}/landing")
+    query = start_extract_stream(spark, f"{work}/landing", f"{work}/latest", f"{work}/ckpt", interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(x["patient_id"], x["admit_date"]): (x["versions"], x["extracted_at"])
+           for x in read_latest(spark, f"{work}/latest").collect()}
+    assert got == batch_latest(ex)
