@@ -53,3 +53,20 @@ def test_clean_written_csv_has_no_identifiers(spark, tiny):
     write_csv(clean_encounters(raw(spark, tiny)), os.path.join(folder, "clean.csv"))
     header = spark.read.option("header", True).csv(os.path.join(folder, "clean.csv")).columns
     assert not {"patient_id", "first_name", "last_name", "date_of_birth"} & set(header)
+
+
+def test_csv_bad_numbers_become_null(spark):
+    folder = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
+    path = os.path.join(folder, "raw.csv")
+    from wardflow.schema import REQUIRED_COLUMNS
+    header = ",".join(REQUIRED_COLUMNS)
+    values = {c: "" for c in REQUIRED_COLUMNS}
+    # Made-up row with text in numeric fields and a decimal visit number.
+    values.update({"patient_id": "PT9", "age": "sixty", "visit_number": "2.0", "bmi": "NaN", "has_pcp": "maybe",
+                   "readmitted_30day": "1", "ed_visits_past_6mo": "3"})
+    with open(path, "w") as f:
+        f.write(header + "\n" + ",".join(values[c] for c in REQUIRED_COLUMNS) + "\n")
+    row = read_raw_csv(spark, path).first()
+    assert row["age"] is None and row["visit_number"] == 2 and row["bmi"] is None and row["has_pcp"] is None
+    assert row["readmitted_30day"] == 1 and row["ed_visits_past_6mo"] == 3 and row["hba1c_pct"] is None
+    assert row["source_line"] == 1
