@@ -59,3 +59,29 @@ def test_continuous_stream_matches_batch(spark, tiny):
     got = {(x["patient_id"], x["admit_date"]): (x["versions"], x["extracted_at"])
            for x in read_latest(spark, f"{work}/latest").collect()}
     assert got == batch_latest(ex)
+
+
+def test_upsert_rewrites_only_touched_months(spark, sf001):
+    base, ex = raw(spark, sf001), extracts(spark, sf001)
+    table_dir = tempfile.mkdtemp(prefix="upsert-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"
+    upsert_into(spark, base, ex.where("extract_id <= 5"), table_dir)
+
+    def files():
+        out = {}
+        for month in os.listdir(f"{table_dir}/data"):
+            if month.startswith("admit_month_key="):
+                out[month] = sorted(os.listdir(f"{table_dir}/data/{month}"))
+        return out
+
+    before = files()
+    week = ex.where("extract_id = 6")
+    touched = {f"admit_month_key={r[0]}" for r in week.select(F.substring("admit_date", 1, 7)).distinct().collect()}
+    merged = upsert_into(spark, base, ex.where("extract_id <= 6"), table_dir)
+    after = files()
+    for month, names in before.items():
+        if month not in touched:
+            assert after[month] == names, month
+    assert any(after.get(m) != before.get(m) for m in touched)
+    applied = {r[0] for r in spark.read.parquet(f"{table_dir}/applied").collect()}
+    assert applied == set(range(1, 7))
+    assert merged.where(F.col("extract_id") == 6).count() > 0
