@@ -74,6 +74,7 @@ CASES = {
     "table_lab_results": (model.table_lab_results, sql.TABLE_LAB_RESULTS_SQL),
     "join_encounter_model": (model.join_encounter_model, sql.JOIN_ENCOUNTER_MODEL_SQL),
     "rate_by_provider": (readmissions.rate_by_provider, sql.RATE_BY_PROVIDER_SQL),
+    "check_required_columns": (quality.check_required_columns, sql.CHECK_REQUIRED_COLUMNS_SQL),
 }
 
 

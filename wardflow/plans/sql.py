@@ -588,3 +588,17 @@ RATE_BY_PROVIDER_SQL = f"""
 WITH {KEPT_ENCOUNTERS}
 SELECT nullif(attending_provider_id, '') AS attending_provider_id, {_rates('')} FROM kept GROUP BY 1
 """
+
+_REQUIRED = [c for c in _STRING_COLUMNS + [
+    "age", "visit_number", "length_of_stay_days", "bp_systolic", "bp_diastolic", "heart_rate_bpm", "o2_saturation_pct",
+    "temperature_f", "bmi", "total_charges_usd", "readmitted_30day", "days_to_readmission", "patient_satisfaction_score",
+    "inpatient_mortality", "has_pcp", "lives_alone", "has_transportation", "ed_visits_past_6mo", "glucose_mg_dl",
+    "creatinine_mg_dl", "potassium_meq_l", "sodium_meq_l", "wbc_k_ul", "hemoglobin_g_dl"]]
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+WITH req(missing_column) AS (VALUES {", ".join(f"('{c}')" for c in _REQUIRED)}),
+t(table_name) AS (VALUES ('raw_encounters'), ('encounter_extracts'))
+SELECT t.table_name, req.missing_column FROM t, req
+WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns i
+                  WHERE i.table_name = t.table_name AND i.column_name = req.missing_column)
+"""
