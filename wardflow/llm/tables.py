@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -65,3 +66,8 @@ def filter_texts(docs: DataFrame, verdict: Callable[[pa.Array], pa.Array], text:
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text, none for a null."""
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a file in the folder that the environment variable TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
