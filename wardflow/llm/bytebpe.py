@@ -174,21 +174,13 @@ def load(name: str) -> ByteBPE:
         return ByteBPE({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def send_file(spark: SparkSession, path: str) -> str:
-    """Send a file to all workers; returns the name that SparkFiles knows it by."""
-    name = path.rsplit("/", 1)[-1]
-    if not any(sent.endswith(f"/{name}") for sent in spark.sparkContext.listFiles):
-        spark.sparkContext.addFile(path)
-    return name
-
-
 def encode_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: `doc_id` and `ids`, the token ids of its whole text.
 
     `ranks` is the path of a rank file. A null text is read as an empty one and has no ids;
     repeated rows get equal ids, and other columns play no part.
     """
-    name = send_file(docs.sparkSession, ranks)
+    name = tables.send_file(docs.sparkSession, ranks)
 
     def run(keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
         encoder = load(name)
@@ -200,7 +192,7 @@ def encode_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text:
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """The inverse of `encode_documents`: `doc_id` and `content`, the bytes of the text; null for null ids."""
-    name = send_file(encoded.sparkSession, ranks)
+    name = tables.send_file(encoded.sparkSession, ranks)
 
     def run(keys: pa.Array, ids: pa.ListArray) -> list[pa.Array]:
         encoder = load(name)
@@ -215,7 +207,7 @@ def digest_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text:
     `ids_sha256` is taken over the decimal ids with single spaces between them, and
     `decoded_sha256` over the decoded bytes. Nulls are read as in `encode_documents`.
     """
-    name = send_file(docs.sparkSession, ranks)
+    name = tables.send_file(docs.sparkSession, ranks)
 
     def run(keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
         encoder, rows = load(name), []
