@@ -78,7 +78,7 @@ class LanguageModel:
         """Language, score and ambiguity flag of each text; the score is the nearest language's share of the likelihood."""
         readable = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages or not texts:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), ~readable
         loss = np.logaddexp(0, -self.margins(texts)[:, None, :] * self.code[None])
         distance = (loss * self.trust[None]).sum(2)
         likely = np.exp(distance.min(1, keepdims=True) - distance)
@@ -139,8 +139,8 @@ def _model(names: list[str], code: np.ndarray, counts: np.ndarray, trust: np.nda
 def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: `doc_id`, `lang_pred`, `score` from 0 to 1 and `ambiguous`.
 
-    A null text or one without a letter gets `und`, score 0 and the flag; so does every text if
-    the model has learned no language. Repeated rows get equal results, and other columns play
+    A null text or one without a letter gets `und`, score 0 and the flag. If the model has
+    learned no language, every text gets `und` and score 0, but those with a letter no flag. Repeated rows get equal results, and other columns play
     no part.
     """
     def run(ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
