@@ -48,15 +48,21 @@ def pack_block(frames: list[bytes], dictionary: bytes, width: int) -> bytes:
     return sha256(dictionary).digest() + np.array([width, len(frames)], "<u4").tobytes() + offsets.tobytes() + b"".join(frames)
 
 
-def read_document(block: bytes, place: int, dictionary: bytes) -> np.ndarray:
-    """Ids of the document at a place in a block."""
-    if block[:32] != sha256(dictionary).digest():
-        raise ValueError("the block was written with another dictionary")
-    width, n = np.frombuffer(block, "<u4", 2, 32).tolist()
-    start, end = np.frombuffer(block, "<u8", n + 1, 40)[place:place + 2].tolist()
-    frames = 40 + 8 * (n + 1)
-    raw = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(dictionary)).decompress(block[frames + start:frames + end])
-    return np.frombuffer(raw, f"<u{width}").astype(np.uint32)
+class Reader:
+    """Reads documents out of blocks that were written with a dictionary."""
+
+    def __init__(self, dictionary: bytes):
+        self.digest = sha256(dictionary).digest()
+        self.decompress = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(dictionary)).decompress
+
+    def document(self, block: bytes, place: int) -> np.ndarray:
+        """Ids of the document at a place in a block."""
+        if block[:32] != self.digest:
+            raise ValueError("the block was written with another dictionary")
+        width, n = np.frombuffer(block, "<u4", 2, 32).tolist()
+        start, end = np.frombuffer(block, "<u8", 2, 40 + 8 * place).tolist()
+        frames = 40 + 8 * (n + 1)
+        return np.frombuffer(self.decompress(block[frames + start:frames + end]), f"<u{width}").astype("<u4")
 
 
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> None:
@@ -116,9 +122,9 @@ def read_dictionary(spark: SparkSession, path: str) -> bytes:
 
 def fetch(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
     """Ids of one document, from the only block that can hold it; one array for each row with this id."""
-    dictionary = read_dictionary(spark, path)
+    reader = Reader(read_dictionary(spark, path))
     found = spark.read.parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)).select("doc_ids", "content").collect()
-    return [read_document(bytes(row["content"]), i, dictionary) for row in found for i, key in enumerate(row["doc_ids"]) if key == doc_id]
+    return [reader.document(bytes(row["content"]), i) for row in found for i, key in enumerate(row["doc_ids"]) if key == doc_id]
 
 
 def summarise_store(spark: SparkSession, path: str) -> DataFrame:
@@ -127,11 +133,11 @@ def summarise_store(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
 
     def run(parts: pa.Array, starts: pa.Array, keys: pa.Array, contents: pa.Array) -> list[pa.Array]:
-        rows = []
+        reader, rows = Reader(dictionary), []
         for part, start, ids, content in zip(*(x.to_pylist() for x in (parts, starts, keys, contents)), strict=True):
             for place, key in enumerate(ids):
-                tokens = read_document(content, place, dictionary)
-                rows.append((part, key, start, len(tokens), crc32(tokens.astype("<u4").tobytes())))
+                tokens = reader.document(content, place)
+                rows.append((part, key, start, len(tokens), crc32(tokens)))
                 start += len(tokens)
         return [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True) if rows else [[]] * 5, [pa.int32(), *[pa.int64()] * 4], strict=True)]
 

@@ -16,34 +16,47 @@ from tokenizers import Tokenizer
 from wardflow.llm import tables
 
 #: Words whose ids a worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+#: The same for words with the marks after them, which are quickly put together again.
+REMEMBERED_MARKED = 200_000
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordIds(dict):
-    """Ids by word, as bytes of little-endian 32-bit integers; a missing word is encoded."""
+    """Ids by word with the marks after it, as bytes of little-endian 32-bit integers; a missing one is encoded."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
+        self.plain: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(MARKS)
-        text = core.decode()
-        if len(core) < len(word) and text and text[-1].isalnum():
-            ids = self[core] + self[word[len(core):]]  # marks are a token group of their own
-        elif core == word and text.isascii() and text.isalpha():
-            ids = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        if len(core) < len(word) and core and core.decode()[-1].isalnum():
+            ids = self._encode(core) + self._encode(word[len(core):])  # marks are a token group of their own
         else:
-            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            ids = self._encode(word)
         self[word] = ids
         return ids
 
+    def _encode(self, word: bytes) -> bytes:
+        ids = self.plain.get(word)
+        if ids is None:
+            text = word.decode()
+            if text.isascii() and text.isalpha():
+                tokens = [token.id for token in self.model.tokenize(text)]
+            else:
+                tokens = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.plain[word] = array("I", tokens).tobytes()
+        return ids
+
     def encode(self, text: bytes) -> np.ndarray:
         """Ids of a text given in UTF-8; the tokenizer ignores case, so A-Z are lowered first."""
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED_MARKED:
             self.clear()
+        if len(self.plain) > REMEMBERED:
+            self.plain.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), np.uint32)
 
 
