@@ -109,33 +109,41 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per issue type of a fault ledger: logged faults whose row the cleaning removed, whose
     value it nulled or repaired, and those it missed, with recall = share not missed.
 
-    The ledger joins the raw and cleaned rows on the row key. Duplicate rows count as
-    caught when deduplication dropped them. Faults the cleaning does not address (broken
-    codes, swapped names) show up as missed.
+    Only what cleaning itself changed counts: a value that was missing before and after is
+    missed, and a missing stay that it worked out from the dates is repaired. A logged copy
+    counts as removed if deduplication dropped either row of the pair. Faults that cleaning
+    doesn't address (broken codes, swapped names) are missed.
     """
-    kept = keep_first_encounter(raw)
     exprs = C.clean_columns()
     cells = [c for c in RAW_DATA_COLUMNS if c in exprs]
+
+    def was_null(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("string") == "", F.lit(True))
+
+    kept = keep_first_encounter(raw)
     cleaned = kept.select(
         "source_line", F.col("length_of_stay_days").alias("_raw_los"),
         *[exprs[c].alias(c) for c in ["department", "insurance_type", "charge_sign_corrected", "length_of_stay_days"]],
-        *[exprs[c].isNull().alias(f"_null_{c}") for c in cells])
-    lg = ledger.join(cleaned, ledger["row_key"] == cleaned["source_line"], "left")
-    kept_row = F.col("source_line").isNotNull()
+        *[F.struct(was_null(c).alias("before"), exprs[c].isNull().alias("after")).alias(f"_null_{c}") for c in cells])
+    original = F.when(F.col("issue_type") == "duplicate_row", F.regexp_extract("details", r"source_line (\d+)", 1).try_cast("bigint"))
+    pairs = ledger.withColumn("_original", original)
+    lines = kept.select(F.col("source_line").alias("_kept_original"))
+    lg = (pairs.join(cleaned, pairs["row_key"] == cleaned["source_line"], "left")
+          .join(lines, F.col("_original") == F.col("_kept_original"), "left"))
     cell_name = F.regexp_extract("details", r"^([a-z0-9_]+)", 1)
-    cell_is_null = None
-    for c in cells:
-        cell_is_null = (F.when if cell_is_null is None else cell_is_null.when)(cell_name == c, F.col(f"_null_{c}"))
-    cell_is_null = F.coalesce(cell_is_null.otherwise(F.lit(False)), F.lit(False))
+    cell = F.coalesce(*[F.when(cell_name == c, F.col(f"_null_{c}")) for c in cells])
+    nulled, filled = ~cell["before"] & cell["after"], cell["before"] & ~cell["after"]
     t = F.col("issue_type")
-    status = (F.when(~kept_row, "row_removed")
-              .when(t.isin("missing_value", "impossible_vital", "invalid_satisfaction", "charge_times_100")
-                    & cell_is_null, "nulled")
+    restayed = ~F.col("_raw_los").eqNullSafe(F.col("length_of_stay_days").cast("double"))
+    gone = F.col("source_line").isNull() | (F.col("_original").isNotNull() & F.col("_kept_original").isNull())
+    status = (F.when(gone, "row_removed")
+              .when(t.isin("impossible_vital", "invalid_satisfaction", "charge_times_100") & nulled, "nulled")
+              .when((t == "missing_value") & filled, "repaired")
               .when((t == "department_typo") & F.col("department").isin(_CANONICAL_DEPARTMENTS), "repaired")
               .when((t == "insurance_typo") & F.col("insurance_type").isin(_CANONICAL_PAYERS), "repaired")
               .when((t == "negative_charge") & (F.col("charge_sign_corrected") == 1), "repaired")
-              .when((t == "stay_outlier") & ~F.col("_raw_los").eqNullSafe(F.col("length_of_stay_days").cast("double")), "repaired")
-              .when(t.isin("discharge_before_admit", "swapped_dates") & F.col("length_of_stay_days").isNull(), "nulled")
+              .when(t.isin("stay_outlier", "discharge_before_admit", "swapped_dates") & restayed,
+                    F.when(F.col("length_of_stay_days").isNull(), "nulled").otherwise("repaired"))
               .otherwise("missed"))
     counts = lg.groupBy("issue_type").agg(F.count(F.lit(1)).alias("logged"),
                                           *[F.count_if(status == s).alias(s) for s in RECALL_STATUSES])

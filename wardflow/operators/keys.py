@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+#: Row keys in a bucket, so that even a small table is numbered in several tasks.
+DEFAULT_BUCKET_WIDTH = 1 << 14
 DRAW_BUCKETS = 4096
 
 

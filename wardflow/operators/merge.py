@@ -1,14 +1,14 @@
 """Merging weekly extracts into the encounter table: the latest delivered version per key wins.
 
-The merge is one aggregation per key over the union of base and extract rows: the row with
-the greatest (priority, extracted_at, row hash) survives. It runs with map-side partials,
-so a key delivered thousands of times still reaches one reducer as one row per map task.
+The merge ranks the base and extract rows of each key and keeps the first. Spark limits the
+rows of a key before the shuffle, so one delivered thousands of times still reaches its reducer
+as one row per map task.
 Exact re-deliveries are identical rows, so they can never add a version or a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.dedup import keep_first_encounter
@@ -38,13 +38,11 @@ def extract_versions(extracts: DataFrame) -> DataFrame:
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per key: extract rows beat base rows, later extracted_at beats earlier; a tie
-    between distinct rows is broken by the row hash."""
-    prio = F.when(F.col("origin") == "extract", 1).otherwise(0)
-    order = F.struct(prio.alias("_p"), F.coalesce(F.col("extracted_at"), F.lit(None).cast("timestamp")).alias("_t"),
-                     row_hash([c for c in MERGED_COLUMNS if c not in KEY]).alias("_h"))
-    payload = F.struct(*[F.col(c) for c in MERGED_COLUMNS if c not in KEY])
-    best = rows.groupBy(*KEY).agg(F.max_by(payload, order).alias("_best"))
-    return best.select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in MERGED_COLUMNS if c not in KEY])
+    between distinct rows is broken by the row hash. Null keys are equal to each other."""
+    order = [F.when(F.col("origin") == "extract", 0).otherwise(1), F.desc_nulls_last("extracted_at"),
+             F.desc(row_hash([c for c in MERGED_COLUMNS if c not in KEY]))]
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*order))
+    return rows.select(*MERGED_COLUMNS, place.alias("_place")).where("_place = 1").drop("_place")
 
 
 def upsert_extracts(current: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -85,6 +85,19 @@ def visits_per_patient(df: DataFrame, patient: str = "patient_id") -> DataFrame:
     return per.groupBy("visits").agg(F.count(F.lit(1)).alias("patients"))
 
 
+def mean_and_max_visits(df: DataFrame, patient: str = "patient_id") -> DataFrame:
+    """One row: mean (two decimals) and largest number of rows per patient; nulls without rows."""
+    per = df.groupBy(patient).agg(F.count(F.lit(1)).alias("visits"))
+    return per.agg(F.bround(F.avg("visits"), 2).alias("mean_visits"), F.max("visits").alias("max_visits"))
+
+
+def reidentification_risk(patients: DataFrame) -> DataFrame:
+    """How many patients share gender, birth year and ZIP prefix with how few others; groups of one are unique."""
+    groups = patients.groupBy("gender", "birth_year", "zip_code").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = groups.groupBy("group_size").agg(F.count(F.lit(1)).alias("groups"))
+    return sizes.withColumn("patients", F.col("group_size") * F.col("groups"))
+
+
 def value_counts(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
     """Non-null values by frequency (ties by value), with 1-based rank; top k if given.
 

@@ -13,6 +13,7 @@ from wardflow.operators.keys import ids_by_row_key
 
 FINGERPRINT = ["age", "gender", "race_ethnicity", "state", "zip_code", "insurance_type", "visit_number"]
 LOOKUP = ["age", "gender", "insurance_type", "zip_code"]
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TEXT_COLUMNS = ["gender", "race_ethnicity", "state", "insurance_type", "department"]
 INT_COLUMNS = ["age", "visit_number", "length_of_stay_days", "days_to_readmission", "bp_systolic", "bp_diastolic"]
 
@@ -26,7 +27,7 @@ def to_int(c: str | Column) -> Column:
 def load_zip(c: str | Column = "zip_code", width: int = 5) -> Column:
     """Whitespace-only to null; a numeric value becomes its integer part zero-padded to `width`."""
     s = strip_ws(whitespace_to_null(c))
-    num = s.try_cast("double")
+    num = F.when(s.rlike(NUMBER), s).try_cast("double")  # the cast alone also takes 60614F
     num = F.when(~F.isnan(num) & (F.abs(num) < 1e18), num)
     text = num.try_cast("long").cast("string")
     return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
@@ -101,7 +102,11 @@ def fact_encounters(raw: DataFrame, dim: DataFrame, start: int | Column = 1) ->
     `dim` holds coerced patient rows (patient_key and the lookup columns); the highest key
     matching the row's coerced (age, gender, insurance_type, zip_code) wins.
     """
-    keyed = ids_by_row_key(raw, "encounter_id", start=start)
+    return keyed_facts(encounter_keys(raw, start), dim)
+
+
+def keyed_facts(keyed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact rows of encounters that have their `encounter_id`."""
     rows = keyed.select("*", *[coerce_lookup(c).alias(f"_lk_{c}") for c in LOOKUP])
     table = lookup_table(dim).select("patient_key", *[F.col(c).alias(f"_lk_{c}") for c in LOOKUP])
     facts = null_safe_join(rows, table, [f"_lk_{c}" for c in LOOKUP], "left")

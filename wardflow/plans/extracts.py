@@ -2,67 +2,89 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import merge as M
 from wardflow.plans.inputs import extracts, raw
-from wardflow.runtime import run_dir
+from wardflow.runtime import run_dir, table_path
+from wardflow.schema import RAW_SCHEMA
 from wardflow.streaming.extracts import run_extract_stream
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+PART = "admit_month_key"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
+def _month_key() -> F.Column:
+    """Partition key of the merged table: the month of the admit-date text, or `other` without one."""
+    month = F.regexp_extract("admit_date", r"^\d{4}-\d{2}", 0)
+    return F.when(month != "", month).otherwise("other")
 
 
-PART = "admit_month_key"
+def _commits(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the finished commits of a merged table, ascending."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/commits")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    done = [s.getPath() for s in fs.listStatus(folder) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return sorted(int(path.getName()) for path in done)
 
 
-def _month_key() -> F.Column:
-    """Partition key of the merged table: the first seven characters of the admit-date text."""
-    return F.substring(F.col("admit_date"), 1, 7)
+def _read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str], set[int]]:
+    """The last commit: its number, the run that holds each month, and the extracts applied so far."""
+    commits = _commits(spark, table_dir)
+    if not commits:
+        return -1, {}, set()
+    rows = spark.read.parquet(f"{table_dir}/commits/{commits[-1]}").collect()
+    return (commits[-1], {r["month"]: r["run"] for r in rows if r["month"] is not None},
+            {r["extract_id"] for r in rows if r["extract_id"] is not None})
+
+
+def _read_months(spark: SparkSession, table_dir: str, months: dict[str, str]) -> DataFrame:
+    paths = [f"{table_dir}/files/run={run}/{PART}={month}" for month, run in sorted(months.items())]
+    schema = M.base_versions(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, table_dir: str) -> DataFrame:
     """Merge extracts not yet applied into the merged table stored under `table_dir`.
 
-    The table (`table_dir/data`) is partitioned by admit month, and a run rewrites only the
-    months its pending extracts touch: the merged rows of those months are staged in the
-    shared folder first and then replace their partitions with a dynamic partition
-    overwrite, so a weekly run costs what the week touched, not the whole table. The ids
-    of applied extracts are recorded (`table_dir/applied`) after the data is written; a
-    restarted run skips them, and re-applying an extract would not change the table.
-    Partitioned writes are rebalanced by month, so adaptive execution splits a large month
-    over several tasks and packs small months into few files.
+    The table is stored by admit month, and a run writes only the months its pending extracts
+    touch, so a weekly run costs what the week touched. Files are never replaced: a run writes
+    its months to a folder of its own (`files/run=...`) and then one small commit (`commits/<n>`)
+    that says which run holds each month and which extracts are applied. A run that is killed
+    before its commit leaves the table as it was and can simply be repeated; applied extracts
+    are skipped, and applying one again would not change the table. Writes are rebalanced by
+    month, so adaptive execution splits a large month over several tasks.
     """
-    data = f"{table_dir}/data"
-    applied_path = f"{table_dir}/applied"
-    if not _exists(spark, f"{data}/_SUCCESS"):
-        (M.base_versions(base).withColumn(PART, _month_key()).hint("rebalance", PART)
-         .write.partitionBy(PART).mode("overwrite").parquet(data))
-    if _exists(spark, applied_path):
-        done = spark.read.parquet(applied_path).select("extract_id").distinct()
-        pending = new_extracts.join(done, "extract_id", "left_anti")
-    else:
-        pending = new_extracts
-    run = run_dir(spark, "upsert_stage")
-    pending.write.mode("overwrite").parquet(f"{run}/pending")
-    pending = spark.read.parquet(f"{run}/pending")
-    touched = pending.select(_month_key().alias(PART)).distinct()
-    current = spark.read.parquet(data).join(touched, PART, "left_semi").drop(PART)
-    merged = M.upsert_extracts(current, pending).withColumn(PART, _month_key())
-    merged.write.mode("overwrite").parquet(f"{run}/merged")
-    (spark.read.parquet(f"{run}/merged").hint("rebalance", PART).write.partitionBy(PART).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(data))
-    pending.select("extract_id").distinct().write.mode("append").parquet(applied_path)
-    return spark.read.parquet(data).drop(PART)
+    commit, months, applied = _read_commit(spark, table_dir)
+
+    def write_months(rows: DataFrame) -> dict[str, str]:
+        run = uuid.uuid4().hex[:12]
+        path = f"{table_dir}/files/run={run}"
+        rows.withColumn(PART, _month_key()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        return {r[0]: run for r in spark.read.option("basePath", path).parquet(path).select(F.col(PART).cast("string")).distinct().collect()}
+
+    def write_commit() -> None:
+        rows = [(month, run, None) for month, run in months.items()] + [(None, None, i) for i in sorted(applied)]
+        spark.createDataFrame(rows, "month string, run string, extract_id int").coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/commits/{commit}")
+
+    if commit < 0:
+        commit, months = 0, write_months(M.base_versions(base))
+        write_commit()
+    pending = new_extracts.where(~F.col("extract_id").isin(applied)) if applied else new_extracts
+    touched = pending.groupBy(_month_key().alias("month")).agg(F.collect_set("extract_id").alias("ids")).collect()
+    if touched:
+        current = _read_months(spark, table_dir, {r["month"]: months[r["month"]] for r in touched if r["month"] in months})
+        months |= write_months(M.upsert_extracts(current, pending))
+        applied |= {i for r in touched for i in r["ids"]}
+        commit += 1
+        write_commit()
+    return _read_months(spark, table_dir, months)
 
 
 def upsert_encounter_extracts(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
@@ -72,5 +94,6 @@ def upsert_encounter_extracts(spark: SparkSession, folder: str, table_dir: str |
 
 def stream_encounter_extracts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     work = work or run_dir(spark, "stream_encounter_extracts")
-    return run_extract_stream(spark, folder, f"{work}/latest", f"{work}/checkpoint",
-                              file_pattern="encounter_extracts.parquet")
+    # A pattern, since a file stream can't start from a single file; it also matches a folder of files.
+    source = table_path(folder, "encounter_extracts")
+    return run_extract_stream(spark, f"{source[:-1]}[{source[-1]}]", f"{work}/latest", f"{work}/checkpoint")

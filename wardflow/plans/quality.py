@@ -9,6 +9,7 @@ from wardflow.operators import audit as A
 from wardflow.operators import quality as Q
 from wardflow.operators.clean import std_department
 from wardflow.operators.dedup import keep_first_encounter
+from wardflow.plans.model import table_patients
 from wardflow.plans.inputs import extracts, raw, table
 from wardflow.runtime import table_path
 from wardflow.schema import RAW_DATA_COLUMNS
@@ -37,6 +38,14 @@ def visits_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     return Q.visits_per_patient(raw(spark, folder))
 
 
+def mean_and_max_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.mean_and_max_visits(raw(spark, folder))
+
+
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.reidentification_risk(table_patients(spark, folder))
+
+
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     r = raw(spark, folder)
     return Q.value_counts(r, "department", k=10).unionByName(Q.value_counts(r, "insurance_type"))

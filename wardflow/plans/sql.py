@@ -602,3 +602,28 @@ SELECT t.table_name, req.missing_column FROM t, req
 WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns i
                   WHERE i.table_name = t.table_name AND i.column_name = req.missing_column)
 """
+
+MEAN_AND_MAX_VISITS_SQL = """
+SELECT round_even(avg(visits), 2) AS mean_visits, CAST(max(visits) AS BIGINT) AS max_visits
+FROM (SELECT count(*) AS visits FROM raw_encounters GROUP BY patient_id)
+"""
+REIDENTIFICATION_RISK_SQL = f"""
+SELECT group_size, CAST(count(*) AS BIGINT) AS groups, CAST(sum(group_size) AS BIGINT) AS patients
+FROM (SELECT CAST(count(*) AS BIGINT) AS group_size FROM ({TABLE_PATIENTS_SQL}) GROUP BY gender, birth_year, zip_code)
+GROUP BY group_size
+"""
+LENGTH_OF_STAY_OUTLIERS_SQL = f"""
+WITH c AS ({CLEAN_ENCOUNTERS_SQL}),
+usual AS (SELECT department, quantile_disc(length_of_stay_days, 0.25) AS q1, quantile_disc(length_of_stay_days, 0.5) AS q2,
+                 quantile_disc(length_of_stay_days, 0.75) AS q3
+          FROM c WHERE length_of_stay_days IS NOT NULL GROUP BY department)
+SELECT c.source_line, c.research_id, c.department, c.length_of_stay_days, CAST(q2 AS INTEGER) AS usual_stay,
+       CAST(q3 + 3 * (q3 - q1) AS INTEGER) AS stay_limit
+FROM c JOIN usual u ON c.department IS NOT DISTINCT FROM u.department WHERE c.length_of_stay_days > q3 + 3 * (q3 - q1)
+"""
+DAILY_CENSUS_SQL = f"""
+SELECT department, CAST(night AS DATE) AS census_date, CAST(count(*) AS BIGINT) AS inpatients
+FROM (SELECT department, unnest(generate_series(admit_date, discharge_date - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS night
+      FROM ({CLEAN_ENCOUNTERS_SQL}) WHERE discharge_date > admit_date)
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import star as S
 from wardflow.plans.inputs import raw, table
-from wardflow.runtime import run_dir
+from wardflow.runtime import exists, run_dir
 from wardflow.schema import RAW_SCHEMA
 from wardflow.sources.sinks import append_tables, count_tables
 
@@ -71,23 +71,24 @@ def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str) -> dict[st
     new_patients = S.dim_patients(raw_df).withColumn("patient_key", F.col("patient_key") + F.lit(max_pk))
     append_tables({"dim_patients": conform(new_patients, stored_patients)}, warehouse)
     all_patients = spark.read.parquet(paths["dim_patients"])
-    facts = S.fact_encounters(raw_df, all_patients, start=max_enc + 1)
-    append_tables({"fact_encounters": conform(facts, stored_facts)}, warehouse)
-    keyed = S.encounter_keys(raw_df, start=max_enc + 1)
+    stage = f"{run_dir(spark, 'star_stage')}/keyed"
+    S.encounter_keys(raw_df, start=max_enc + 1).write.parquet(stage)
+    keyed = spark.read.parquet(stage)
+    append_tables({"fact_encounters": conform(S.keyed_facts(keyed, all_patients), stored_facts)}, warehouse)
     append_tables({"dim_diagnoses": S.dim_diagnoses(keyed), "dim_procedures": S.dim_procedures(keyed),
                    "dim_vitals": S.dim_vitals(keyed)}, warehouse)
     return paths
 
 
 def open_warehouse(spark: SparkSession, warehouse: str, patients: DataFrame, encounters: DataFrame) -> None:
-    """Create the star tables under `warehouse` holding a snapshot of stored rows; the child
-    tables start empty. The stored source tables are only read."""
-    patients.write.mode("overwrite").parquet(f"{warehouse}/dim_patients")
-    encounters.write.mode("overwrite").parquet(f"{warehouse}/fact_encounters")
+    """Create those star tables that `warehouse` lacks: patients and facts from stored rows, the
+    child tables empty. Tables that are there are left alone. Stays are stored with their fraction."""
     keyed = S.encounter_keys(spark.createDataFrame([], RAW_SCHEMA))
-    for name, df in {"dim_diagnoses": S.dim_diagnoses(keyed), "dim_procedures": S.dim_procedures(keyed),
-                     "dim_vitals": S.dim_vitals(keyed)}.items():
-        df.limit(0).write.mode("overwrite").parquet(f"{warehouse}/{name}")
+    first = {"dim_patients": patients, "fact_encounters": encounters.withColumn("length_of_stay_days", F.col("length_of_stay_days").cast("double")),
+             "dim_diagnoses": S.dim_diagnoses(keyed).limit(0), "dim_procedures": S.dim_procedures(keyed).limit(0), "dim_vitals": S.dim_vitals(keyed).limit(0)}
+    for name, df in first.items():
+        if not exists(spark, f"{warehouse}/{name}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
 
 
 def conform(df: DataFrame, stored: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def conform(df: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load raw encounters into a warehouse that starts from the stored patient and encounter
+    """Append raw encounters to a warehouse, which at first holds the stored patient and encounter
     rows; returns the row count of every star table after loading."""
     warehouse = warehouse or f"{run_dir(spark, 'load_star_schema')}/warehouse"
     open_warehouse(spark, warehouse, table(spark, folder, "warehouse_patients"),

@@ -36,3 +36,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as `<folder>/<name>.parquet`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -17,11 +17,16 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from wardflow.operators.quality import require_columns
 from wardflow.schema import EXTRACT_SCHEMA
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 KEY = ["patient_id", "admit_date"]
 LATEST_COLUMNS = ["extract_id", "extracted_at", "discharge_date", "department", "total_charges_usd",
                   "discharge_disposition", "patient_satisfaction_score"]
@@ -30,8 +35,8 @@ OUTPUT_COLUMNS = [*KEY, "versions", *LATEST_COLUMNS]
 
 def latest_per_key(stream: DataFrame) -> DataFrame:
     """Streaming plan: distinct rows per key, then versions and the latest row per key."""
-    data = [c for c in stream.columns]
-    hashed = stream.withColumn("_row", F.xxhash64(*[F.col(c) for c in data]))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in stream.columns])  # the hash skips nulls
+    hashed = stream.withColumn("_row", F.xxhash64(nulls, *[F.col(c) for c in stream.columns]))
     distinct = hashed.dropDuplicates([*KEY, "_row"])
     latest = F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), F.struct("extracted_at", "_row"))
     return distinct.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"), latest.alias("_latest"))
@@ -72,20 +77,31 @@ def write_batch(table_dir: str):
     return write
 
 
+def open_stream(spark: SparkSession, source: str, **options: object) -> DataFrame:
+    """The extract files under `source` as a stream; stops if those now there lack a required column.
+
+    The state of the stream grows with the rows seen, so it is kept in RocksDB rather than in memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    try:
+        found = spark.read.parquet(source)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+    else:
+        require_columns({"encounter_extracts": found})
+    return spark.readStream.schema(EXTRACT_SCHEMA).options(**options).parquet(source)
+
+
 def run_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                       file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every extract file now in the folder `source` (optionally only file names
-    matching `file_pattern`), update the table and return its latest version.
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume every extract file now under `source` (a folder or a pattern), update the table
+    and return its latest version.
 
     Runs with an available-now trigger, so each call processes what arrived since the last
     committed batch and stops; call it again after new extracts land.
     """
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = open_stream(spark, source, **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
     query = (latest_per_key(stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch(table_dir))
@@ -93,21 +109,18 @@ def run_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpo
     query.awaitTermination()
     latest = read_latest(spark, table_dir)
     if latest is None:
-        return spark.createDataFrame([], stream.schema).select(*KEY).withColumn("versions", F.lit(0).cast("bigint")).limit(0)
+        kinds = {f.name: f.dataType for f in EXTRACT_SCHEMA} | {"versions": LongType()}
+        return spark.createDataFrame([], StructType([StructField(c, kinds[c]) for c in OUTPUT_COLUMNS]))
     return latest.select(*OUTPUT_COLUMNS)
 
 
-def start_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                         interval: str = "1 hour", file_pattern: str | None = None):
+def start_extract_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str, interval: str = "1 hour"):
     """Run the same plan continuously: a micro-batch every `interval`; returns the StreamingQuery.
 
     Late extracts carry no watermark and are never dropped, so the de-duplication state
     keeps one hash per distinct row it has seen.
     """
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return (latest_per_key(reader.parquet(source)).writeStream.outputMode("update")
+    return (latest_per_key(open_stream(spark, source)).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch(table_dir))
             .trigger(processingTime=interval).start())
