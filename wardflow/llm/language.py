@@ -51,9 +51,10 @@ def codewords(n: int) -> np.ndarray:
     Up to five languages get every possible division into two sides; more get the best of many
     seeded random codes. One language has an empty codeword.
     """
+    if n < 2:
+        return np.zeros((n, 0), np.float32)
     if n <= 5:
-        sides = [(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest] if n > 1 else []
-        return np.array(sides, np.float32).reshape(-1, n).T.reshape(n, -1)
+        return np.array([(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest], np.float32).T
     rng = np.random.default_rng(0)
     codes = [np.sign(rng.random((n, 10 * n.bit_length())) - 0.5).astype(np.float32) for _ in range(200)]
     apart = [np.max(c @ c.T - 2 * c.shape[1] * np.eye(n)) + 1e3 * (np.abs(c.sum(0)) == n).any() for c in codes]
