@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from wardflow.plans import cleaning, model, quality, readmissions, scoring, sql, star, synth
+from wardflow.plans import cleaning, model, quality, readmissions, scoring, sql, star, stays, synth
 
 TABLES = ["raw_encounters", "encounter_extracts", "issue_log", "dx_catalog", "proc_catalog",
           "warehouse_patients", "warehouse_encounters"]
@@ -19,6 +19,10 @@ CASES = {
     "validate_linkage": (readmissions.validate_linkage, sql.VALIDATE_LINKAGE_SQL),
     "assign_encounter_ids": (model.assign_encounter_ids, sql.ASSIGN_ENCOUNTER_IDS_SQL),
     "visits_per_patient": (quality.visits_per_patient, sql.VISITS_PER_PATIENT_SQL),
+    "mean_and_max_visits": (quality.mean_and_max_visits, sql.MEAN_AND_MAX_VISITS_SQL),
+    "reidentification_risk": (quality.reidentification_risk, sql.REIDENTIFICATION_RISK_SQL),
+    "length_of_stay_outliers": (stays.length_of_stay_outliers, sql.LENGTH_OF_STAY_OUTLIERS_SQL),
+    "daily_census": (stays.daily_census, sql.DAILY_CENSUS_SQL),
     "value_counts": (quality.value_counts, sql.VALUE_COUNTS_SQL),
     "count_range_violations": (quality.count_range_violations, sql.COUNT_RANGE_VIOLATIONS_SQL),
     "dataset_overview": (quality.dataset_overview, sql.DATASET_OVERVIEW_SQL),
