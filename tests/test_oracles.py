@@ -78,6 +78,10 @@ CASES = {
     "table_lab_results": (model.table_lab_results, sql.TABLE_LAB_RESULTS_SQL),
     "join_encounter_model": (model.join_encounter_model, sql.JOIN_ENCOUNTER_MODEL_SQL),
     "rate_by_provider": (readmissions.rate_by_provider, sql.RATE_BY_PROVIDER_SQL),
+    "excess_readmissions": (readmissions.excess_readmissions, sql.EXCESS_READMISSIONS_SQL),
+    "readmission_study": (readmissions.readmission_study, sql.READMISSION_STUDY_SQL),
+    "find_remaining_issues": (cleaning.find_remaining_issues, sql.FIND_REMAINING_ISSUES_SQL),
+    "repair_diagnosis_codes": (cleaning.repair_diagnosis_codes, sql.REPAIR_DIAGNOSIS_CODES_SQL),
     "check_required_columns": (quality.check_required_columns, sql.CHECK_REQUIRED_COLUMNS_SQL),
 }
 

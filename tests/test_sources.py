@@ -1,11 +1,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators.clean import clean_encounters
 from wardflow.plans.inputs import raw
-from wardflow.sources.encounters import read_raw_csv, read_raw_encounters
+from wardflow.sources.encounters import SchemaMismatch, read_raw_csv, read_raw_encounters
 from wardflow.sources.sinks import write_csv
 
 from rows import raw_rows
@@ -70,3 +71,29 @@ def test_csv_bad_numbers_become_null(spark):
     assert row["age"] is None and row["visit_number"] == 2 and row["bmi"] is None and row["has_pcp"] is None
     assert row["readmitted_30day"] == 1 and row["ed_visits_past_6mo"] == 3 and row["hba1c_pct"] is None
     assert row["source_line"] == 1
+
+
+def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
+    """Files may order their columns differently, and one without an optional lab is fine. Rows are made up."""
+    from wardflow.plans.cleaning import clean_csv_delivery
+    from wardflow.schema import RAW_DATA_COLUMNS
+
+    def line(columns, **values):
+        return ",".join('"' + str(values.get(c, "")).replace('"', '""') + '"' for c in columns)
+
+    first, second = list(RAW_DATA_COLUMNS), [c for c in reversed(RAW_DATA_COLUMNS) if c != "hba1c_pct"]
+    visit = {"patient_id": "PT1", "admit_date": "2024-01-05", "readmitted_30day": 0, "inpatient_mortality": 0}
+    texts = {"a.csv": [first, visit | {"state": ' I"L,\n ', "hba1c_pct": 6.5}, visit | {"patient_id": "", "state": "NA"}],
+             "b.csv": [second, visit | {"state": "later copy"}, visit | {"admit_date": "2024-02-01", "state": "OH"}]}
+    (tmp_path / "in").mkdir()
+    for name, (columns, *rows) in texts.items():
+        (tmp_path / "in" / name).write_text("\n".join([",".join(columns), *[line(columns, **r) for r in rows]]) + "\n")
+    got = clean_csv_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {(r["research_id"] is None, str(r["admit_date"]), r["state"], r["hba1c_pct"]) for r in got} == {
+        (False, "2024-01-05", ' I"L,\n ', 6.5), (True, "2024-01-05", None, None), (False, "2024-02-01", "OH", None)}
+    assert len(got) == 3
+
+    (tmp_path / "in" / "c.csv").write_text("patient_id,admit_date\nPT2,2024-01-01\n")
+    with pytest.raises(SchemaMismatch):
+        clean_csv_delivery(spark, str(tmp_path / "in"), str(tmp_path / "never"))
+    assert not (tmp_path / "never").exists()

@@ -149,3 +149,23 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
                                           *[F.count_if(status == s).alias(s) for s in RECALL_STATUSES])
     return (counts.withColumn("recall", F.bround(1 - F.col("missed") / F.col("logged"), 4))
             .orderBy(F.desc("logged"), "issue_type"))
+
+
+def find_remaining_issues(raw: DataFrame) -> DataFrame:
+    """(source_line, issue, value): faults that the cleaned encounters still hold.
+
+    Cleaning leaves these alone because the right value can't be known. A null is no issue.
+    """
+    clean = C.clean_columns()
+    discharge, disposition = clean["discharge_date"], clean["discharge_disposition"]
+    issues = {
+        "discharge_before_admit": (discharge < clean["admit_date"], discharge),
+        "unknown_department": (~clean["department"].isin(_CANONICAL_DEPARTMENTS), clean["department"]),
+        "unknown_payer": (~clean["insurance_type"].isin(_CANONICAL_PAYERS), clean["insurance_type"]),
+        "placeholder_birth_date": (F.col("date_of_birth") == "1900-01-01", clean["birth_year"]),
+        "placeholder_zip": (C.valid_zip5("zip_code").isin("00000", "99999"), clean["zip_code"]),
+        "survivor_expired": ((disposition == "Expired") & (clean["inpatient_mortality"] == 0), disposition),
+    }
+    found = F.array(*[F.when(there, F.struct(F.lit(name).alias("issue"), value.cast("string").alias("value")))
+                      for name, (there, value) in issues.items()])
+    return keep_first_encounter(raw).select("source_line", F.inline(F.array_compact(found)))

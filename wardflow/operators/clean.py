@@ -7,6 +7,8 @@ composes the whole job: one deduplication shuffle followed by a single fused pro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -222,10 +224,10 @@ def clean_columns() -> dict[str, Column]:
     return exprs
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
+def clean_rows(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Apply every cleaning and de-identification rule to each row, in one projection."""
     exprs = clean_columns()
-    return df.select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS])
+    return df.select(*[exprs[c].alias(c) for c in columns])
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:

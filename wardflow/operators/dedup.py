@@ -31,6 +31,6 @@ def dedup_exact(df: DataFrame, order: str = "source_line") -> DataFrame:
     return kept.select(*df.columns)
 
 
-def keep_first_encounter(df: DataFrame) -> DataFrame:
+def keep_first_encounter(df: DataFrame, order: str = "source_line") -> DataFrame:
     """One row per encounter key (patient_id, admit_date as unparsed text), earliest in file order."""
-    return keep_first(df, ["patient_id", "admit_date"], "source_line")
+    return keep_first(df, ["patient_id", "admit_date"], order)

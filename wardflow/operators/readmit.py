@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.functions import rules as R
 from wardflow.functions.dates import parse_iso_date, year_month
 from wardflow.functions.text import split_list
-from wardflow.operators.clean import age_at_admission, std_department, std_payer, stay_days
+from wardflow.operators.clean import age_at_admission, clean_columns, std_department, std_payer, stay_days
 
 
 def with_parsed_dates(df: DataFrame) -> DataFrame:
@@ -211,8 +211,47 @@ def rate_by_provider(df: DataFrame) -> DataFrame:
 def risk_calibration(scored: DataFrame, width: float = 0.05) -> DataFrame:
     """Observed readmission rate per band of predicted risk: how well the additive score ranks
     encounters. `scored` holds the encounter rows with a `readmit_risk` column."""
-    band = (F.floor(F.col("readmit_risk") / width + 1e-9) * width)
-    d = scored.withColumn("risk_band", F.bround(band, 2))
-    out = readmission_rates(d, ["risk_band"], readmitted_alive())
-    means = d.groupBy("risk_band").agg(F.bround(F.avg("readmit_risk"), 4).alias("mean_predicted"))
-    return out.join(means, "risk_band").select("risk_band", "encounters", "readmissions", "rate", "mean_predicted")
+    band = F.bround(F.floor(F.col("readmit_risk") / width + 1e-9) * width, 2)
+    readmissions = F.count_if(readmitted_alive())
+    return scored.groupBy(band.alias("risk_band")).agg(
+        F.count(F.lit(1)).alias("encounters"), readmissions.alias("readmissions"),
+        F.bround(readmissions / F.count(F.lit(1)), 4).alias("rate"), F.bround(F.avg("readmit_risk"), 4).alias("mean_predicted"))
+
+
+def excess_readmissions(scored: DataFrame) -> DataFrame:
+    """Readmissions per department against those expected from its patients' risk.
+
+    An encounter is expected to be readmitted as often as all encounters with the same
+    `readmit_risk`. Rows are counted per department and risk first, so what follows is small.
+    """
+    cells = (scored.groupBy(std_department("department").alias("department"), "readmit_risk")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(readmitted_alive()).alias("k")))
+    same_risk = Window.partitionBy("readmit_risk")
+    share = F.sum("k").over(same_risk) / F.sum("n").over(same_risk)
+    sums = (cells.withColumn("expected", F.col("n") * share).groupBy("department")
+            .agg(F.sum("n").alias("encounters"), F.sum("k").alias("readmissions"), F.sum("expected").alias("expected")))
+    return sums.withColumn("ratio", F.when(F.col("expected") > 0, F.col("readmissions") / F.col("expected")))
+
+
+def readmission_study(df: DataFrame) -> DataFrame:
+    """Rates of readmissions derived from the dates, for every factor of interest in one pass.
+
+    Each encounter counts once per factor; only departments are split by age group. Unknown
+    values are null and have their own row.
+    """
+    clean = clean_columns()
+    stay, age = clean["length_of_stay_days"], clean["age"]
+    factors = {
+        "primary_dx_code": clean["primary_dx_code"],
+        "insurance_type": clean["insurance_type"],
+        **{c: clean[c].cast("string") for c in ["has_pcp", "lives_alone", "has_transportation"]},
+        "length_of_stay_days": F.when(stay.isNotNull(), stay_band(stay)),
+        "admit_month": F.date_format(clean["admit_date"], "MM"),
+        "department": clean["department"],
+    }
+    entries = F.array(*[F.struct(F.lit(name).alias("factor"), value.alias("value"),
+                                 (age_group(age) if name == "department" else F.lit("")).alias("age_group"))
+                        for name, value in factors.items()])
+    lo, hi = R.READMIT_WINDOW
+    rows = with_next_visit(df).select(_in_window(F.col("gap_days"), lo, hi).alias("_readmitted"), F.inline(entries))
+    return readmission_rates(rows, ["factor", "value", "age_group"], F.col("_readmitted"))

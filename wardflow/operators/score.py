@@ -28,9 +28,9 @@ def _points(c: Column, points: dict[str, int]) -> Column:
     return out.otherwise(F.lit(0))
 
 
-def score_readmission_risk(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """source_line and readmit_risk: 0.08 plus age, severity, diagnosis, payer, stay and
-    primary-care points, capped at 0.60."""
+def with_readmission_risk(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add readmit_risk: 0.08 plus age, severity, diagnosis, payer, stay and primary-care
+    points, capped at 0.60."""
     d = _severity(df, catalog)
     age = F.coalesce(F.col("age"), F.lit(50.0))
     payer = strip_ws("insurance_type")
@@ -42,7 +42,11 @@ def score_readmission_risk(df: DataFrame, catalog: DataFrame) -> DataFrame:
            + F.when(payer == "Uninsured", 10).when(payer == "Medicaid", 5).otherwise(0)
            + F.when(stay < 2, 4).when(stay > 14, 6).otherwise(0)
            + F.when(F.coalesce(F.col("has_pcp"), F.lit(True)), 0).otherwise(5))
-    return d.select("source_line", (F.least(pts, F.lit(60)) / F.lit(100.0)).alias("readmit_risk"))
+    return d.withColumn("readmit_risk", F.least(pts, F.lit(60)) / F.lit(100.0)).drop("_severity")
+
+
+def score_readmission_risk(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    return with_readmission_risk(df, catalog).select("source_line", "readmit_risk")
 
 
 def score_mortality_risk(df: DataFrame, catalog: DataFrame) -> DataFrame:

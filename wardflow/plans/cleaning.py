@@ -9,14 +9,16 @@ from pyspark.sql import types as T
 
 from wardflow.functions.hashing import pseudonym
 from wardflow.functions.text import blank_to_null
+from wardflow.operators import audit
 from wardflow.operators import clean as C
 from wardflow.operators.audit import cleaning_audit as audit_rules
+from wardflow.operators.codes import repair_diagnosis_codes as repair_codes
 from wardflow.operators.dedup import dedup_exact, keep_first_encounter
 from wardflow.operators.quality import require_columns
-from wardflow.plans.inputs import raw
+from wardflow.plans.inputs import raw, table
 from wardflow.runtime import run_dir, table_path
-from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
-from wardflow.sources.encounters import read_raw_encounters
+from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.sources.encounters import read_csv_in_order, read_raw_encounters
 from wardflow.sources.sinks import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -104,13 +106,23 @@ def clean_encounters(spark: SparkSession, folder: str, out_dir: str | None = Non
     raw_df = raw(spark, folder)
     out_dir = out_dir or run_dir(spark, "clean_encounters")
     path = write_clean(C.clean_encounters(raw_df), out_dir)
-    audit = audit_rules(raw_df)
-    audit.write.mode("overwrite").parquet(f"{out_dir}/cleaning_audit.parquet")
+    audit_rules(raw_df).write.mode("overwrite").parquet(f"{out_dir}/cleaning_audit.parquet")
     for row in spark.read.parquet(f"{out_dir}/cleaning_audit.parquet").orderBy("step", "column_name").collect():
         log.info("rule %s on %s changed %d values", row["rule"], row["column_name"], row["changed"])
     return spark.read.parquet(path)
 
 
+def clean_csv_delivery(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaning job for encounters delivered as header CSV files under `path`.
+
+    The first row of an encounter is the first in file order. Stops before cleaning if a file
+    lacks a required column. Writes the clean table as Parquet and CSV and returns it.
+    """
+    kept = keep_first_encounter(read_csv_in_order(spark, path), "file_order")
+    clean = C.clean_rows(kept, [c for c in CLEAN_COLUMNS if c != "source_line"])
+    return spark.read.parquet(write_clean(clean, out_dir or run_dir(spark, "clean_csv_delivery")))
+
+
 def clean_preview(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = PREVIEW_ROWS) -> DataFrame:
     """Preview run: the first n cleaned rows in source order, written as header CSV."""
     source = spark.read.parquet(table_path(folder, "raw_encounters"))
@@ -126,3 +138,13 @@ def clean_preview(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_rules(raw(spark, folder))
+
+
+def find_remaining_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults that are still in the cleaned encounters, for analysts to look at first."""
+    return audit.find_remaining_issues(raw(spark, folder))
+
+
+def repair_diagnosis_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary diagnosis codes that aren't in the catalog, repaired where only one code fits."""
+    return repair_codes(keep_first_encounter(raw(spark, folder)), table(spark, folder, "dx_catalog"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import readmit
 from wardflow.operators.dedup import keep_first_encounter
+from wardflow.operators.score import with_readmission_risk
 from wardflow.plans.inputs import raw, table
 
 MEDICATION_OF_INTEREST = "Warfalen"
@@ -74,10 +75,20 @@ def rate_by_provider(spark: SparkSession, folder: str) -> DataFrame:
     return readmit.rate_by_provider(_kept(spark, folder))
 
 
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    return with_readmission_risk(_kept(spark, folder), table(spark, folder, "dx_catalog"))
+
+
 def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Observed readmission rate per predicted-risk band of the deduplicated encounters."""
-    from wardflow.operators.score import score_readmission_risk
+    return readmit.risk_calibration(_scored(spark, folder))
+
+
+def excess_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmissions of each department against those its patients' risk leads one to expect."""
+    return readmit.excess_readmissions(_scored(spark, folder))
+
 
-    kept = _kept(spark, folder)
-    scores = score_readmission_risk(kept, table(spark, folder, "dx_catalog"))
-    return readmit.risk_calibration(kept.join(scores, "source_line"))
+def readmission_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission rates for every factor of interest, with readmissions derived from the dates."""
+    return readmit.readmission_study(_kept(spark, folder))

@@ -627,3 +627,66 @@ FROM (SELECT department, unnest(generate_series(admit_date, discharge_date - INT
       FROM ({CLEAN_ENCOUNTERS_SQL}) WHERE discharge_date > admit_date)
 GROUP BY ALL
 """
+
+EXCESS_READMISSIONS_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}, risk AS ({SCORE_READMISSION_RISK_SQL}),
+flagged AS (SELECT c.department, round(k.readmit_risk, 2) AS risk,
+                   CASE WHEN s.readmitted_30day = 1 AND s.inpatient_mortality = 0 THEN 1 ELSE 0 END AS hit
+            FROM src s JOIN clean c USING (source_line) JOIN risk k USING (source_line)),
+shares AS (SELECT department, hit, avg(hit) OVER (PARTITION BY risk) AS share FROM flagged)
+SELECT department, CAST(count(*) AS BIGINT), CAST(sum(hit) AS BIGINT), sum(share),
+       CASE WHEN sum(share) > 0 THEN sum(hit) / sum(share) END
+FROM shares GROUP BY department
+"""
+
+FIND_REMAINING_ISSUES_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS}
+SELECT source_line, 'discharge_before_admit', CAST(discharge_date AS VARCHAR) FROM clean WHERE discharge_date < admit_date
+UNION ALL SELECT source_line, 'unknown_department', department FROM clean WHERE department NOT IN (
+  'Emergency', 'Cardiology', 'Orthopedics', 'Oncology', 'Neurology', 'General Surgery', 'Internal Medicine', 'Pediatrics',
+  'OB/GYN', 'Pulmonology', 'Nephrology', 'Psychiatry', 'ICU', 'Radiology')
+UNION ALL SELECT source_line, 'unknown_payer', insurance_type FROM clean
+  WHERE insurance_type NOT IN ('Medicare', 'Medicaid', 'Private', 'Uninsured', 'Worker''s Comp', 'Tricare', 'VA')
+UNION ALL SELECT source_line, 'placeholder_birth_date', '1900' FROM src WHERE date_of_birth = '1900-01-01'
+UNION ALL SELECT source_line, 'placeholder_zip', c.zip_code FROM clean c JOIN src s USING (source_line)
+  WHERE lpad({STRIP.format(c="s.zip_code")}, CAST(greatest(5, length({STRIP.format(c="s.zip_code")})) AS INTEGER), '0') IN ('00000', '99999')
+    AND s.zip_code <> ''
+UNION ALL SELECT source_line, 'survivor_expired', discharge_disposition FROM clean
+  WHERE discharge_disposition = 'Expired' AND inpatient_mortality = 0
+"""
+
+REPAIR_DIAGNOSIS_CODES_SQL = """
+WITH kept AS (
+  SELECT source_line, primary_dx_code AS code, nullif(primary_dx_description, '') AS text FROM raw_encounters
+  QUALIFY row_number() OVER (PARTITION BY patient_id, admit_date ORDER BY source_line) = 1),
+unknown AS (SELECT * FROM kept WHERE code <> '' AND code NOT IN (SELECT dx_code FROM dx_catalog))
+SELECT u.source_line, u.code, CASE WHEN count(DISTINCT c.dx_code) = 1 THEN min(c.dx_code) END
+FROM unknown u LEFT JOIN dx_catalog c
+  ON (u.text IS NULL OR starts_with(u.text, c.description)) AND (
+       (length(u.code) = length(c.dx_code) + 1 AND starts_with(u.code, c.dx_code) AND u.code[-1] BETWEEN '0' AND '9')
+    OR (length(c.dx_code) > 3 AND u.code = c.dx_code[1:3])
+    OR (length(u.code) = length(c.dx_code) AND hamming(u.code, c.dx_code) = 1 AND u.code[1] = c.dx_code[1]
+        AND length(replace(u.code, 'X', '')) < length(replace(c.dx_code, 'X', ''))))
+GROUP BY u.source_line, u.code
+"""
+
+READMISSION_STUDY_SQL = f"""
+WITH {_KEPT_RAW}, {CLEAN_COLUMNS},
+visits AS (SELECT c.*, coalesce(lead(c.admit_date) OVER (PARTITION BY s.patient_id ORDER BY c.admit_date NULLS LAST, c.source_line)
+                                - c.discharge_date BETWEEN 1 AND 30, false) AS again
+           FROM clean c JOIN src s USING (source_line)),
+long AS (
+  SELECT 'primary_dx_code' AS factor, primary_dx_code AS value, '' AS age_group, again FROM visits
+  UNION ALL SELECT 'insurance_type', insurance_type, '', again FROM visits
+  UNION ALL SELECT 'has_pcp', CAST(has_pcp AS VARCHAR), '', again FROM visits
+  UNION ALL SELECT 'lives_alone', CAST(lives_alone AS VARCHAR), '', again FROM visits
+  UNION ALL SELECT 'has_transportation', CAST(has_transportation AS VARCHAR), '', again FROM visits
+  UNION ALL SELECT 'length_of_stay_days', CASE WHEN length_of_stay_days <= 1 THEN '0-1' WHEN length_of_stay_days <= 7 THEN '2-7'
+    WHEN length_of_stay_days <= 14 THEN '8-14' WHEN length_of_stay_days > 14 THEN '15+' END, '', again FROM visits
+  UNION ALL SELECT 'admit_month', strftime(admit_date, '%m'), '', again FROM visits
+  UNION ALL SELECT 'department', department, CASE WHEN age IS NULL THEN 'unknown' WHEN age < 40 THEN 'under 40'
+    WHEN age < 65 THEN '40-64' WHEN age < 80 THEN '65-79' ELSE '80+' END, again FROM visits)
+SELECT factor, value, age_group, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE again) AS BIGINT),
+       round_even(count(*) FILTER (WHERE again) / count(*), 4)
+FROM long GROUP BY factor, value, age_group
+"""

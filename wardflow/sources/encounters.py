@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,47 +83,67 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw encounters from header CSV files, bound by header name to the fixed schema.
+_CSV_OPTIONS = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """CSV files with the same header, which Spark can read together; it binds columns by position."""
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**_CSV_OPTIONS).csv(file).columns)
+
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(header, files))
+    return {h: [f for f, own in zip(files, headers, strict=True) if own == h] for h in set(headers)}
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column cast to its fixed type; missing-value tokens and bad values become null."""
+    text = F.when(~F.col(field.name).isin(MISSING_TOKENS), F.col(field.name))
+    if isinstance(field.dataType, T.StringType):
+        return text
+    if isinstance(field.dataType, T.BooleanType):
+        return F.when(F.lower(text).isin("true", "1"), True).when(F.lower(text).isin("false", "0"), False)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        return text.try_cast("double").try_cast(field.dataType)
+    return text.try_cast(field.dataType)
+
 
-    Every field is read as text, the missing-value tokens become null and values are cast
-    with try_cast, so nothing is inferred and a bad number becomes null instead of failing
-    the job. source_line numbers the rows 1..N in file order (files by path, then byte
-    offset of the split, then position inside it).
+def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Raw encounters from header CSV files, with their place in file order as the struct `file_order`.
+
+    Columns are bound by name in each file, whatever their order, and have fixed types: nothing
+    is inferred, and a bad number becomes null instead of failing the job. Fails if a file lacks
+    a required column; absent optional ones are null. Files are ordered by path. One file is
+    read by one task, as quoted fields may hold line breaks, so deliver many files of moderate size.
     """
+    required = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS])
+    groups = _files_by_header(spark, path)
+    for header in groups:
+        problems = schema_problems(T.StructType([T.StructField(c, T.StringType()) for c in header]), required, REQUIRED_COLUMNS)
+        if problems:
+            raise SchemaMismatch("; ".join(problems))
+    fields = [f for f in RAW_SCHEMA.fields if f.name != "source_line"]
+    parts = []
+    for header, files in sorted(groups.items()):
+        text = spark.read.options(**_CSV_OPTIONS).csv(files)
+        place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+        parts.append(text.select(place.alias("file_order"), *[
+            (_typed(f) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_csv_in_order`, but with rows numbered 1..N in file order as source_line."""
     from wardflow.operators.keys import sequential_ids
 
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').option("multiLine", True).csv(path))
-    header = T.StructType([T.StructField(c, T.StringType()) for c in text.columns])
-    problems = schema_problems(header, T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS]),
-                               REQUIRED_COLUMNS)
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
-    located = text.select("*", F.col("_metadata.file_path").alias("_file"),
-                          F.col("_metadata.file_block_start").alias("_block"),
-                          F.monotonically_increasing_id().alias("_pos"))
-    blocks = located.select("_file", "_block").distinct()
-    ranked = sequential_ids(blocks, ["_file", "_block"], "_block_rank", F.lit(0))
-    numbered = sequential_ids(located.join(ranked, ["_file", "_block"]), ["_block_rank", "_pos"], "source_line",
-                              F.col("_block_rank"))
-    fields = [f for f in RAW_SCHEMA.fields if f.name != "source_line"]
-    present = set(text.columns)
-
-    def typed(f: T.StructField):
-        if f.name not in present:
-            return F.lit(None).cast(f.dataType).alias(f.name)
-        c = F.when(~F.col(f.name).isin(MISSING_TOKENS), F.col(f.name))
-        if isinstance(f.dataType, T.StringType):
-            return c.alias(f.name)
-        if isinstance(f.dataType, T.BooleanType):
-            return F.when(F.lower(c).isin("true", "1"), True).when(F.lower(c).isin("false", "0"), False).alias(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            return c.try_cast("double").try_cast(f.dataType).alias(f.name)
-        return c.try_cast(f.dataType).alias(f.name)
-
-    return numbered.select("source_line", *[typed(f) for f in fields])
+    rows = read_csv_in_order(spark, path)
+    # Files are numbered first, as rows can only be numbered in buckets that a number orders.
+    files = sequential_ids(rows.select(F.col("file_order.file").alias("_file")).distinct(), ["_file"], "_rank", F.lit(0))
+    ranked = rows.withColumn("_file", F.col("file_order.file")).join(files, "_file")
+    numbered = sequential_ids(ranked, ["file_order"], "source_line", F.col("_rank"))
+    return numbered.select(*[f.name for f in RAW_SCHEMA.fields])
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
