@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from wardflow.plans import cleaning, model, quality, readmissions, scoring, sql, star, stays, synth
+from wardflow.plans import cleaning, extracts, model, quality, readmissions, scoring, sql, star, stays, synth
 
 TABLES = ["raw_encounters", "encounter_extracts", "issue_log", "dx_catalog", "proc_catalog",
           "warehouse_patients", "warehouse_encounters"]
@@ -82,6 +82,7 @@ CASES = {
     "readmission_study": (readmissions.readmission_study, sql.READMISSION_STUDY_SQL),
     "find_remaining_issues": (cleaning.find_remaining_issues, sql.FIND_REMAINING_ISSUES_SQL),
     "repair_diagnosis_codes": (cleaning.repair_diagnosis_codes, sql.REPAIR_DIAGNOSIS_CODES_SQL),
+    "stream_readmission_alerts": (extracts.stream_readmission_alerts, sql.STREAM_READMISSION_ALERTS_SQL),
     "check_required_columns": (quality.check_required_columns, sql.CHECK_REQUIRED_COLUMNS_SQL),
 }
 

@@ -11,6 +11,7 @@ from wardflow.operators import merge as M
 from wardflow.plans.inputs import extracts, raw
 from wardflow.runtime import run_dir, table_path
 from wardflow.schema import RAW_SCHEMA
+from wardflow.streaming.alerts import watch_readmissions
 from wardflow.streaming.extracts import run_extract_stream
 
 
@@ -92,8 +93,17 @@ def upsert_encounter_extracts(spark: SparkSession, folder: str, table_dir: str |
     return upsert_into(spark, raw(spark, folder), extracts(spark, folder), table_dir).select(*M.MERGED_COLUMNS)
 
 
+def _extract_files(folder: str) -> str:
+    """The extract table as a pattern, since a file stream can't start from a single file; it also matches a folder of files."""
+    source = table_path(folder, "encounter_extracts")
+    return f"{source[:-1]}[{source[-1]}]"
+
+
 def stream_encounter_extracts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     work = work or run_dir(spark, "stream_encounter_extracts")
-    # A pattern, since a file stream can't start from a single file; it also matches a folder of files.
-    source = table_path(folder, "encounter_extracts")
-    return run_extract_stream(spark, f"{source[:-1]}[{source[-1]}]", f"{work}/latest", f"{work}/checkpoint")
+    return run_extract_stream(spark, _extract_files(folder), f"{work}/latest", f"{work}/checkpoint")
+
+
+def stream_readmission_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Patients who are back within 30 days of a discharge, found while the extracts stream in."""
+    return watch_readmissions(spark, raw(spark, folder), _extract_files(folder), work or run_dir(spark, "stream_readmission_alerts"))

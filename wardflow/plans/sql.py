@@ -690,3 +690,13 @@ SELECT factor, value, age_group, CAST(count(*) AS BIGINT), CAST(count(*) FILTER
        round_even(count(*) FILTER (WHERE again) / count(*), 4)
 FROM long GROUP BY factor, value, age_group
 """
+
+STREAM_READMISSION_ALERTS_SQL = f"""
+WITH stays AS (
+  SELECT patient_id, {PARSE.format(c='admit_date')} AS a, {PARSE.format(c='discharge_date')} AS d, 0 AS fresh FROM raw_encounters
+  UNION SELECT patient_id, {PARSE.format(c='admit_date')}, {PARSE.format(c='discharge_date')}, 1 FROM encounter_extracts)
+SELECT n.patient_id, n.a, max(e.d), CAST(n.a - max(e.d) AS INTEGER)
+FROM (SELECT DISTINCT patient_id, a FROM stays WHERE fresh = 1) n
+JOIN stays e ON e.patient_id = n.patient_id AND e.a < n.a AND n.a - e.d BETWEEN 1 AND 30
+GROUP BY n.patient_id, n.a
+"""
