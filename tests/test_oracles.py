@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from wardflow.plans import cleaning, extracts, model, quality, readmissions, scoring, sql, star, stays, synth
+from wardflow.plans import cleaning, extracts, model, quality, readmissions, refresh, scoring, sql, star, stays, synth
 
 TABLES = ["raw_encounters", "encounter_extracts", "issue_log", "dx_catalog", "proc_catalog",
           "warehouse_patients", "warehouse_encounters"]
@@ -83,6 +83,7 @@ CASES = {
     "find_remaining_issues": (cleaning.find_remaining_issues, sql.FIND_REMAINING_ISSUES_SQL),
     "repair_diagnosis_codes": (cleaning.repair_diagnosis_codes, sql.REPAIR_DIAGNOSIS_CODES_SQL),
     "stream_readmission_alerts": (extracts.stream_readmission_alerts, sql.STREAM_READMISSION_ALERTS_SQL),
+    "refresh_encounter_model": (refresh.refresh_encounter_model, sql.REFRESH_ENCOUNTER_MODEL_SQL),
     "check_required_columns": (quality.check_required_columns, sql.CHECK_REQUIRED_COLUMNS_SQL),
 }
 

@@ -24,10 +24,10 @@ def _month_key() -> F.Column:
     return F.when(month != "", month).otherwise("other")
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the finished commits of a merged table, ascending."""
+def finished(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written tables `<path>/<number>`, ascending."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/commits")
+    folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
@@ -37,7 +37,7 @@ def _commits(spark: SparkSession, table_dir: str) -> list[int]:
 
 def _read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str], set[int]]:
     """The last commit: its number, the run that holds each month, and the extracts applied so far."""
-    commits = _commits(spark, table_dir)
+    commits = finished(spark, f"{table_dir}/commits")
     if not commits:
         return -1, {}, set()
     rows = spark.read.parquet(f"{table_dir}/commits/{commits[-1]}").collect()

@@ -700,3 +700,14 @@ FROM (SELECT DISTINCT patient_id, a FROM stays WHERE fresh = 1) n
 JOIN stays e ON e.patient_id = n.patient_id AND e.a < n.a AND n.a - e.d BETWEEN 1 AND 30
 GROUP BY n.patient_id, n.a
 """
+
+REFRESH_ENCOUNTER_MODEL_SQL = f"""
+WITH {KEPT_ENCOUNTERS},
+delivered AS (SELECT patient_id, admit_date, min(extract_id) AS extract_id FROM encounter_extracts GROUP BY ALL),
+numbered AS (
+  SELECT coalesce(k.patient_id, e.patient_id) AS patient_id, coalesce(k.admit_date, e.admit_date) AS admit_date,
+         row_number() OVER (ORDER BY k.source_line NULLS LAST, e.extract_id, e.patient_id, e.admit_date) AS encounter_id,
+         CASE WHEN e.extract_id IS NULL THEN 'kept' WHEN k.source_line IS NULL THEN 'new' ELSE 'updated' END AS status
+  FROM kept k FULL JOIN delivered e ON k.patient_id = e.patient_id AND k.admit_date = e.admit_date)
+SELECT encounter_id, substr(sha256(patient_id), 1, 12), {PARSE.format(c='admit_date')}, status FROM numbered
+"""
