@@ -14,10 +14,5 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from earlier to later; null if either is null."""
-    return F.datediff(later, earlier)
-
-
 def year_month(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")

@@ -55,8 +55,3 @@ def split_list(c: str | Column, strip: bool = True) -> Column:
     if strip:
         items = F.transform(items, lambda x: strip_ws(x))
     return F.filter(items, lambda x: x != F.lit(""))
-
-
-def split_raw(c: str | Column) -> Column:
-    """Split a pipe-joined list exactly as stored; null stays null."""
-    return F.split(col_(c), r"\|")

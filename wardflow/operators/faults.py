@@ -5,8 +5,8 @@ gives the same faults at any partitioning. Each operator returns the dirty table
 ledger with one row per changed cell: (row key, column_name, old_value, new_value).
 
 Exact-count choices (copies, swaps, a seeded order) rank rows by their draw. The k-th
-smallest draw is found from a histogram of draw buckets plus one sort of a single bucket,
-so no step sorts the whole table in one task.
+smallest draw is found by counting draws by their leading bits, so no step sorts the whole
+table in one task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from wardflow.functions.hashing import pick, uniform
 from wardflow.operators.keys import ids_by_draw
 
 LEDGER_SCHEMA = "source_line bigint, column_name string, old_value string, new_value string"
-HISTOGRAM_BUCKETS = 1 << 16
+#: Rows that the search for a rank may sort at once.
+FEW_ROWS = 10_000
 
 Change = tuple[str, Column, Column]  # column, new value, changed?
 
@@ -160,24 +161,27 @@ def inject_interval_errors(df: DataFrame, seed: int = 42, key: str = "source_lin
 # --- exact-count choices ---------------------------------------------------------------
 
 
-def kth_smallest(df: DataFrame, draw: str, key: str, ks: Sequence[int], buckets: int = HISTOGRAM_BUCKETS) -> dict[int, tuple[float, int]]:
+def kth_smallest(df: DataFrame, draw: str, key: str, ks: Sequence[int], shift: int = 37) -> dict[int, tuple[float, int]]:
     """The (draw, key) pair at each 1-based rank k in ascending (draw, key) order.
 
-    Counts per draw bucket (at most `buckets` rows) locate each rank's bucket; only that
-    bucket's rows are then sorted.
+    Counts of the draws' leading bits (at most 65,536 rows) locate each rank. If still many rows
+    share those bits, the next 16 bits are counted among them, so few rows are ever sorted.
     """
-    b = F.floor(F.col(draw) * buckets).cast("int")
-    hist = sorted((r["_b"], r["_n"]) for r in df.groupBy(b.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    bits = F.shiftright((F.col(draw) * 2**53).cast("bigint"), shift)
+    counts = df.groupBy(bits.alias("bits")).agg(F.count(F.lit(1)).alias("n")).collect()
     out: dict[int, tuple[float, int]] = {}
-    for k in ks:
-        seen = 0
-        for bucket, n in hist:
-            if seen + n >= k:
-                row = (df.where(b == bucket).select(draw, key).orderBy(draw, key)
-                       .offset(k - seen - 1).limit(1).first())
-                out[k] = (row[draw], row[key])
-                break
-            seen += n
+    seen = 0
+    for value, n in sorted((r["bits"], r["n"]) for r in counts):
+        ranks = [k - seen for k in ks if seen < k <= seen + n]
+        if ranks:
+            rows = df.where(bits == value)
+            if n > FEW_ROWS and shift:
+                found = kth_smallest(rows, draw, key, ranks, max(shift - 16, 0))
+            else:
+                ordered = rows.select(draw, key).orderBy(draw, key).collect()
+                found = {k: tuple(ordered[k - 1]) for k in ranks}
+            out |= {k + seen: pair for k, pair in found.items()}
+        seen += n
     return out
 
 

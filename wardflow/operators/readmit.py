@@ -115,7 +115,7 @@ def rate_by_insurance(df: DataFrame) -> DataFrame:
 
 def rate_by_diagnosis(df: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The k catalog diagnoses with the highest rates (ties: more encounters, then code)."""
-    cat = F.broadcast(catalog.select(F.col("dx_code"), F.col("description")))
+    cat = catalog.select(F.col("dx_code"), F.col("description"))
     rates = readmission_rates(df.withColumnRenamed("primary_dx_code", "dx_code"), ["dx_code"], readmitted_alive())
     return (rates.join(cat, "dx_code")
             .select("dx_code", "description", "encounters", "readmissions", "rate")

@@ -1,8 +1,7 @@
 """Risk scores, expected charges and seasonal case-mix weights for whole encounter tables.
 
 Scores are sums of integer points in hundredths, so they are exact to the hundredth and
-the cap is an integer `least`. Catalog lookups are broadcast hash joins: the diagnosis and
-procedure catalogs are fixed lookup tables of a few dozen rows.
+the cap is an integer `least`. Spark chooses how to join the catalogs by their size.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from wardflow.functions.text import split_list, strip_ws
 
 def _severity(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `_severity` from the catalog by exact primary code; unknown codes are low."""
-    cat = F.broadcast(catalog.select(F.col("dx_code").alias("_dx"), F.col("severity").alias("_severity")))
+    cat = catalog.select(F.col("dx_code").alias("_dx"), F.col("severity").alias("_severity"))
     out = df.join(cat, df["primary_dx_code"] == cat["_dx"], "left").drop("_dx")
     return out.withColumn("_severity", F.coalesce("_severity", F.lit("low")))
 
@@ -71,7 +70,7 @@ def estimate_charges(df: DataFrame, procedures: DataFrame) -> DataFrame:
     """source_line and expected_charges = (base * (1 + 0.295 * stay) + procedure prices) * admit-type
     multiplier, half-even to cents; null when the stay is unknown.
 
-    Procedure items are exploded and priced by a broadcast join with the catalog, then
+    Procedure items are exploded and priced by a join with the catalog, then
     summed back per row in a single narrow aggregation keyed by source_line.
     """
     m = F.lit(1.0)
@@ -80,7 +79,7 @@ def estimate_charges(df: DataFrame, procedures: DataFrame) -> DataFrame:
     rows = df.select("source_line", base_charge(strip_ws("department")).alias("_base"),
                      F.col("length_of_stay_days").alias("_los"), m.alias("_m"),
                      F.explode_outer(F.when(F.size(split_list("procedure_codes")) > 0, split_list("procedure_codes"))).alias("_code"))
-    prices = F.broadcast(procedures.select(F.col("cpt_code").alias("_code"), F.col("price_usd").alias("_price")))
+    prices = procedures.select(F.col("cpt_code").alias("_code"), F.col("price_usd").alias("_price"))
     priced = rows.join(prices, "_code", "left")
     per_row = priced.groupBy("source_line", "_base", "_los", "_m").agg(F.sum(F.coalesce("_price", F.lit(0.0))).alias("_procs"))
     expected = (F.col("_base") * (F.lit(1.0) + F.lit(R.CHARGE_PER_STAY_DAY) * F.col("_los")) + F.col("_procs")) * F.col("_m")

@@ -47,7 +47,7 @@ def expand_entities(entities: DataFrame, seed: int = 42, key: str = "patient_id"
 def draw_category(df: DataFrame, catalog: DataFrame, seed: int = 42, key: str = "source_line",
                   payer_weights: Mapping[str, float] = R.PAYER_WEIGHTS) -> DataFrame:
     """A weighted payer, and a department uniform over the catalog departments of the row's code."""
-    cat = F.broadcast(catalog.select(F.col("dx_code").alias("_dx"), F.col("departments").alias("_depts")))
+    cat = catalog.select(F.col("dx_code").alias("_dx"), F.col("departments").alias("_depts"))
     d = df.join(cat, df["primary_dx_code"] == cat["_dx"], "left")
     u = uniform(seed, "department", key)
     n = F.size("_depts")
@@ -100,7 +100,7 @@ def draw_list(df: DataFrame, procedures: DataFrame, seed: int = 42, key: str = "
     at most `cap`, in code order; [] when the department has none."""
     per_dept = procedures.groupBy(F.col("department").alias("_dept")).agg(
         F.array_sort(F.collect_set("cpt_code")).alias("_codes"))
-    d = df.withColumn("_dept", strip_ws("department")).join(F.broadcast(per_dept), "_dept", "left")
+    d = df.withColumn("_dept", strip_ws("department")).join(per_dept, "_dept", "left")
     kept = F.filter(F.coalesce(F.col("_codes"), F.array().cast("array<string>")),
                     lambda c: uniform(seed, "procedure", key, c) < p)
     return d.select(key, F.slice(kept, 1, cap).alias("procedures_draw"))

@@ -129,11 +129,8 @@ def clean_preview(spark: SparkSession, folder: str, out_dir: str | None = None,
     require_columns({"raw_encounters": source})
     out_dir = out_dir or run_dir(spark, "clean_preview")
     preview = C.clean_encounters(raw(spark, folder)).orderBy("source_line").limit(n)
-    path = f"{out_dir}/clean_preview.parquet"
-    write_parquet(preview, path)
-    stored = spark.read.parquet(path)
-    write_csv(stored, f"{out_dir}/clean_preview.csv")
-    return stored
+    write_csv(preview, f"{out_dir}/clean_preview.csv")
+    return preview
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

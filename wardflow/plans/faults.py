@@ -13,7 +13,7 @@ from wardflow.runtime import run_dir
 SEED = 42
 
 
-def _write(dirty: DataFrame, ledger: DataFrame, job: str, order: DataFrame | None = None) -> DataFrame:
+def _write(dirty: DataFrame, ledger: DataFrame, job: str) -> DataFrame:
     """Write the faulted table and its ledger to a new run folder; return the stored ledger."""
     spark = ledger.sparkSession
     out = run_dir(spark, job)
@@ -52,7 +52,6 @@ def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
                            F.concat(F.lit("copy of source_line "), F.col("copied_source_line").cast("string")).alias("details"))
     out = run_dir(spark, "inject_duplicates")
     copies.write.mode("overwrite").parquet(f"{out}/copies.parquet")
-    spark.read.parquet(f"{out}/copies.parquet")
     table.write.mode("overwrite").parquet(f"{out}/table.parquet")
     ledger.write.mode("overwrite").parquet(f"{out}/ledger.parquet")
     return spark.read.parquet(f"{out}/copies.parquet")
@@ -73,8 +72,7 @@ def inject_swaps(spark: SparkSession, folder: str) -> DataFrame:
 def write_in_order(df: DataFrame, positions: DataFrame, path: str, key: str = "source_line") -> None:
     """Write the table sorted by a new row order, with the position as a fresh row-order key."""
     ordered = df.join(positions, key).withColumnRenamed("position", "row_order")
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ordered.repartitionByRange(n, "row_order").sortWithinPartitions("row_order").write.mode("overwrite").parquet(path)
+    ordered.repartitionByRange("row_order").sortWithinPartitions("row_order").write.mode("overwrite").parquet(path)
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:

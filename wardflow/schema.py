@@ -78,7 +78,6 @@ EXTRACT_SCHEMA = T.StructType(
     + [T.StructField(n, t, True) for n, t in RAW_DATA_FIELDS]
 )
 
-ENCOUNTER_KEY = ["patient_id", "admit_date"]
 
 VITAL_COLUMNS = [
     "bp_systolic", "bp_diastolic", "heart_rate_bpm", "o2_saturation_pct", "temperature_f", "bmi",
