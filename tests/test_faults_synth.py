@@ -84,3 +84,14 @@ def test_synthesis_laws(spark, sf001):
     assert 94 <= nums[0] and nums[1] <= 106 and abs(nums[2] - 98.6) < 0.1 and nums[3] >= 0 and nums[4] <= 20
     follow = G.followup_rows(r).collect()
     assert all(x["readmitted_30day"] == 0 for x in follow)
+
+
+def test_rank_search_among_crowded_draws(spark, monkeypatch):
+    """Made-up draws that share their leading bits or are equal, so several levels are counted."""
+    from wardflow.operators import faults
+
+    monkeypatch.setattr(faults, "FEW_ROWS", 3)
+    pairs = sorted([(i % 7 * 2.0**-50, i) for i in range(60)] + [(0.5, i) for i in range(60, 70)])
+    df = spark.createDataFrame(pairs, "u double, id long")
+    ranks = [1, 9, 10, 35, 60, 61, 70]
+    assert faults.kth_smallest(df, "u", "id", ranks) == {k: pairs[k - 1] for k in ranks}
