@@ -137,6 +137,14 @@ def test_secrets_made_up_for_the_test(spark, odd, empty):
     assert secrets.scan(empty).count() == 0
 
 
+@pytest.mark.parametrize("name", ["AWS_SECRET_ACCESS_KEY=", "private_key=", "https://example.org/files/report?sig=", "?name="])
+def test_values_are_judged_apart_from_their_names(name):
+    # The value is made up for the test.
+    value = "".join(random.Random(5).choices(secrets.ENCODINGS["base64"], k=40)) + "=="
+    text = f"set {name}{value} here"
+    assert [text[s.start:s.end] for s in secrets.find_secrets(text)] == [value]
+
+
 def test_random_tokens_are_found_and_words_are_not():
     random.seed(4)
     letters = secrets.ENCODINGS["base64"][:62]

@@ -27,7 +27,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: "=" only ends a token, as padding, so that the name and the value of an assignment are judged apart.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Alphabets of the encodings that keys are written in, the narrowest first.
 ENCODINGS = {
     "decimal": "0123456789",
