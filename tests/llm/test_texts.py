@@ -155,6 +155,22 @@ def test_random_tokens_are_found_and_words_are_not():
     assert sum(secrets.chance_as_text(k) < 0.001 for k in names) < 6
 
 
+@pytest.mark.parametrize("name", sorted(set(secrets.ENCODINGS) - {"decimal"}))
+def test_random_keys_of_every_alphabet_and_length_are_found(name):
+    random.seed(7)
+    for length, least in [(24, 0.65), (40, 0.88), (64, 0.95)]:
+        keys = ["".join(random.choices(secrets.ENCODINGS[name], k=length)) for _ in range(300)]
+        assert sum(secrets.chance_as_text(k) < 0.001 for k in keys) > least * len(keys)
+
+
+@pytest.mark.parametrize("case", [str.lower, str.upper])
+def test_joined_words_of_one_case_are_not_keys(case):
+    random.seed(8)
+    words = "patient record table schnelle entlassung krankenhaus quelque chose beaucoup hospital salida nombre".split()
+    names = [case("".join(random.choices(words, k=5))) for _ in range(300)]
+    assert sum(secrets.chance_as_text(n) < 0.001 for n in names) < 6
+
+
 @given(st.text(alphabet=st.one_of(st.sampled_from("abcthe ing'sll \n\t\x1c\x85 ."), st.characters(codec="utf-8")), max_size=40))
 @settings(max_examples=300, deadline=None)
 def test_byte_bpe_equals_merging(encoder, merging, text):

@@ -34,8 +34,12 @@ ENCODINGS = {
     "decimal": "0123456789",
     "hex": "0123456789abcdef",
     "hex upper": "0123456789ABCDEF",
+    "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "small letters": "abcdefghijklmnopqrstuvwxyz",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 #: A random token fails one of the three tests with this probability.
@@ -46,6 +50,13 @@ FALSE_SHARE = 0.001
 TEXT_REPEAT = 0.065
 #: Chance that two neighbours in written tokens differ in class (lower case, upper case, digit).
 TEXT_CHANGES = 0.12
+#: Letters that often follow a letter, given first, in English, French, German or Spanish.
+FOLLOWERS = """abcdghilmnprstuvy baejlouy caehiklortu daeiosu eacdefhilmnpqrstuvxy faefiortu gaeinou haeilnort
+    iabcdefghlmnorstv jeu ke ladefilostuy mabeimopu nacdegilnostuz obcdfhlmnprstuw paeloprt qu radegikmnorstuyz
+    sacehiopstu taehiorstuyz uaefilmnprst vaei wehi xcep ypt zu"""
+COMMON_PAIRS = {letters[0] + after for letters in FOLLOWERS.split() for after in letters[1:]}
+#: Least share of such pairs among the neighbours in written tokens, abbreviations included.
+TEXT_PAIRS = 0.75
 
 
 class Span(NamedTuple):
@@ -94,6 +105,10 @@ def chance_as_text(token: str) -> float:
     as_text = below((spread - (k - 1) - excess) / sqrt(2 * (k - 1 + 2 * excess)))
     if expected:
         as_text *= below(-(changes - (n - 1) * TEXT_CHANGES) / sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES)))
+    elif core.isalpha():  # letters of one case have no classes to change between, but follow each other by habit
+        word = core.lower()
+        common = sum(a + b in COMMON_PAIRS for a, b in zip(word, word[1:], strict=False))
+        as_text = below((common - (n - 1) * TEXT_PAIRS) / sqrt((n - 1) * TEXT_PAIRS * (1 - TEXT_PAIRS)))
     return as_text
 
 
