@@ -88,6 +88,14 @@ def test_near_duplicate_documents(spark, tmp_path):
     assert simhash.near_duplicates(docs.limit(0), f"{tmp_path}/c").count() == 0
 
 
+def test_texts_without_an_id_of_their_own_are_kept(spark, tmp_path):
+    random.seed(11)
+    a, b, c, d, e = (" ".join(random.choices([f"word{i}" for i in range(400)], k=100)) for _ in range(5))
+    rows = [(None, a), (None, b), (1, c), (1, d), (2, d), (None, c), (7, e), (3, e), (None, b)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path)).collect()
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == sorted([(0, a), (0, b), (1, c), (1, d), (3, e)])
+
+
 def test_fingerprint_hashes_as_spark_does(spark):
     text = "Alpha beta\tgamma alpha BETA gamma Été"
     w = text.encode().lower().decode().split()

@@ -162,11 +162,17 @@ def near_duplicates(docs: DataFrame, path: str, shingle: int = SHINGLE, distance
 def keep_one(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one of each group of near-duplicates, the one with the smallest id.
 
-    All columns stay. Of rows that repeat an id one stays; rows without an id can't be told
-    apart and go.
+    All columns stay. Rows are numbered and grouped by that number, so a text found nowhere else
+    stays even if its id is null or repeated. A row without an id stands for its group only if
+    no other has one.
     """
-    kept = near_duplicates(docs, path, doc_id=doc_id, text=text).where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(f"{path}/rows")
+    rows = docs.sparkSession.read.parquet(f"{path}/rows")
+    ids = rows.select("key", F.col("row")[doc_id].alias("id"), F.col("row")[text].alias("text"))
+    groups = near_duplicates(ids, path, doc_id="key").select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    kept = ids.select("key", "id").join(groups, "key").groupBy("component_id").agg(first).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
