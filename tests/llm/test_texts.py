@@ -229,6 +229,17 @@ def test_store_returns_every_id(spark, odd, empty, words, expected, tmp_path):
     assert tokenstore.summarise_store(spark, f"{tmp_path}/b").count() == 0
 
 
+def test_dictionary_sample_is_bounded(spark, words, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tokenstore, "SAMPLE", 20)
+    monkeypatch.setattr(tokenstore, "train_dictionary", lambda samples: seen.extend(samples) or b"any bytes")
+    rows = [(None, f"text number {i}") for i in range(600)] + [(None, "a copy")] * 300 + [(None, f"{i} long " * 20_000) for i in range(100)]
+    tokenstore.write_store(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path), words)
+    assert 0 < len(seen) <= 40 and max(map(len, seen)) <= tokenstore.SAMPLE_BYTES
+    stored = tokenstore.summarise_store(spark, str(tmp_path))
+    assert stored.count() == len(rows) and stored.where("n_tokens > 20000").count() == 100
+
+
 def test_packing_places_every_id_once(spark, odd, empty, words, expected):
     rows = packing.pack(odd, words).collect()
     repeated = Counter(r["doc_id"] for r in rows if r["start"] == 0)

@@ -30,6 +30,8 @@ from wardflow.runtime import run_dir
 
 #: Documents the dictionary is trained on, about, and its size in bytes.
 SAMPLE, DICTIONARY_BYTES = 1000, 64 << 10
+#: Bytes that a document gives to the dictionary's training at most, from its start.
+SAMPLE_BYTES = 16 << 10
 #: A block ends with the document that takes it over this size.
 BLOCK_BYTES = 1 << 20
 BLOCKS = "part int, start long, n_tokens long, first_id long, last_id long, doc_ids array<long>, content binary"
@@ -81,8 +83,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, doc
         return [ids.astype(f"<u{width}").tobytes() for ids in wordtokens.encode_all(texts, name, end_id)]
 
     share = SAMPLE / max(rows.count(), 1)
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
-    samples = tables.map_columns(drawn, ["text"], lambda texts: [pa.array(serialize(texts), pa.binary())], "ids binary").collect()
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).distinct()
+    starts = tables.map_columns(drawn, ["text"], lambda texts: [pa.array([ids[:SAMPLE_BYTES] for ids in serialize(texts)], pa.binary())], "ids binary")
+    samples = starts.limit(2 * SAMPLE).collect()  # copies are drawn once, so hardly ever more than the limit
     dictionary = train_dictionary(sorted(bytes(row["ids"]) for row in samples))
     spark.createDataFrame([(dictionary,)], "dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
