@@ -137,6 +137,16 @@ def test_linked_vectors_match_comparing_all_pairs(spark, tmp_path, monkeypatch):
     assert lattice.near_duplicates(table.limit(0), f"{tmp_path}/b").count() == 0
 
 
+def test_vectors_without_an_id_of_their_own_link(spark, tmp_path):
+    near = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [1.0, 0.0, 0.01]]
+    other = [[0.0, 1.0, 0.0], [0.0, 1.0, 0.01]]
+    rows = [(None, near[0]), (5, near[1]), (5, near[2]), (5, other[0]), (4, other[1]), (None, [0.0, 0.0, 1.0])]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id bigint, embedding array<double>, label int")
+    found = [tuple(r) for r in lattice.near_duplicates(table, str(tmp_path)).collect()]
+    want = [(None, 2, 5, False), (5, 2, 5, True), (5, 2, 5, True), (5, 1, 4, False), (4, 1, 4, True), (None, 0, None, True)]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_shards_fit_the_limit(spark, tmp_path):
     rows = [(i, "x" * (i % 50), "h", "n") for i in range(2000)] + [(5000, "y" * 3000, "h", "n"), (5001, None, "h", "n"), (5001, None, "h", "n")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, hash string, node string")

@@ -99,8 +99,9 @@ def near_duplicates(embeddings: DataFrame, path: str, cosine: float = COSINE, ve
     `component_id` is the smallest id reached over links, and the vector with that id is kept.
     A vector that is null, zero or holds a null or a number that isn't finite links with
     nothing, nor does one without a label, nor vectors of different lengths. Equal vectors are
-    compared as one. Rows that repeat an id count as vectors of their own. Other columns play no
-    part. Intermediate tables are written under `path`.
+    compared as one. Rows that repeat an id, or have none, count as vectors of their own; a group
+    in which no vector has an id has no `component_id`, and its vectors are kept. Other columns
+    play no part. Intermediate tables are written under `path`.
     """
     spark = embeddings.sparkSession
     vector = F.transform(embeddings[embedding].cast("array<double>"), lambda x: x + F.lit(0.0))  # -0.0 is 0.0
@@ -109,8 +110,9 @@ def near_duplicates(embeddings: DataFrame, path: str, cosine: float = COSINE, ve
     rows = embeddings.select(embeddings[vec_id].cast("long").alias("vec_id"), embeddings[label].cast("long").alias("label"), vector.alias("vector"))
     rows = rows.withColumn("usable", usable).withColumn("hash", F.xxhash64("label", "vector"))
     classes = rows.where("usable").groupBy("hash", "label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    classes = classes.withColumn("key", F.monotonically_increasing_id())  # ids can be null or repeated
 
-    def file(hashes: pa.Array, labels: pa.Array, vectors: pa.Array, ids: pa.Array, copies: pa.Array) -> list[pa.Array]:
+    def file(hashes: pa.Array, labels: pa.Array, vectors: pa.Array, ids: pa.Array, copies: pa.Array, numbers: pa.Array) -> list[pa.Array]:
         sizes = np.diff(np.asarray(vectors.offsets))
         keys = np.zeros((len(ids), TABLES * POINTS), np.int64)
         units: list[np.ndarray] = [np.empty(0)] * len(ids)
@@ -122,36 +124,39 @@ def near_duplicates(embeddings: DataFrame, path: str, cosine: float = COSINE, ve
             keys[at] = cells(x, np.asarray(labels)[at])
             for i, unit in zip(at, x, strict=True):
                 units[i] = unit
-        return [hashes, labels, vectors, ids, copies, pa.array(units, pa.list_(pa.float64())), pa.array(list(keys), pa.list_(pa.int64()))]
+        return [hashes, labels, vectors, ids, copies, numbers, pa.array(units, pa.list_(pa.float64())), pa.array(list(keys), pa.list_(pa.int64()))]
 
-    tables.map_columns(classes, ["hash", "label", "vector", "id", "copies"], file,
-                       "hash long, label long, vector array<double>, id long, copies long, unit array<double>, cells array<long>").write.parquet(f"{path}/vectors")
+    tables.map_columns(classes, ["hash", "label", "vector", "id", "copies", "key"], file,
+                       "hash long, label long, vector array<double>, id long, copies long, key long, unit array<double>, cells array<long>").write.parquet(f"{path}/vectors")
     vectors = spark.read.parquet(f"{path}/vectors")
-    filed = vectors.select("id", F.explode(F.array_distinct("cells")).alias("cell"))
+    filed = vectors.select("key", F.explode(F.array_distinct("cells")).alias("cell"))
     shared = filed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = filed.join(shared, "cell").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    members = members.select("id", "cell", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = members.select("id", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("long").alias("side"))
+    members = filed.join(shared, "cell").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    members = members.select("key", "cell", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = members.select("key", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("long").alias("side"))
 
     def compare_block(block: pa.Table) -> pa.Table:
-        ids = block["id"].to_numpy()
+        ids = block["key"].to_numpy()
         units, keys = (np.stack(block[name].to_numpy()) for name in ("unit", "cells")) if len({len(u) for u in block["unit"]}) == 1 else (np.zeros((len(ids), 1)), np.zeros((len(ids), 1), np.int64))
         links, low = compare(ids, units, block["copies"].to_numpy(), keys, block["cell"][0].as_py(), block["side"].to_numpy(), cosine)
         at = np.flatnonzero(links)
-        return pa.table({"id": ids[at], "links": links[at], "low": low[at]})
+        return pa.table({"key": ids[at], "links": links[at], "low": low[at]})
 
     tables.ship_package(spark)
-    (members.join(vectors.select("id", "copies", "unit", "cells"), "id").groupBy("cell", "i", "j")
-     .applyInArrow(compare_block, "id long, links long, low long").write.parquet(f"{path}/links"))
+    (members.join(vectors.select("key", "copies", "unit", "cells"), "key").groupBy("cell", "i", "j")
+     .applyInArrow(compare_block, "key long, links long, low long").write.parquet(f"{path}/links"))
     links = spark.read.parquet(f"{path}/links")
-    groups = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b")), f"{path}/groups")
-    found = links.groupBy("id").agg(F.sum("links").alias("links"))
-    named = (vectors.select("hash", "label", "vector", "id", "copies").join(found, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-             .select(F.col("hash").alias("h"), F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+    groups = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")), f"{path}/groups")
+    members = vectors.select("key", "id").join(groups, F.col("key") == F.col("node"), "left").select("key", "id", F.coalesce("component", "key").alias("component"))
+    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = members.join(smallest, "component").select("key", "component_id")
+    found = links.groupBy("key").agg(F.sum("links").alias("links"))
+    named = (vectors.select("hash", "label", "vector", "key", "copies").join(found, "key", "left").join(groups, "key")
+             .select(F.col("hash").alias("h"), F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"))
     same = F.col("usable") & (F.col("hash") == F.col("h")) & (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v"))
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(named, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return rows.join(named, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.equal_null("vec_id", component).alias("kept"))
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
