@@ -103,6 +103,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001, odd, empty):
     assert language.keep_known(odd, nothing).count() == len(ODD) + 1 - 3
 
 
+def test_copies_count_once_when_languages_are_learned(spark):
+    rows = [(f"some english words {i}", "en") for i in range(50)] + [(f"quelques mots ici {i}", "fr") for i in range(50)]
+    once = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    copied = language.train(spark.createDataFrame(rows + rows[:1] * 500, "text string, lang string"))
+    assert (once.odds == copied.odds).all() and (once.trust == copied.trust).all()
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 6, 20])
 def test_codewords_differ(n):
     code = language.codewords(n)

@@ -93,19 +93,19 @@ class LanguageModel:
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn a model from the rows with a text and a language.
 
-    About `texts_per_language` rows of each language are drawn by a hash of the text, so the work
-    doesn't grow with the table. Half of them give the n-gram odds and the other half show how
+    About `texts_per_language` different texts of each language are drawn by their hash, so the
+    sample doesn't grow with the table, and copies count once. Half of them give the n-gram odds and the other half show how
     far each bit can be trusted. Each language is counted in a task of its own.
     """
     tables.ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang")).where("text is not null and lang is not null")
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     names = sorted(totals)
     if not names:
         return LanguageModel([], codewords(0), np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     rates = F.create_map(*(F.lit(x) for name in names for x in (name, texts_per_language / totals[name])))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = rows.where(draw < rates[F.col("lang")]).withColumn("half", F.crc32(F.col("text").cast("binary")) % 2).persist()
+    sample = rows.where(draw < rates[F.col("lang")]).distinct().withColumn("half", F.crc32(F.col("text").cast("binary")) % 2).persist()
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         total = sum((ngram_counts(group["text"].iloc[i:i + 200].tolist()).sum(0, dtype=np.float64) for i in range(0, len(group), 200)), np.zeros(BUCKETS))
