@@ -165,6 +165,15 @@ def test_shards_fit_the_limit(spark, tmp_path):
     assert sharding.write_shards(docs, f"{tmp_path}/c").count() == 1
 
 
+def test_rows_of_one_id_are_spread_over_shards(spark, tmp_path):
+    rows = [(None, "x" * 50)] * 100 + [(7, "y" * 50)] * 100 + [(7, "z" * 3000)] + [(i, "w" * 50) for i in range(100, 200)]
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path), limit=1000)
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    assert sorted(map(str, stored.select("doc_id", "text").collect())) == sorted(map(str, spark.createDataFrame(rows, "doc_id bigint, text string").collect()))
+    sizes = stored.groupBy("shard").agg(F.sum(F.length("text")).alias("n"), F.count("*").alias("items")).collect()
+    assert all(r["n"] <= 1000 or r["items"] == 1 for r in sizes)
+
+
 def test_one_hot_hash_is_not_split(spark):
     items = spark.createDataFrame([(7, 100)] * 50 + [(i << 40, 100) for i in range(1, 30)], "hash bigint, size bigint")
     shards = sharding.build_directory(items, 500)

@@ -4,6 +4,9 @@ All documents begin in one shard. A shard over the byte limit is split in two by
 of the hash, and only such shards are split, so a shard is named by as many leading bits as it
 took. The sizes come from one histogram over hash prefixes that are a few bits longer than
 needed; only prefixes that are themselves too large are counted again, with more bits.
+
+The hash is that of the document's id. Where the rows of one id, or those without one, are too
+large for a shard, they are numbered and hashed by their number as well.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ SPARE_BITS = 5
 HASH_BITS = 62
 
 
-def hash_bits(key: Column) -> Column:
+def hash_bits(*key: Column | str) -> Column:
     """The hash of a key as a number of HASH_BITS bits; all null keys share one."""
-    return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - HASH_BITS)
 
 
 def build_directory(items: DataFrame, limit: int) -> DataFrame:
@@ -72,19 +75,36 @@ def assign(items: DataFrame, directory: DataFrame) -> DataFrame:
     return items.join(index, here).drop("place")
 
 
+def spread_hot(rows: DataFrame, path: str, limit: int) -> DataFrame:
+    """The rows, which have `hash` and `size`, with a new hash for each row of a hash that is over the limit.
+
+    Only those rows are written to `path`, so that their numbers stay the same from then on.
+    """
+    spark = rows.sparkSession
+    sums = rows.groupBy("hash").agg(F.sum("size").alias("n_bytes"), F.count(F.lit(1)).alias("n_items"))
+    sums.where((F.col("n_bytes") > limit) & (F.col("n_items") > 1)).select("hash").write.parquet(f"{path}/hashes")
+    hot = spark.read.parquet(f"{path}/hashes")
+    if hot.isEmpty():
+        return rows
+    numbered = rows.join(hot, "hash", "left_semi").withColumn("hash", hash_bits("hash", F.monotonically_increasing_id()))
+    numbered.write.parquet(f"{path}/rows")
+    return rows.join(hot, "hash", "left_anti").unionByName(spark.read.parquet(f"{path}/rows"))
+
+
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the documents to shards of at most `limit` bytes of text and return the directory.
 
     Each shard is one folder `<path>/documents/shard=b<bits>` with one file. A null text has no
-    bytes. Rows that repeat an id stay together, as do rows without one, even where that exceeds
-    the limit; so does a single text over the limit. Columns named `shard` are replaced.
+    bytes. Rows that repeat an id stay together if they fit in a shard, as do rows without one.
+    Only a single text over the limit exceeds it. Columns named `shard` are replaced.
     """
     spark, size = docs.sparkSession, F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    build_directory(docs.select(hash_bits(docs[doc_id]).alias("hash"), size.alias("size")), limit).write.parquet(f"{path}/directory")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "shard")).alias("row"), hash_bits(docs[doc_id]).alias("hash"), size.alias("size"))
+    rows = spread_hot(rows, f"{path}/hot", limit)
+    build_directory(rows.select("hash", "size"), limit).write.parquet(f"{path}/directory")
     directory = spark.read.parquet(f"{path}/directory")
-    rows = docs.drop("shard").select(F.struct("*").alias("row"), hash_bits(docs[doc_id]).alias("hash"))
     bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(node), depth, '0')"))
-    named = assign(rows, directory).select("row.*", F.concat(F.lit("b"), bits).alias("shard"))
+    named = assign(rows.drop("size"), directory).select("row.*", F.concat(F.lit("b"), bits).alias("shard"))
     named.repartition("shard").write.partitionBy("shard").parquet(f"{path}/documents")
     return directory
 
