@@ -9,12 +9,12 @@ from zlib import crc32
 import numpy as np
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm import bytebpe, editcounts, language, packing, repetition, secrets, tokenstore
+from wardflow.llm import bytebpe, editcounts, language, packing, repetition, secrets, tokenstore, wordtokens
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, ids string, n_chars int"
 # Made-up texts: empty, blank, repeated, very long, of one word, with odd white space and marks.
@@ -43,6 +43,11 @@ def words():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@pytest.fixture(scope="module")
+def word_ids(words):
+    return wordtokens.WordIds(words)
+
+
 @pytest.fixture(scope="module")
 def encoder(ranks):
     return bytebpe.ByteBPE({base64.b64decode(a): int(b) for a, b in map(bytes.split, open(ranks, "rb"))})
@@ -288,3 +293,11 @@ def test_sequences_cost_about_the_same():
             n, room = n - cut, room - cut
             at, room = (at + 1, 2048) if not room else (at, room)
     assert spread(balanced) < spread(in_order)
+
+
+@given(st.lists(st.text(alphabet=st.one_of(st.sampled_from("İıŞK.,!'é̇ẞΣ"), st.characters(codec="utf-8")), min_size=1, max_size=8), max_size=6))
+@settings(max_examples=400, deadline=None)
+@example(["KİŞİ."])
+def test_word_ids_equal_those_of_the_tokenizer(word_ids, parts):
+    text = " ".join(parts)
+    assert word_ids.encode(text.encode()).tolist() == word_ids.tokenizer.encode(text, add_special_tokens=False).ids

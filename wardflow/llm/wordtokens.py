@@ -33,8 +33,9 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(MARKS)
-        if len(core) < len(word) and core and core.decode()[-1].isalnum():
-            ids = self._encode(core) + self._encode(word[len(core):])  # marks are a token group of their own
+        # Marks are a token group of their own, unless lower case ends in a combining mark, as that of "İ" does.
+        if len(core) < len(word) and core and core.decode().lower()[-1].isalnum():
+            ids = self._encode(core) + self._encode(word[len(core):])
         else:
             ids = self._encode(word)
         self[word] = ids
