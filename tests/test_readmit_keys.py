@@ -61,3 +61,12 @@ def test_ids_by_draw_rank_order(spark):
     rows = ids_by_draw(df, "u", "pos", buckets=16).collect()
     ordered = sorted(rows, key=lambda r: (r["u"], r["source_line"]))
     assert [r["pos"] for r in ordered] == list(range(1, 2001))
+
+
+def test_an_empty_payer_counts_as_none(spark):
+    # Rows made up for the test; a payer of white space alone stays a group of its own.
+    payers = ["", None, " ", " medicare\t", "Medicare"]
+    df = raw_rows(spark, [dict(source_line=i, patient_id=f"PT{i}", admit_date="2024-01-01", discharge_date="2024-01-03", insurance_type=p)
+                          for i, p in enumerate(payers)])
+    found = {r["insurance_type"]: r["encounters"] for r in A.rate_by_payer_derived(df).collect()}
+    assert found == {None: 2, "": 1, "Medicare": 2}

@@ -33,10 +33,9 @@ def std_gender(c: str | Column = "gender") -> Column:
     return F.when(s.isin(R.GENDER_VALUES), s).otherwise(F.lit("Unknown"))
 
 
-def std_payer(c: str | Column = "insurance_type", blank_as_null: bool = True) -> Column:
-    """Optionally '' to null, strip, then the Medicare aliases; other values stay stripped."""
-    c = col_(c)
-    return map_aliases(strip_ws(blank_to_null(c) if blank_as_null else c), R.PAYER_ALIASES)
+def std_payer(c: str | Column = "insurance_type") -> Column:
+    """'' to null, strip, then the Medicare aliases; other values stay stripped."""
+    return map_aliases(strip_ws(blank_to_null(c)), R.PAYER_ALIASES)
 
 
 def standardize_categoricals(df: DataFrame) -> DataFrame:

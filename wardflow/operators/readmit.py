@@ -103,8 +103,8 @@ def readmission_rates(df: DataFrame, groups: Sequence[str | Column], readmitted:
 
 
 def rate_by_payer_derived(df: DataFrame) -> DataFrame:
-    """Rate per stripped payer, counting readmissions derived from admission gaps."""
-    d = derive_readmissions(df).withColumn("insurance_type", std_payer("insurance_type", blank_as_null=False))
+    """Rate per cleaned payer, counting readmissions derived from admission gaps; an empty payer counts as none."""
+    d = derive_readmissions(df).withColumn("insurance_type", std_payer("insurance_type"))
     return readmission_rates(d, ["insurance_type"], F.col("is_readmission_derived"))
 
 

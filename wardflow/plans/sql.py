@@ -22,7 +22,7 @@ timeline AS (
 
 READMISSION_RATE_BY_PAYER_SQL = f"""
 WITH {KEPT_ENCOUNTERS},
-payer AS (SELECT *, {STRIP.format(c='insurance_type')} AS p0 FROM timeline)
+payer AS (SELECT *, {STRIP.format(c="CASE WHEN insurance_type = '' THEN NULL ELSE insurance_type END")} AS p0 FROM timeline)
 SELECT CASE WHEN p0 IN {MEDICARE} THEN 'Medicare' ELSE p0 END AS insurance_type,
        CAST(count(*) AS BIGINT) AS encounters,
        CAST(sum(CASE WHEN a - prev_d BETWEEN 1 AND 30 THEN 1 ELSE 0 END) AS BIGINT) AS readmissions,
