@@ -1,4 +1,6 @@
+import csv
 import os
+import random
 import tempfile
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.clean import clean_encounters
 from wardflow.plans.inputs import raw
 from wardflow.sources.encounters import SchemaMismatch, read_raw_csv, read_raw_encounters
+from wardflow.sources.records import read_records
 from wardflow.sources.sinks import write_csv
 
 from rows import raw_rows
@@ -40,6 +43,33 @@ def test_csv_numbering_follows_file_order(spark, tiny):
     assert [x["source_line"] for x in back.orderBy("source_line").collect()] == list(range(1, len(old_order) + 1))
 
 
+def test_a_file_with_quoted_line_breaks_is_read_in_parts(spark, tmp_path):
+    """Made-up rows whose fields hold quotes, separators and line breaks, in files with both kinds of line ends."""
+    random.seed(3)
+    parts, want = ["a", 'q"u"o', "l\nb\n\n", "", "c,d", " p ", "\r\nz", '"'], []
+    (tmp_path / "in").mkdir()
+    for name, end in [("a", "\n"), ("b", "\r\n")]:
+        rows = [[random.choice(parts) * random.randint(1, 9) for _ in range(3)] for _ in range(100)] + [["long\n" * 500, "", "x"]]
+        with open(tmp_path / "in" / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=end).writerows([["x", "y", "z"], *rows])
+            file.write(end * 2)
+        want += rows
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        records = read_records(spark, str(tmp_path / "in"), str(tmp_path / "stage"))
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert spark.read.parquet(str(tmp_path / "stage")).select("file", "block").distinct().count() > 10
+    assert records.where("header").count() == 2
+    values = F.from_csv("value", "x string, y string, z string", {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    found = records.where("not header").orderBy("number").select("number", values.alias("v")).collect()
+    assert [r["number"] for r in found] == list(range(len(want)))
+    assert [[x or "" for x in r["v"]] for r in found] == want
+
+
 def test_missing_tokens(spark, tiny):
     df = read_raw_encounters(spark, os.path.join(tiny, "raw_encounters.parquet"))
     tokens = df.where(F.col("zip_code").isin("N/A", "") | F.col("date_of_birth").isin("N/A", "")).count()

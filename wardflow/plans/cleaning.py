@@ -17,8 +17,8 @@ from wardflow.operators.dedup import dedup_exact, keep_first_encounter
 from wardflow.operators.quality import require_columns
 from wardflow.plans.inputs import raw, table
 from wardflow.runtime import run_dir, table_path
-from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
-from wardflow.sources.encounters import read_csv_in_order, read_raw_encounters
+from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.sources.encounters import read_raw_csv, read_raw_encounters
 from wardflow.sources.sinks import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -118,8 +118,7 @@ def clean_csv_delivery(spark: SparkSession, path: str, out_dir: str | None = Non
     The first row of an encounter is the first in file order. Stops before cleaning if a file
     lacks a required column. Writes the clean table as Parquet and CSV and returns it.
     """
-    kept = keep_first_encounter(read_csv_in_order(spark, path), "file_order")
-    clean = C.clean_rows(kept, [c for c in CLEAN_COLUMNS if c != "source_line"])
+    clean = C.clean_encounters(read_raw_csv(spark, path)).drop("source_line")
     return spark.read.parquet(write_clean(clean, out_dir or run_dir(spark, "clean_csv_delivery")))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that Spark reads."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each Spark application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not any(name.endswith(f"/{package.name}.zip") for name in context.listFiles):
+        archive = Path(tempfile.mkdtemp(prefix="package-"), package.name)
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))

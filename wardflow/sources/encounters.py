@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.runtime import run_dir
 from wardflow.schema import EXTRACT_SCHEMA, RAW_SCHEMA, REQUIRED_COLUMNS
+from wardflow.sources.records import read_records
 
 # Text tokens that the source's readers treat as missing (exact, case-sensitive).
 MISSING_TOKENS = [
@@ -83,19 +85,7 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-_CSV_OPTIONS = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"',
-                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """CSV files with the same header, which Spark can read together; it binds columns by position."""
-    def header(file: str) -> tuple[str, ...]:
-        return tuple(spark.read.options(**_CSV_OPTIONS).csv(file).columns)
-
-    files = spark.read.text(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(header, files))
-    return {h: [f for f, own in zip(files, headers, strict=True) if own == h] for h in set(headers)}
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _typed(field: T.StructField) -> Column:
@@ -110,42 +100,35 @@ def _typed(field: T.StructField) -> Column:
     return text.try_cast(field.dataType)
 
 
-def read_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Raw encounters from header CSV files, with their place in file order as the struct `file_order`.
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw encounters from header CSV files, numbered 1..N in file order as source_line.
 
     Columns are bound by name in each file, whatever their order, and have fixed types: nothing
     is inferred, and a bad number becomes null instead of failing the job. Fails if a file lacks
-    a required column; absent optional ones are null. Files are ordered by path. One file is
-    read by one task, as quoted fields may hold line breaks, so deliver many files of moderate size.
+    a required column; absent optional ones are null. Files are ordered by path. A large file is
+    read by many tasks, even if quoted fields hold line breaks.
     """
     required = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS])
-    groups = _files_by_header(spark, path)
-    for header in groups:
-        problems = schema_problems(T.StructType([T.StructField(c, T.StringType()) for c in header]), required, REQUIRED_COLUMNS)
+    records = read_records(spark, path, f"{run_dir(spark, 'csv_records')}/lines")
+    headers = records.where("header").select("file", F.col("value").alias("names"))
+    variants = {r["names"]: next(csv.reader([r["names"]])) for r in headers.select("names").distinct().collect()}
+    for names in variants.values():
+        problems = schema_problems(T.StructType([T.StructField(c, T.StringType()) for c in names]), required, REQUIRED_COLUMNS)
         if problems:
             raise SchemaMismatch("; ".join(problems))
     fields = [f for f in RAW_SCHEMA.fields if f.name != "source_line"]
-    parts = []
-    for header, files in sorted(groups.items()):
-        text = spark.read.options(**_CSV_OPTIONS).csv(files)
-        place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
-        parts.append(text.select(place.alias("file_order"), *[
-            (_typed(f) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields]))
+    parts = [spark.createDataFrame([], RAW_SCHEMA)]
+    for header, names in variants.items():
+        rows = records.where("not header")
+        if len(variants) > 1:
+            rows = rows.join(headers.where(F.col("names") == header), "file", "left_semi")
+        values = F.from_csv("value", ", ".join(f"c{i} string" for i in range(len(names))), _CSV_OPTIONS)
+        rows = rows.select((F.col("number") + 1).alias("source_line"), values.alias("v"))
+        text = rows.select("source_line", *[F.col(f"v.c{i}").alias(name) for i, name in enumerate(names) if name in RAW_SCHEMA.names])
+        parts.append(text.select("source_line", *[(_typed(f) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields]))
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """As `read_csv_in_order`, but with rows numbered 1..N in file order as source_line."""
-    from wardflow.operators.keys import sequential_ids
-
-    rows = read_csv_in_order(spark, path)
-    # Files are numbered first, as rows can only be numbered in buckets that a number orders.
-    files = sequential_ids(rows.select(F.col("file_order.file").alias("_file")).distinct(), ["_file"], "_rank", F.lit(0))
-    ranked = rows.withColumn("_file", F.col("file_order.file")).join(files, "_file")
-    numbered = sequential_ids(ranked, ["file_order"], "source_line", F.col("_rank"))
-    return numbered.select(*[f.name for f in RAW_SCHEMA.fields])
-
-
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every type inferred (so ZIP codes may arrive as numbers); a missing path fails."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
