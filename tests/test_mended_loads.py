@@ -2,12 +2,14 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators.audit import ledger_cleaning_recall
 from wardflow.operators.star import load_zip
 from wardflow.plans.inputs import raw
-from wardflow.plans.star import load_star_schema
+from wardflow.plans.star import STAR_TABLES, load_star, load_star_schema, open_warehouse
+from wardflow.sources.loads import Load, read_loaded
 
 
 def test_second_load_appends(spark, tiny):
@@ -17,13 +19,42 @@ def test_second_load_appends(spark, tiny):
     rows = raw(spark, tiny).count()
     assert second["fact_encounters"] == first["fact_encounters"] + rows
     assert second["dim_vitals"] == 2 * rows
-    facts = spark.read.parquet(f"{warehouse}/fact_encounters")
+    tables = read_loaded(spark, warehouse, STAR_TABLES)
+    facts = tables["fact_encounters"]
     assert facts.select("encounter_id").distinct().count() == second["fact_encounters"]
     assert facts.where("length_of_stay_days <> floor(length_of_stay_days)").count() > 0
-    keys = spark.read.parquet(f"{warehouse}/dim_patients").select("patient_key")
+    keys = tables["dim_patients"].select("patient_key")
     assert keys.distinct().count() == keys.count()
 
 
+@pytest.mark.parametrize("stage", ["fact_encounters", "dim_vitals", "commit"])
+def test_a_killed_load_changes_nothing_and_can_be_repeated(spark, tiny, tmp_path, monkeypatch, stage):
+    def counts():
+        return {name: df.count() for name, df in read_loaded(spark, str(tmp_path), STAR_TABLES).items()}
+
+    open_warehouse(spark, str(tmp_path), spark.read.parquet(f"{tiny}/warehouse_patients.parquet"), spark.read.parquet(f"{tiny}/warehouse_encounters.parquet"))
+    before = counts()
+    append, rows = Load.append, raw(spark, tiny).where("source_line < 200")
+
+    def killed(self, name=None, *args):
+        if name == stage or stage == "commit" and not args:
+            raise KeyboardInterrupt
+        return append(self, name, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Load, "append", killed)
+        if stage == "commit":
+            patch.setattr(Load, "commit", killed)
+        with pytest.raises(KeyboardInterrupt):
+            load_star(spark, rows, str(tmp_path), "week 1")
+    assert counts() == before
+    load_star(spark, rows, str(tmp_path), "week 1")
+    after = counts()
+    assert after["fact_encounters"] == before["fact_encounters"] + rows.count() == before["fact_encounters"] + after["dim_vitals"]
+    load_star(spark, rows, str(tmp_path), "week 1")
+    assert counts() == after
+
+
 def test_zip_must_be_a_number(spark):
     values = {"60614F": None, "1234D": None, "845.0": "00845", " 2134 ": "02134", "N/A": None, "": None}
     rows = spark.createDataFrame([(k,) for k in values], "zip_code string").select("zip_code", load_zip("zip_code").alias("z")).collect()

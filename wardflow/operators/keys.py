@@ -43,6 +43,23 @@ def ids_by_row_key(df: DataFrame, id_col: str, key: str = "source_line", width:
     return sequential_ids(df, [key], id_col, F.floor(F.col(key) / F.lit(width)), start)
 
 
+def staged_ids(df: DataFrame, stage: str, id_col: str, key: str = "source_line", width: int = DEFAULT_BUCKET_WIDTH,
+               start: int | Column = 1) -> DataFrame:
+    """The same numbers as `ids_by_row_key`, for an input that is too costly to compute twice.
+
+    The rows are written to `stage` once, each bucket sorted in one file, and a row's number
+    follows from its place there and the sizes of the buckets before its own.
+    """
+    placed = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(width))).repartition("_bucket").sortWithinPartitions("_bucket", key)
+    placed.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stage)
+    stored = df.sparkSession.read.parquet(stage)
+    sizes = stored.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    shifts = sizes.select("_bucket", (before - F.col("_first") + start_col).alias("_shift"))
+    return stored.join(shifts, "_bucket").withColumn(id_col, (F.col("_row") + F.col("_shift")).cast("bigint")).drop("_bucket", "_row", "_shift")
+
+
 def ids_by_draw(df: DataFrame, draw: str, id_col: str, key: str = "source_line", buckets: int = DRAW_BUCKETS) -> DataFrame:
     """Number rows 1..N in ascending order of a uniform draw in [0, 1), ties by `key`."""
     return sequential_ids(df, [draw, key], id_col, F.floor(F.col(draw) * F.lit(buckets)))

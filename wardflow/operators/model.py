@@ -6,12 +6,14 @@ Jobs should persist or write that frame once and project the tables from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wardflow.operators import clean as C
 from wardflow.operators.dedup import keep_first, keep_first_encounter
-from wardflow.operators.keys import ids_by_row_key
-from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.operators.keys import staged_ids
+from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
 
 ENCOUNTER_COLUMNS = [
     "encounter_id", "research_id", "admit_date", "discharge_date", "length_of_stay_days", "age", "department",
@@ -21,9 +23,10 @@ OUTCOME_COLUMNS = ["encounter_id", "readmitted_30day", "days_to_readmission", "r
 PATIENT_COLUMNS = ["research_id", "gender", "birth_year", "zip_code"]
 
 
-def keyed_clean(raw: DataFrame) -> DataFrame:
-    """Clean rows of the kept encounters with encounter_id 1..N in file order."""
-    return ids_by_row_key(C.clean_rows(keep_first_encounter(raw)), "encounter_id")
+def keyed_clean(raw: DataFrame, stage: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Clean rows of the kept encounters with encounter_id 1..N in file order, written to `stage` once."""
+    wanted = ["source_line", *[c for c in columns if c not in ("source_line", "encounter_id")]]
+    return staged_ids(C.clean_rows(keep_first_encounter(raw), wanted), stage, "encounter_id")
 
 
 def table_patients(keyed: DataFrame) -> DataFrame:
@@ -65,7 +68,10 @@ def encounter_model(keyed: DataFrame) -> dict[str, DataFrame]:
 
 
 def join_encounter_model(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild the wide view: the five encounter tables on encounter_id, patients on research_id."""
+    """Rebuild the wide view: the five encounter tables on encounter_id, patients on research_id.
+
+    Tables stored in buckets by encounter_id join on it without a shuffle.
+    """
     enc = tables["encounters"]
     wide = (enc.join(tables["vitals"], "encounter_id")
                .join(tables["lab_results"], "encounter_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import merge as M
 from wardflow.plans.inputs import extracts, raw
-from wardflow.runtime import run_dir, table_path
+from wardflow.runtime import finished, run_dir, table_path
 from wardflow.schema import RAW_SCHEMA
 from wardflow.streaming.alerts import watch_readmissions
 from wardflow.streaming.extracts import run_extract_stream
@@ -24,17 +24,6 @@ def _month_key() -> F.Column:
     return F.when(month != "", month).otherwise("other")
 
 
-def finished(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written tables `<path>/<number>`, ascending."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    done = [s.getPath() for s in fs.listStatus(folder) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return sorted(int(path.getName()) for path in done)
-
-
 def _read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str], set[int]]:
     """The last commit: its number, the run that holds each month, and the extracts applied so far."""
     commits = finished(spark, f"{table_dir}/commits")

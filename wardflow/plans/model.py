@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import model as M
 from wardflow.operators.dedup import keep_first_encounter
-from wardflow.operators.keys import ids_by_row_key
+from wardflow.operators.keys import staged_ids
+from wardflow.operators.quality import model_constraint_report as constraint_report
 from wardflow.operators.quality import require_columns
 from wardflow.plans.inputs import raw
 from wardflow.runtime import run_dir, table_path
-from wardflow.sources.sinks import count_tables, replace_tables
+from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.sources.buckets import buckets_for, replace_bucketed
+from wardflow.sources.sinks import count_tables
 
 
-def _keyed(spark: SparkSession, folder: str) -> DataFrame:
-    return M.keyed_clean(raw(spark, folder))
+def _keyed(spark: SparkSession, folder: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    return M.keyed_clean(raw(spark, folder), f"{run_dir(spark, 'keyed_clean')}/rows", columns)
 
 
 def assign_encounter_ids(spark: SparkSession, folder: str) -> DataFrame:
     kept = keep_first_encounter(raw(spark, folder)).select("source_line")
-    return ids_by_row_key(kept, "encounter_id")
+    return staged_ids(kept, f"{run_dir(spark, 'assign_encounter_ids')}/rows", "encounter_id")
 
 
 def table_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_patients(_keyed(spark, folder))
+    return M.table_patients(_keyed(spark, folder, M.PATIENT_COLUMNS))
 
 
 def table_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_encounters(_keyed(spark, folder))
+    return M.table_encounters(_keyed(spark, folder, M.ENCOUNTER_COLUMNS))
 
 
 def table_vitals(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_vitals(_keyed(spark, folder))
+    return M.table_vitals(_keyed(spark, folder, VITAL_COLUMNS))
 
 
 def table_lab_results(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_lab_results(_keyed(spark, folder))
+    return M.table_lab_results(_keyed(spark, folder, LAB_COLUMNS))
 
 
 def table_encounter_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_encounter_outcomes(_keyed(spark, folder))
+    return M.table_encounter_outcomes(_keyed(spark, folder, M.OUTCOME_COLUMNS))
 
 
 def table_ed_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    return M.table_ed_utilization(_keyed(spark, folder))
+    return M.table_ed_utilization(_keyed(spark, folder, ["research_id", "ed_visits_past_6mo"]))
 
 
-def join_encounter_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the six tables from one keyed clean frame and join them back into the wide view.
+def store_model(keyed: DataFrame, target: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Replace the six tables under `target` by those of the keyed clean rows, in buckets by encounter_id."""
+    return replace_bucketed(M.encounter_model(keyed), target, "encounter_id", buckets or buckets_for(keyed.count()))
 
-    The keyed frame is checkpointed to the shared folder, so the six table projections and
-    their joins read it instead of re-running the cleaning six times; adaptive execution
-    picks broadcast or sort-merge joins from the real table sizes.
-    """
-    run_dir(spark, "join_encounter_model")  # makes sure the checkpoint folder is set
-    keyed = _keyed(spark, folder).checkpoint()
-    return M.join_encounter_model(M.encounter_model(keyed))
+
+def join_encounter_model(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """Store the six tables in buckets and join them back into the wide view."""
+    return M.join_encounter_model(store_model(_keyed(spark, folder), f"{run_dir(spark, 'join_encounter_model')}/model", buckets))
 
 
 def normalize_encounter_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -65,19 +68,10 @@ def normalize_encounter_model(spark: SparkSession, folder: str, target: str | No
     once to the shared folder, which cuts the lineage, and each table is projected from it.
     """
     require_columns({"raw_encounters": spark.read.parquet(table_path(folder, "raw_encounters"))})
-    work = run_dir(spark, "normalize_encounter_model")
-    target = target or f"{work}/model"
-    staged = f"{work}/keyed_clean.parquet"
-    _keyed(spark, folder).write.mode("overwrite").parquet(staged)
-    paths = replace_tables(M.encounter_model(spark.read.parquet(staged)), target)
-    return count_tables(spark, paths)
+    return count_tables(store_model(_keyed(spark, folder), target or f"{run_dir(spark, 'normalize_encounter_model')}/model"))
 
 
 def model_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Declared keys and limits of the six-table model, checked on the tables built from the
     raw encounters; one row per constraint with its violation count."""
-    from wardflow.operators.quality import model_constraint_report as report
-
-    run_dir(spark, "model_constraint_report")  # makes sure the checkpoint folder is set
-    keyed = _keyed(spark, folder).checkpoint()
-    return report(M.encounter_model(keyed))
+    return constraint_report(M.encounter_model(_keyed(spark, folder)))

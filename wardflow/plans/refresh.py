@@ -12,9 +12,9 @@ from wardflow.operators import model as M
 from wardflow.operators.dedup import keep_first_encounter
 from wardflow.operators.keys import ids_by_row_key, sequential_ids
 from wardflow.operators.merge import KEY
-from wardflow.plans.extracts import finished, upsert_into
+from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
-from wardflow.runtime import run_dir
+from wardflow.runtime import finished, run_dir
 from wardflow.schema import CLEAN_COLUMNS
 from wardflow.sources.sinks import replace_tables
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import star as S
+from wardflow.operators.keys import staged_ids
 from wardflow.plans.inputs import raw, table
-from wardflow.runtime import exists, run_dir
+from wardflow.runtime import run_dir
 from wardflow.schema import RAW_SCHEMA
-from wardflow.sources.sinks import append_tables, count_tables
+from wardflow.sources.loads import Load, committed, read_loaded
+from wardflow.sources.sinks import count_tables
 
 
 def coerce_for_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,39 +58,43 @@ def dim_vitals(spark: SparkSession, folder: str) -> DataFrame:
 STAR_TABLES = ["dim_patients", "fact_encounters", "dim_diagnoses", "dim_procedures", "dim_vitals"]
 
 
-def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str) -> dict[str, str]:
-    """Append one load of raw rows to the star tables stored under `warehouse`.
+def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str | None = None) -> dict[str, DataFrame]:
+    """Append one load of raw rows to the star tables under `warehouse` and return all tables.
 
     New patient keys and encounter ids start above the stored maxima; parents are written
-    before children. Fact rows look patients up over all stored dimension rows.
+    before children. Fact rows look patients up over all stored dimension rows. All five tables
+    change at once, so a load that is killed can be repeated. A load whose `label` is there
+    already is left out.
     """
-    paths = {name: f"{warehouse.rstrip('/')}/{name}" for name in STAR_TABLES}
-    stored_patients = spark.read.parquet(paths["dim_patients"])
-    stored_facts = spark.read.parquet(paths["fact_encounters"])
-    max_pk = stored_patients.agg(F.coalesce(F.max("patient_key"), F.lit(0)).alias("m")).first()["m"]
-    max_enc = stored_facts.agg(F.coalesce(F.max("encounter_id"), F.lit(0)).alias("m")).first()["m"]
+    stored = read_loaded(spark, warehouse, STAR_TABLES)
+    if label is not None and label in committed(spark, warehouse).values():
+        return stored
+    max_pk = stored["dim_patients"].agg(F.coalesce(F.max("patient_key"), F.lit(0)).alias("m")).first()["m"]
+    max_enc = stored["fact_encounters"].agg(F.coalesce(F.max("encounter_id"), F.lit(0)).alias("m")).first()["m"]
 
+    load = Load(spark, warehouse)
     new_patients = S.dim_patients(raw_df).withColumn("patient_key", F.col("patient_key") + F.lit(max_pk))
-    append_tables({"dim_patients": conform(new_patients, stored_patients)}, warehouse)
-    all_patients = spark.read.parquet(paths["dim_patients"])
-    stage = f"{run_dir(spark, 'star_stage')}/keyed"
-    S.encounter_keys(raw_df, start=max_enc + 1).write.parquet(stage)
-    keyed = spark.read.parquet(stage)
-    append_tables({"fact_encounters": conform(S.keyed_facts(keyed, all_patients), stored_facts)}, warehouse)
-    append_tables({"dim_diagnoses": S.dim_diagnoses(keyed), "dim_procedures": S.dim_procedures(keyed),
-                   "dim_vitals": S.dim_vitals(keyed)}, warehouse)
-    return paths
+    new_patients = load.append("dim_patients", conform(new_patients, stored["dim_patients"]))
+    keyed = staged_ids(raw_df, f"{run_dir(spark, 'star_stage')}/keyed", "encounter_id", start=max_enc + 1)
+    load.append("fact_encounters", conform(S.keyed_facts(keyed, stored["dim_patients"].unionByName(new_patients)), stored["fact_encounters"]))
+    for name, rows in [("dim_diagnoses", S.dim_diagnoses(keyed)), ("dim_procedures", S.dim_procedures(keyed)), ("dim_vitals", S.dim_vitals(keyed))]:
+        load.append(name, rows)
+    load.commit(label)
+    return read_loaded(spark, warehouse, STAR_TABLES)
 
 
 def open_warehouse(spark: SparkSession, warehouse: str, patients: DataFrame, encounters: DataFrame) -> None:
-    """Create those star tables that `warehouse` lacks: patients and facts from stored rows, the
-    child tables empty. Tables that are there are left alone. Stays are stored with their fraction."""
+    """Create the star tables if `warehouse` has none: patients and facts from stored rows, the
+    child tables empty. Stays are stored with their fraction."""
+    if committed(spark, warehouse):
+        return
     keyed = S.encounter_keys(spark.createDataFrame([], RAW_SCHEMA))
-    first = {"dim_patients": patients, "fact_encounters": encounters.withColumn("length_of_stay_days", F.col("length_of_stay_days").cast("double")),
-             "dim_diagnoses": S.dim_diagnoses(keyed).limit(0), "dim_procedures": S.dim_procedures(keyed).limit(0), "dim_vitals": S.dim_vitals(keyed).limit(0)}
-    for name, df in first.items():
-        if not exists(spark, f"{warehouse}/{name}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
+    load = Load(spark, warehouse)
+    load.append("dim_patients", patients)
+    load.append("fact_encounters", encounters.withColumn("length_of_stay_days", F.col("length_of_stay_days").cast("double")))
+    for name, rows in [("dim_diagnoses", S.dim_diagnoses(keyed)), ("dim_procedures", S.dim_procedures(keyed)), ("dim_vitals", S.dim_vitals(keyed))]:
+        load.append(name, rows)
+    load.commit()
 
 
 def conform(df: DataFrame, stored: DataFrame) -> DataFrame:
@@ -96,11 +102,10 @@ def conform(df: DataFrame, stored: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in stored.schema.fields])
 
 
-def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = None, label: str | None = None) -> DataFrame:
     """Append raw encounters to a warehouse, which at first holds the stored patient and encounter
     rows; returns the row count of every star table after loading."""
     warehouse = warehouse or f"{run_dir(spark, 'load_star_schema')}/warehouse"
     open_warehouse(spark, warehouse, table(spark, folder, "warehouse_patients"),
                    table(spark, folder, "warehouse_encounters"))
-    paths = load_star(spark, raw(spark, folder), warehouse)
-    return count_tables(spark, paths)
+    return count_tables(load_star(spark, raw(spark, folder), warehouse, label))

@@ -1,8 +1,10 @@
-"""Writers: CSV and Parquet outputs and warehouse tables that are replaced or appended to."""
+"""Writers: CSV and Parquet outputs and tables that are replaced."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,24 +35,8 @@ def replace_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     return paths
 
 
-def append_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Append rows to each table under `folder`, in the order given (parents first)."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("append").parquet(path)
-        paths[name] = path
-    return paths
-
-
-def count_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One (table_name, rows) row per stored table, counted from what was written."""
-    parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(F.lit(name).alias("table_name"), "rows")
-        for name, path in paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def count_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One (table_name, rows) row per stored table."""
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
