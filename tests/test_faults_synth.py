@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wardflow.functions import rules as R
@@ -71,6 +72,24 @@ def test_shuffle_positions_are_a_permutation(spark, sf001):
     r = raw(spark, sf001)
     pos = Fa.shuffle_rows(r).collect()
     assert sorted(x["position"] for x in pos) == list(range(1, len(pos) + 1))
+    lines, places = zip(*((x["source_line"], x["position"]) for x in pos), strict=True)
+    ranks = np.argsort(np.argsort(lines))
+    assert abs(np.corrcoef(ranks, places)[0, 1]) < 4 / math.sqrt(len(pos))
+
+
+def test_invalid_values_come_from_their_pools_at_their_rates(spark, sf001):
+    r = raw(spark, sf001)
+    _, ledger = Fa.inject_invalid_values(r)
+    n, found = r.count(), {}
+    for x in ledger.collect():
+        found.setdefault(x["column_name"], []).append(x["new_value"])
+    for c, (rate, pool) in R.INVALID_POOLS.items():
+        already = r.where(F.col(c).cast("string").isin([str(v) for v in pool if v is not None]) | F.col(c).isNull()).count()
+        assert n * rate - 4 * math.sqrt(n * rate) - 1 - already * rate <= len(found[c]) <= n * rate + 4 * math.sqrt(n * rate) + 1, c
+    vitals = sum(len(found[c]) for c in R.IMPOSSIBLE_VITALS)
+    assert 0 < vitals and within(vitals, n, R.IMPOSSIBLE_VITAL_RATE, 6)
+    for c, pool in R.IMPOSSIBLE_VITALS.items():
+        assert {float(v) for v in found[c]} <= set(map(float, pool))
 
 
 def test_synthesis_laws(spark, sf001):
@@ -95,3 +114,17 @@ def test_rank_search_among_crowded_draws(spark, monkeypatch):
     df = spark.createDataFrame(pairs, "u double, id long")
     ranks = [1, 9, 10, 35, 60, 61, 70]
     assert faults.kth_smallest(df, "u", "id", ranks) == {k: pairs[k - 1] for k in ranks}
+
+
+def test_lists_hold_each_code_of_the_department_at_its_rate(spark, sf001):
+    r, catalog = raw(spark, sf001), spark.read.parquet(f"{sf001}/proc_catalog.parquet")
+    codes: dict[str, set] = {}
+    for x in catalog.collect():
+        codes.setdefault(x["department"], set()).add(x["cpt_code"])
+    rows = G.draw_list(r, catalog, cap=99).join(r.select("source_line", F.trim("department").alias("d")), "source_line").collect()
+    assert len(rows) == r.count()
+    for department, own in codes.items():
+        drawn = [x["procedures_draw"] for x in rows if x["d"] == department]
+        assert within(sum(map(len, drawn)), len(drawn) * len(own), 0.3), department
+        assert all(set(x) <= own and x == sorted(set(x)) for x in drawn)
+    assert max(len(x["procedures_draw"]) for x in G.draw_list(r, catalog, p=1.0, cap=2).collect()) == 2

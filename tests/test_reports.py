@@ -139,3 +139,53 @@ def test_model_constraints_and_calibration(spark, sf001):
     cal = readmissions.risk_calibration(spark, sf001).collect()
     assert sum(r["encounters"] for r in cal) == kept.count()
     assert all(r["risk_band"] <= r["mean_predicted"] < r["risk_band"] + 0.05 + 1e-9 for r in cal)
+
+
+def test_cleaning_counts_its_changes_while_it_writes(spark, tiny, tmp_path):
+    from wardflow.plans import cleaning
+
+    cleaning.clean_encounters(spark, tiny, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "cleaning_audit.parquet")).collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, cleaning_audit(raw(spark, tiny)).collect()))
+    assert sum(r["changed"] for r in stored) > 0
+
+
+def test_short_pseudonyms_merge_patients(spark, tiny, tmp_path):
+    from wardflow.operators.quality import pseudonym_collisions
+    from wardflow.plans import cleaning
+
+    df = spark.createDataFrame([(f"PT{i}",) for i in range(20)] * 2 + [(None,)], "patient_id string")  # made up
+    one, long = pseudonym_collisions(df, [1, 12]).orderBy("length").collect()
+    assert one["patients"] == long["patients"] == long["pseudonyms"] == 20 and one["pseudonyms"] <= 16
+    assert one["merged_patients"] >= 8 and one["largest_group"] >= 2 and (long["merged_patients"], long["largest_group"]) == (0, 1)
+    assert [tuple(r) for r in pseudonym_collisions(df.limit(0), [4]).collect()] == [(4, 0, 0, 0, 0)]
+    plain = pseudonym_collisions(df, [2]).first()
+    assert any(pseudonym_collisions(df, [2], salt).first() != plain for salt in "abcd")
+    ids = {r[0] for r in cleaning.clean_encounters(spark, tiny, str(tmp_path), length=20, salt="s").select("research_id").collect()}
+    assert {len(i) for i in ids} == {20} and ids == {r[0] for r in cleaning.pseudonymize_patients(spark, tiny, 20, "s").select("research_id").collect()}
+
+
+def test_planted_faults_are_in_the_written_table(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(faults, "run_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(faults, "ROWS_PER_FILE", 300)
+    faults.dirty_encounters_with_ledger(spark, tiny)
+    before = {r["source_line"]: r for r in raw(spark, tiny).collect()}
+    dirty = spark.read.parquet(str(tmp_path / "dirty_encounters.parquet")).collect()
+    assert [r["row_order"] for r in dirty] != sorted(r["source_line"] for r in dirty)
+    assert sorted(r["row_order"] for r in dirty) == list(range(1, len(dirty) + 1))
+    after = {r["source_line"]: r for r in dirty}
+    ledger = spark.read.parquet(str(tmp_path / "ledger.parquet")).collect()
+    copies = {r["row_key"]: int(r["details"].split()[-1]) for r in ledger if r["issue_type"] == "duplicate_row"}
+    assert len(after) == len(dirty) == len(before) + len(copies) and set(after) == set(before) | set(copies)
+    swapped = {r["row_key"]: r for r in ledger if r["issue_type"].startswith("swapped")}
+    for key, row in after.items():
+        old = before[copies.get(key, key)]
+        a, b = ("admit_date", "discharge_date") if key in swapped and swapped[key]["issue_type"] == "swapped_dates" else ("first_name", "last_name")
+        if key in swapped:
+            assert (row[a], row[b]) == (old[b], old[a]) and swapped[key]["details"] == f"{a} {old[a] or 'null'}, {b} {old[b] or 'null'}"
+        else:
+            assert (row[a], row[b], row["admit_date"]) == (old[a], old[b], old["admit_date"])
+    for r in ledger:
+        if r["issue_type"].startswith(("missing_", "empty_")):
+            column = r["issue_type"].split("_", 1)[1]
+            assert after[r["row_key"]][column] in (None, "") and str(before[r["row_key"]][column]) == r["details"]

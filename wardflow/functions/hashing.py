@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import col_
 
 _TWO_POW_53 = float(2**53)
+#: Hexadecimal characters of a pseudonym; see `pseudonym_collisions` for how many patients that is safe.
+PSEUDONYM_LENGTH = 12
 
 
-def pseudonym(c: str | Column, length: int = 12, salt: str = "") -> Column:
+def pseudonym(c: str | Column, length: int = PSEUDONYM_LENGTH, salt: str = "") -> Column:
     """First `length` lowercase hex characters of SHA-256 over salt + UTF-8 value."""
     c = col_(c)
     if salt:

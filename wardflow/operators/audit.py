@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,7 @@ from wardflow.functions.hashing import pseudonym
 from wardflow.functions.text import blank_to_null
 from wardflow.operators import clean as C
 from wardflow.operators.dedup import keep_first_encounter
+from wardflow.operators.quality import duplicate_rows
 from wardflow.schema import RAW_DATA_COLUMNS
 
 
@@ -19,20 +22,11 @@ def _changed(before: Column, after: Column) -> Column:
     return ~before.eqNullSafe(after)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """(step, rule, column_name, changed): values each rule changed, on that rule's own input.
+Rule = tuple[int, str, str, Column]  # step, rule, column name, whether the rule changes the row's value
 
-    Steps follow the cleaning order: blanks to null on every row, the two deduplications,
-    then the per-row rules on the kept rows, each compared with the value it received.
-    """
-    strings = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)]
-    blanks = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c) == F.lit("")).alias(c) for c in strings])
-    nulled = raw.withColumns({c: blank_to_null(c) for c in strings})
-    data = [c for c in raw.columns if c != "source_line"]
-    distinct_rows = nulled.select(*data).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    keys = nulled.select("patient_id", "admit_date").distinct().agg(F.count(F.lit(1)).alias("keys"))
 
-    kept = keep_first_encounter(nulled)
+def row_rules() -> list[Rule]:
+    """The rules that work on one row, in cleaning order, each compared with the value it receives."""
     admit, discharge, birth = (parse_iso_date("admit_date"), parse_iso_date("discharge_date"),
                                parse_iso_date("date_of_birth"))
     charge = F.col("total_charges_usd")
@@ -45,7 +39,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     disp1 = F.when(disp.isin(R.DISPOSITIONS), disp)
     dead_readmit = F.coalesce((died == 1) & (flag == 1), F.lit(False))
     zip5 = C.valid_zip5("zip_code")
-    rules: list[tuple[int, str, str, Column]] = [
+    rules: list[Rule] = [
         (4, "standardize_department", "department", _changed(F.col("department"), C.std_department("department"))),
         (5, "standardize_gender", "gender", _changed(F.col("gender"), C.std_gender("gender"))),
         (6, "standardize_insurance", "insurance_type", _changed(F.col("insurance_type"), C.std_payer("insurance_type"))),
@@ -78,24 +72,46 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
          & C.null_outside("ed_visits_past_6mo", *R.ED_VISITS_RANGE).isNull()),
         (24, "pseudonymize", "patient_id", pseudonym("patient_id").isNotNull()),
     ]
-    per_row = kept.agg(*[F.count_if(e).alias(f"r{i}") for i, (_, _, _, e) in enumerate(rules)])
-    long_rules = per_row.select(F.inline(F.array(*[
-        F.struct(F.lit(s).alias("step"), F.lit(r).alias("rule"), F.lit(c).alias("column_name"), F.col(f"r{i}").cast("bigint").alias("changed"))
-        for i, (s, r, c, _) in enumerate(rules)])))
-    long_blanks = blanks.select(F.inline(F.array(*[
-        F.struct(F.lit(1).alias("step"), F.lit("empty_to_null").alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("changed"))
-        for c in strings])))
-    sizes = (blanks.select(F.lit("rows").alias("_k"), F.col("rows").alias("_n"))
-             .unionByName(distinct_rows.select(F.lit("distinct_rows").alias("_k"), F.col("distinct_rows").alias("_n")))
-             .unionByName(keys.select(F.lit("keys").alias("_k"), F.col("keys").alias("_n")))
-             .agg(*[F.max(F.when(F.col("_k") == k, F.col("_n"))).alias(k) for k in ["rows", "distinct_rows", "keys"]]))
-    dedup = sizes.select(F.inline(F.array(
-        F.struct(F.lit(2).alias("step"), F.lit("dedup_exact").alias("rule"), F.lit("*").alias("column_name"),
-                 (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("changed")),
-        F.struct(F.lit(3).alias("step"), F.lit("dedup_keep_first").alias("rule"),
-                 F.lit("patient_id, admit_date").alias("column_name"),
-                 (F.col("distinct_rows") - F.col("keys")).cast("bigint").alias("changed")))))
-    return long_blanks.unionByName(dedup).unionByName(long_rules)
+    return rules
+
+
+def _blanks_to_null(df: DataFrame) -> DataFrame:
+    return df.withColumns({f.name: blank_to_null(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
+
+
+def _row_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("kept"), *[F.count_if(changed).alias(f"r{i}") for i, (*_, changed) in enumerate(row_rules())]]
+
+
+def observe_rules(kept: DataFrame) -> tuple[DataFrame, Observation]:
+    """The kept rows with blanks as nulls, and what the rules change in them once the rows are written.
+
+    Counting happens in the tasks that write. These run after the last shuffle, so a task that is
+    repeated because an executor was lost counts once.
+    """
+    seen = Observation("cleaning rules")
+    return _blanks_to_null(kept).observe(seen, *_row_counts()), seen
+
+
+def audit_report(raw: DataFrame, changes: Mapping[str, int]) -> DataFrame:
+    """(step, rule, column_name, changed) from the counts of the kept rows and a narrow pass over all rows."""
+    strings = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.StringType)]
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c) == F.lit("")).alias(c) for c in strings]).first()
+    copies = duplicate_rows(_blanks_to_null(raw), [c for c in raw.columns if c != "source_line"]).first()[0] or 0
+    rows = [(1, "empty_to_null", c, counts[c]) for c in strings]
+    rows += [(2, "dedup_exact", "*", copies), (3, "dedup_keep_first", "patient_id, admit_date", counts["rows"] - copies - changes["kept"])]
+    rows += [(step, rule, column, changes[f"r{i}"]) for i, (step, rule, column, _) in enumerate(row_rules())]
+    return raw.sparkSession.createDataFrame(rows, "step int, rule string, column_name string, changed bigint")
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """(step, rule, column_name, changed): values each rule changed, on that rule's own input.
+
+    Steps follow the cleaning order: blanks to null on every row, the two deduplications,
+    then the per-row rules on the kept rows, each compared with the value it received.
+    """
+    kept = keep_first_encounter(_blanks_to_null(raw))
+    return audit_report(raw, kept.agg(*_row_counts()).first().asDict())
 
 
 # Clean values that count as a repair for a typo.
@@ -124,14 +140,15 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     cleaned = kept.select(
         "source_line", F.col("length_of_stay_days").alias("_raw_los"),
         *[exprs[c].alias(c) for c in ["department", "insurance_type", "charge_sign_corrected", "length_of_stay_days"]],
-        *[F.struct(was_null(c).alias("before"), exprs[c].isNull().alias("after")).alias(f"_null_{c}") for c in cells])
+        F.array(*[F.struct(was_null(c).alias("before"), exprs[c].isNull().alias("after")) for c in cells]).alias("_nulls"))
     original = F.when(F.col("issue_type") == "duplicate_row", F.regexp_extract("details", r"source_line (\d+)", 1).try_cast("bigint"))
     pairs = ledger.withColumn("_original", original)
     lines = kept.select(F.col("source_line").alias("_kept_original"))
     lg = (pairs.join(cleaned, pairs["row_key"] == cleaned["source_line"], "left")
           .join(lines, F.col("_original") == F.col("_kept_original"), "left"))
     cell_name = F.regexp_extract("details", r"^([a-z0-9_]+)", 1)
-    cell = F.coalesce(*[F.when(cell_name == c, F.col(f"_null_{c}")) for c in cells])
+    place = F.array_position(F.array(*map(F.lit, cells)), cell_name)
+    cell = F.when(place > 0, F.col("_nulls")[place.cast("int") - 1])
     nulled, filled = ~cell["before"] & cell["after"], cell["before"] & ~cell["after"]
     t = F.col("issue_type")
     restayed = ~F.col("_raw_los").eqNullSafe(F.col("length_of_stay_days").cast("double"))
@@ -145,8 +162,9 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
               .when(t.isin("stay_outlier", "discharge_before_admit", "swapped_dates") & restayed,
                     F.when(F.col("length_of_stay_days").isNull(), "nulled").otherwise("repaired"))
               .otherwise("missed"))
-    counts = lg.groupBy("issue_type").agg(F.count(F.lit(1)).alias("logged"),
-                                          *[F.count_if(status == s).alias(s) for s in RECALL_STATUSES])
+    by_status = lg.groupBy("issue_type", status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
+    counts = by_status.groupBy("issue_type").agg(F.sum("n").alias("logged"), *[
+        F.coalesce(F.sum(F.when(F.col("status") == s, F.col("n"))), F.lit(0)).alias(s) for s in RECALL_STATUSES])
     return (counts.withColumn("recall", F.bround(1 - F.col("missed") / F.col("logged"), 4))
             .orderBy(F.desc("logged"), "issue_type"))
 

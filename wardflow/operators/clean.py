@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import rules as R
 from wardflow.functions.dates import parse_iso_date
-from wardflow.functions.hashing import pseudonym
+from wardflow.functions.hashing import PSEUDONYM_LENGTH, pseudonym
 from wardflow.functions.text import blank_to_null, col_, map_aliases, strip_ws
 from wardflow.operators.dedup import keep_first_encounter
 from wardflow.schema import CLEAN_COLUMNS, IDENTIFIER_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
@@ -167,7 +167,7 @@ def clean_outcome_flags(df: DataFrame) -> DataFrame:
 # --- de-identification -----------------------------------------------------------------
 
 
-def pseudonymize(df: DataFrame, col: str = "patient_id", length: int = 12, salt: str = "") -> DataFrame:
+def pseudonymize(df: DataFrame, col: str = "patient_id", length: int = PSEUDONYM_LENGTH, salt: str = "") -> DataFrame:
     """Add research_id = hex SHA-256 prefix of the identifier; skipped if the column is absent."""
     if col not in df.columns:
         return df
@@ -186,7 +186,7 @@ _PLAIN_TEXT = [
 ]
 
 
-def clean_columns() -> dict[str, Column]:
+def clean_columns(length: int = PSEUDONYM_LENGTH, salt: str = "") -> dict[str, Column]:
     """Every clean column as an expression over one raw row (no deduplication)."""
     admit = parse_iso_date("admit_date")
     discharge = parse_iso_date("discharge_date")
@@ -195,7 +195,7 @@ def clean_columns() -> dict[str, Column]:
     abs_charge = F.abs(charge)
     exprs: dict[str, Column] = {
         "source_line": F.col("source_line"),
-        "research_id": pseudonym("patient_id"),
+        "research_id": pseudonym("patient_id", length, salt),
         "age": age_at_admission(admit, birth, F.col("age")).try_cast("smallint"),
         "gender": std_gender("gender"),
         "zip_code": zip3("zip_code"),
@@ -223,9 +223,12 @@ def clean_columns() -> dict[str, Column]:
     return exprs
 
 
-def clean_rows(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """Apply every cleaning and de-identification rule to each row, in one projection."""
-    exprs = clean_columns()
+def clean_rows(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, length: int = PSEUDONYM_LENGTH, salt: str = "") -> DataFrame:
+    """Apply every cleaning and de-identification rule to each row, in one projection.
+
+    `length` and `salt` are those of the patients' pseudonyms.
+    """
+    exprs = clean_columns(length, salt)
     return df.select(*[exprs[c].alias(c) for c in columns])
 
 

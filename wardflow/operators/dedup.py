@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.runtime import run_dir
+
+#: Hashes that may be sent to every task, of 8 bytes each.
+MOST_HASHES = 4_000_000
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "source_line") -> DataFrame:
     """One row per key: the row with the smallest `order` value, all columns unchanged.
@@ -24,11 +29,30 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "source_line") -
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def split_by_hash(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that differ from all others in `columns`, and those that may have an equal.
+
+    Only a hash of each row is shuffled to find out. The hashes that several rows have are sent
+    to the rows if they are few enough; if not, every row counts as one that may have an equal.
+    """
+    spark, row_hash = df.sparkSession, F.xxhash64(*columns).alias("_hash")
+    path = run_dir(spark, "row_hashes")
+    df.select(row_hash).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").write.parquet(path)
+    shared = spark.read.parquet(path)
+    if shared.count() > MOST_HASHES:
+        return df.limit(0), df
+    hashed, shared = df.withColumn("_hash", row_hash), F.broadcast(shared)
+    return hashed.join(shared, "_hash", "left_anti").drop("_hash"), hashed.join(shared, "_hash", "left_semi").drop("_hash")
+
+
 def dedup_exact(df: DataFrame, order: str = "source_line") -> DataFrame:
-    """Drop rows equal to an earlier row in every column except `order` (null equals null)."""
+    """Drop rows equal to an earlier row in every column except `order` (null equals null).
+
+    Only rows that may have an equal are compared, so unique rows stay where they are.
+    """
     data = [c for c in df.columns if c != order]
-    kept = df.groupBy(*data).agg(F.min(order).alias(order))
-    return kept.select(*df.columns)
+    unique, others = split_by_hash(df, data)
+    return unique.unionByName(others.groupBy(*data).agg(F.min(order).alias(order)))
 
 
 def keep_first_encounter(df: DataFrame, order: str = "source_line") -> DataFrame:

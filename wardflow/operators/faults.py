@@ -216,30 +216,51 @@ def inject_duplicates(df: DataFrame, seed: int = 42, rate: float = R.DUPLICATE_R
     return df.unionByName(rows), copies
 
 
-def inject_swaps(df: DataFrame, seed: int = 42, rate: float = R.SWAP_RATE, key: str = "source_line",
-                 pairs: Sequence[tuple[str, str, str]] = (("dates", "admit_date", "discharge_date"),
-                                                          ("names", "first_name", "last_name"))):
-    """Swap the two dates on ceil(k/2) and the two names on the rest of exactly k = floor(N * rate) rows.
+SWAPPED = (("dates", "admit_date", "discharge_date"), ("names", "first_name", "last_name"))
+
+
+def choose_swaps(df: DataFrame, seed: int = 42, rate: float = R.SWAP_RATE, key: str = "source_line") -> DataFrame:
+    """Add `swap_type`: dates on ceil(k/2) and names on the rest of exactly k = floor(N * rate) rows, else null."""
+    k = math.floor(df.count() * rate)
+    d, (dates, chosen) = choose_rows(df, seed, "swap", [math.ceil(k / 2), k], key)
+    return d.withColumn("swap_type", F.when(dates, "dates").when(chosen, "names")).drop("_u")
+
+
+def swap_values(df: DataFrame) -> DataFrame:
+    """Exchange the two values that a row's `swap_type` names."""
+    exprs = {}
+    for name, a, b in SWAPPED:
+        hit = _true(F.col("swap_type") == name)
+        exprs |= {a: F.when(hit, F.col(b)).otherwise(F.col(a)), b: F.when(hit, F.col(a)).otherwise(F.col(b))}
+    return df.withColumns(exprs)
+
+
+def inject_swaps(df: DataFrame, seed: int = 42, rate: float = R.SWAP_RATE, key: str = "source_line"):
+    """Swap the two dates or the two names of chosen rows.
 
     Returns (table with swapped values, chosen rows as (source_line, swap_type)).
     """
-    n = df.count()
-    k = math.floor(n * rate)
-    half = math.ceil(k / 2)
-    d, (first_half, all_k) = choose_rows(df, seed, "swap", [half, k], key)
-    kind = F.when(first_half, F.lit(pairs[0][0])).when(all_k, F.lit(pairs[1][0]))
-    d = d.withColumn("_swap", kind)
-    exprs = {}
-    for name, a, b in pairs:
-        hit = _true(F.col("_swap") == name)
-        exprs[a] = F.when(hit, F.col(b)).otherwise(F.col(a))
-        exprs[b] = F.when(hit, F.col(a)).otherwise(F.col(b))
-    swapped = d.withColumns(exprs)
-    chosen = d.where(F.col("_swap").isNotNull()).select(key, F.col("_swap").alias("swap_type"))
-    return swapped.drop("_u", "_swap"), chosen
+    d = choose_swaps(df, seed, rate, key)
+    return swap_values(d).drop("swap_type"), d.where("swap_type is not null").select(key, "swap_type")
 
 
 def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "source_line") -> DataFrame:
     """Positions 1..N in a seeded random order: (key, position)."""
     d = df.select(key, uniform(seed, "shuffle", key).alias("_u"))
     return ids_by_draw(d, "_u", "position", key).select(key, "position")
+
+
+def plan_rows(df: DataFrame, stage: str, seed: int = 42, duplicate_rate: float = R.DUPLICATE_RATE, swap_rate: float = R.SWAP_RATE,
+              key: str = "source_line") -> DataFrame:
+    """Copies, swaps and a new order together, decided on the keys alone.
+
+    One row for each row of the table to be: `read_key`, the row it is read from, its own key,
+    the `swap_type` done to it, if any, and its `position`. Copies get keys of their own first,
+    so they can be swapped as well. The plan's rows before the last two choices are written to `stage`.
+    """
+    keys = df.select(key)
+    _, copies = inject_duplicates(keys, seed, duplicate_rate, key)
+    rows = keys.select(F.col(key).alias("read_key"), key).unionByName(copies.select(F.col("copied_source_line").alias("read_key"), F.col("new_source_line").alias(key)))
+    rows.write.parquet(stage)
+    rows = df.sparkSession.read.parquet(stage)
+    return choose_swaps(rows, seed, swap_rate, key).join(shuffle_rows(rows, seed, key), key)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import rules as R
 from wardflow.functions.dates import parse_iso_date, year_month
+from wardflow.functions.hashing import pseudonym
 from wardflow.operators.clean import std_department, std_payer
+from wardflow.operators.dedup import split_by_hash
 from wardflow.schema import REQUIRED_COLUMNS
 
 
@@ -65,9 +67,10 @@ def missing_profile(df: DataFrame, columns: Sequence[str], k: int = 15) -> DataF
             .orderBy(F.desc("missing"), F.asc("column_name")).limit(k))
 
 
-def duplicate_rows(df: DataFrame, columns: Sequence[str]) -> Column:
+def duplicate_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows beyond the first of each group of identical rows (null equals null), as an aggregate."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
+    _, others = split_by_hash(df.select(*columns), columns)
+    return others.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
 
 
 def duplicate_count(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -98,6 +101,21 @@ def reidentification_risk(patients: DataFrame) -> DataFrame:
     return sizes.withColumn("patients", F.col("group_size") * F.col("groups"))
 
 
+def pseudonym_collisions(df: DataFrame, lengths: Sequence[int] = range(4, 17), salt: str = "", patient: str = "patient_id") -> DataFrame:
+    """How many patients pseudonyms of each length would merge, to choose one that is safe.
+
+    `merged_patients` share their pseudonym with another patient, and `largest_group` is the most
+    patients with the same one. Every length has a row, also without any patients.
+    """
+    digests = df.where(F.col(patient).isNotNull()).select(patient).distinct().select(pseudonym(patient, max(lengths), salt).alias("digest"))
+    sizes = F.explode(F.array(*map(F.lit, lengths))).alias("length")
+    groups = digests.select("digest", sizes).groupBy("length", F.expr("substring(digest, 1, length)").alias("pseudonym")).agg(F.count(F.lit(1)).alias("n"))
+    found = groups.groupBy("length").agg(F.sum("n").alias("patients"), F.count(F.lit(1)).alias("pseudonyms"),
+                                         F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("merged_patients"), F.max("n").alias("largest_group"))
+    every = df.sparkSession.createDataFrame([(n,) for n in lengths], "length int")
+    return every.join(found, "length", "left").fillna(0)
+
+
 def value_counts(df: DataFrame, column: str, k: int | None = None) -> DataFrame:
     """Non-null values by frequency (ties by value), with 1-based rank; top k if given.
 

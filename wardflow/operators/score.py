@@ -70,20 +70,17 @@ def estimate_charges(df: DataFrame, procedures: DataFrame) -> DataFrame:
     """source_line and expected_charges = (base * (1 + 0.295 * stay) + procedure prices) * admit-type
     multiplier, half-even to cents; null when the stay is unknown.
 
-    Procedure items are exploded and priced by a join with the catalog, then
-    summed back per row in a single narrow aggregation keyed by source_line.
+    Encounters often list the same procedures, so each distinct list is priced once.
     """
     m = F.lit(1.0)
     for t, f in R.ADMIT_TYPE_MULTIPLIER.items():
         m = F.when(F.col("admit_type") == t, F.lit(f)).otherwise(m)
-    rows = df.select("source_line", base_charge(strip_ws("department")).alias("_base"),
-                     F.col("length_of_stay_days").alias("_los"), m.alias("_m"),
-                     F.explode_outer(F.when(F.size(split_list("procedure_codes")) > 0, split_list("procedure_codes"))).alias("_code"))
-    prices = procedures.select(F.col("cpt_code").alias("_code"), F.col("price_usd").alias("_price"))
-    priced = rows.join(prices, "_code", "left")
-    per_row = priced.groupBy("source_line", "_base", "_los", "_m").agg(F.sum(F.coalesce("_price", F.lit(0.0))).alias("_procs"))
-    expected = (F.col("_base") * (F.lit(1.0) + F.lit(R.CHARGE_PER_STAY_DAY) * F.col("_los")) + F.col("_procs")) * F.col("_m")
-    return per_row.select("source_line", F.bround(expected, 2).alias("expected_charges"))
+    lists = df.select(F.col("procedure_codes").alias("_list")).distinct()
+    items = lists.select("_list", F.explode(split_list("_list")).alias("cpt_code")).join(procedures.select("cpt_code", "price_usd"), "cpt_code")
+    priced = items.groupBy("_list").agg(F.sum("price_usd").alias("_procs"))
+    stay = F.lit(1.0) + F.lit(R.CHARGE_PER_STAY_DAY) * F.col("length_of_stay_days")
+    expected = (base_charge(strip_ws("department")) * stay + F.coalesce("_procs", F.lit(0.0))) * m
+    return df.join(priced, df["procedure_codes"] == priced["_list"], "left").select("source_line", F.bround(expected, 2).alias("expected_charges"))
 
 
 def seasonal_weights(catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wardflow.functions.hashing import pseudonym
+from wardflow.functions.hashing import PSEUDONYM_LENGTH, pseudonym
 from wardflow.functions.text import blank_to_null
 from wardflow.operators import audit
 from wardflow.operators import clean as C
@@ -80,8 +80,8 @@ def clean_ed_visits(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_ed_visits(raw(spark, folder)).select("source_line", "ed_visits_past_6mo")
 
 
-def pseudonymize_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return raw(spark, folder).select("source_line", pseudonym("patient_id").alias("research_id"))
+def pseudonymize_patients(spark: SparkSession, folder: str, length: int = PSEUDONYM_LENGTH, salt: str = "") -> DataFrame:
+    return raw(spark, folder).select("source_line", pseudonym("patient_id", length, salt).alias("research_id"))
 
 
 def write_clean(clean: DataFrame, out_dir: str) -> str:
@@ -94,31 +94,33 @@ def write_clean(clean: DataFrame, out_dir: str) -> str:
     return parquet_path
 
 
-def clean_encounters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def clean_encounters(spark: SparkSession, folder: str, out_dir: str | None = None, length: int = PSEUDONYM_LENGTH, salt: str = "") -> DataFrame:
     """Whole cleaning job: check required columns, deduplicate, clean, de-identify, write.
 
     Stops before writing if a required column is missing. Writes the clean table as
     Parquet and CSV (neither holds patient_id, names or birth date), logs how many values
-    each rule changed, and returns the written table.
+    each rule changed, and returns the written table. The rules' changes are counted while the
+    table is written. `length` and `salt` are those of the patients' pseudonyms.
     """
     source = spark.read.parquet(table_path(folder, "raw_encounters"))
     require_columns({"raw_encounters": source})
     raw_df = raw(spark, folder)
     out_dir = out_dir or run_dir(spark, "clean_encounters")
-    path = write_clean(C.clean_encounters(raw_df), out_dir)
-    audit_rules(raw_df).write.mode("overwrite").parquet(f"{out_dir}/cleaning_audit.parquet")
+    kept, changes = audit.observe_rules(keep_first_encounter(raw_df))
+    path = write_clean(C.clean_rows(kept, length=length, salt=salt), out_dir)
+    audit.audit_report(raw_df, changes.get).write.mode("overwrite").parquet(f"{out_dir}/cleaning_audit.parquet")
     for row in spark.read.parquet(f"{out_dir}/cleaning_audit.parquet").orderBy("step", "column_name").collect():
         log.info("rule %s on %s changed %d values", row["rule"], row["column_name"], row["changed"])
     return spark.read.parquet(path)
 
 
-def clean_csv_delivery(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def clean_csv_delivery(spark: SparkSession, path: str, out_dir: str | None = None, length: int = PSEUDONYM_LENGTH, salt: str = "") -> DataFrame:
     """The cleaning job for encounters delivered as header CSV files under `path`.
 
     The first row of an encounter is the first in file order. Stops before cleaning if a file
     lacks a required column. Writes the clean table as Parquet and CSV and returns it.
     """
-    clean = C.clean_encounters(read_raw_csv(spark, path)).drop("source_line")
+    clean = C.clean_rows(keep_first_encounter(read_raw_csv(spark, path)), length=length, salt=salt).drop("source_line")
     return spark.read.parquet(write_clean(clean, out_dir or run_dir(spark, "clean_csv_delivery")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from wardflow.plans.inputs import raw
 from wardflow.runtime import run_dir
 
 SEED = 42
+#: Rows of a file of a table that is written in a new order.
+ROWS_PER_FILE = 250_000
 
 
 def _write(dirty: DataFrame, ledger: DataFrame, job: str) -> DataFrame:
@@ -69,10 +73,11 @@ def inject_swaps(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/swaps.parquet")
 
 
-def write_in_order(df: DataFrame, positions: DataFrame, path: str, key: str = "source_line") -> None:
-    """Write the table sorted by a new row order, with the position as a fresh row-order key."""
-    ordered = df.join(positions, key).withColumnRenamed("position", "row_order")
-    ordered.repartitionByRange("row_order").sortWithinPartitions("row_order").write.mode("overwrite").parquet(path)
+def write_in_position(df: DataFrame, n: int, path: str) -> None:
+    """Write n rows in their `row_order` from 1 to n, as many to each file."""
+    files = max(1, -(-n // ROWS_PER_FILE))
+    part = ((F.col("row_order") - 1) * files / F.lit(n)).cast("int")
+    df.repartitionById(files, part).sortWithinPartitions("row_order").write.parquet(path)
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +86,10 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     positions = Fa.shuffle_rows(r, SEED)
     positions.write.mode("overwrite").parquet(f"{out}/positions.parquet")
     stored = spark.read.parquet(f"{out}/positions.parquet")
-    write_in_order(r, stored, f"{out}/table.parquet")
+    write_in_position(r.join(stored, "source_line").withColumnRenamed("position", "row_order"), stored.count(), f"{out}/table.parquet")
     return stored
 
 
-
 def dirty_encounters_with_ledger(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Plant cell faults, copies and swaps at the source's rates; write the dirty table in a new
     seeded order and the ledger; return the number of logged cells per issue type."""
@@ -103,23 +107,18 @@ def dirty_encounters_with_ledger(spark: SparkSession, folder: str, seed: int = S
         F.when(times & (charge * 100.0 != charge), F.struct(F.lit("charge_times_100").alias("issue_type"), charge.cast("string").alias("details"))),
         F.when(neg & (charge != 0), F.struct(F.lit("negative_charge").alias("issue_type"), charge.cast("string").alias("details")))),
         lambda x: x.isNotNull())))
-    step2 = step1.withColumn("total_charges_usd", new_charge)
-    step2.write.mode("overwrite").parquet(f"{out}/stage_cells.parquet")
-    step2 = spark.read.parquet(f"{out}/stage_cells.parquet")
-    step3, copies = Fa.inject_duplicates(step2, seed)
-    dup_ledger = copies.select(F.col("new_source_line").alias("row_key"), F.lit("duplicate_row").alias("issue_type"),
-                               F.concat(F.lit("copy of source_line "), F.col("copied_source_line").cast("string")).alias("details"))
-    step3.write.mode("overwrite").parquet(f"{out}/stage_copies.parquet")
-    step3 = spark.read.parquet(f"{out}/stage_copies.parquet")
-    step4, swaps = Fa.inject_swaps(step3, seed)
-    swap_ledger = swaps.select(F.col("source_line").alias("row_key"), F.concat(F.lit("swapped_"), "swap_type").alias("issue_type"),
-                               F.when(F.col("swap_type") == "dates", "admit_date <-> discharge_date")
-                                .otherwise("first_name <-> last_name").alias("details"))
-    ledger = ledger1.unionByName(amount_ledger).unionByName(dup_ledger).unionByName(swap_ledger)
-    ledger.write.mode("overwrite").parquet(f"{out}/ledger.parquet")
-    step4.write.mode("overwrite").parquet(f"{out}/stage_swaps.parquet")
-    swapped = spark.read.parquet(f"{out}/stage_swaps.parquet")
-    positions = Fa.shuffle_rows(swapped, seed)
-    write_in_order(swapped, positions, f"{out}/dirty_encounters.parquet")
-    stored = spark.read.parquet(f"{out}/ledger.parquet")
-    return stored.groupBy("issue_type").agg(F.count(F.lit(1)).alias("cells"))
+    Fa.plan_rows(base, f"{out}/keys", seed).write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    table = step1.withColumn("total_charges_usd", new_charge).withColumnRenamed("source_line", "read_key").join(plan, "read_key")
+    table = Fa.swap_values(table).select(*base.columns, F.col("position").alias("row_order"))
+    write_in_position(table, plan.count(), f"{out}/dirty_encounters.parquet")
+
+    copies = plan.where("read_key <> source_line").select(
+        F.col("source_line").alias("row_key"), F.lit("duplicate_row").alias("issue_type"), F.concat(F.lit("copy of source_line "), "read_key").alias("details"))
+    stored = spark.read.parquet(f"{out}/dirty_encounters.parquet").join(plan.where("swap_type is not null").select("source_line", "swap_type"), "source_line")
+    # The stored values are swapped, so each column's original is the other's.
+    original = [F.when(F.col("swap_type") == kind, F.concat(F.lit(f"{a} "), F.coalesce(F.col(b), F.lit("null")), F.lit(f", {b} "), F.coalesce(F.col(a), F.lit("null"))))
+                for kind, a, b in Fa.SWAPPED]
+    swaps = stored.select(F.col("source_line").alias("row_key"), F.concat(F.lit("swapped_"), "swap_type").alias("issue_type"), F.coalesce(*original).alias("details"))
+    reduce(DataFrame.unionByName, [ledger1, amount_ledger, copies, swaps]).write.parquet(f"{out}/ledger.parquet")
+    return spark.read.parquet(f"{out}/ledger.parquet").groupBy("issue_type").agg(F.count(F.lit(1)).alias("cells"))

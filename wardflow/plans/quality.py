@@ -77,5 +77,9 @@ def charge_quantiles_by_department(spark: SparkSession, folder: str) -> DataFram
     return Q.charge_quantiles(kept, std_department("department"), F.when(charge <= 10_000_000, charge))
 
 
+def pseudonym_collisions(spark: SparkSession, folder: str, salt: str = "") -> DataFrame:
+    return Q.pseudonym_collisions(raw(spark, folder), salt=salt)
+
+
 def ledger_cleaning_recall(spark: SparkSession, folder: str) -> DataFrame:
     return A.ledger_cleaning_recall(raw(spark, folder), table(spark, folder, "issue_log"))

@@ -711,3 +711,12 @@ numbered AS (
   FROM kept k FULL JOIN delivered e ON k.patient_id = e.patient_id AND k.admit_date = e.admit_date)
 SELECT encounter_id, substr(sha256(patient_id), 1, 12), {PARSE.format(c='admit_date')}, status FROM numbered
 """
+
+PSEUDONYM_COLLISIONS_SQL = """
+WITH patients AS (SELECT DISTINCT sha256(patient_id) AS digest FROM raw_encounters WHERE patient_id IS NOT NULL),
+lengths AS (SELECT unnest(generate_series(4, 16)) AS length),
+pseudonyms AS (SELECT length, substr(digest, 1, CAST(length AS INTEGER)) AS pseudonym, count(*) AS n FROM lengths, patients GROUP BY ALL)
+SELECT CAST(length AS INTEGER) AS length, CAST(coalesce(sum(n), 0) AS BIGINT) AS patients, count(n) AS pseudonyms,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS merged_patients, CAST(coalesce(max(n), 0) AS BIGINT) AS largest_group
+FROM lengths LEFT JOIN pseudonyms USING (length) GROUP BY length
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from wardflow.operators.keys import staged_ids
 from wardflow.plans.inputs import raw, table
 from wardflow.runtime import run_dir
 from wardflow.schema import RAW_SCHEMA
+from wardflow.sources.encounters import read_inferred_csv
 from wardflow.sources.loads import Load, committed, read_loaded
 from wardflow.sources.sinks import count_tables
 
+log = logging.getLogger(__name__)
+
 
 def coerce_for_load(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["age", "visit_number", "length_of_stay_days", "days_to_readmission", "bp_systolic", "bp_diastolic",
@@ -78,7 +83,7 @@ def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str
     keyed = staged_ids(raw_df, f"{run_dir(spark, 'star_stage')}/keyed", "encounter_id", start=max_enc + 1)
     load.append("fact_encounters", conform(S.keyed_facts(keyed, stored["dim_patients"].unionByName(new_patients)), stored["fact_encounters"]))
     for name, rows in [("dim_diagnoses", S.dim_diagnoses(keyed)), ("dim_procedures", S.dim_procedures(keyed)), ("dim_vitals", S.dim_vitals(keyed))]:
-        load.append(name, rows)
+        load.append(name, conform(rows, stored[name]))
     load.commit(label)
     return read_loaded(spark, warehouse, STAR_TABLES)
 
@@ -109,3 +114,25 @@ def load_star_schema(spark: SparkSession, folder: str, warehouse: str | None = N
     open_warehouse(spark, warehouse, table(spark, folder, "warehouse_patients"),
                    table(spark, folder, "warehouse_encounters"))
     return count_tables(load_star(spark, raw(spark, folder), warehouse, label))
+
+
+def load_cleaned_csv(spark: SparkSession, path: str, warehouse: str) -> dict[str, DataFrame]:
+    """Fill a new warehouse from the cleaning job's CSV files, whose column types are found from their rows."""
+    rows, none = read_inferred_csv(spark, path), spark.createDataFrame([], RAW_SCHEMA)
+    patients = S.dim_patients(none)
+    open_warehouse(spark, warehouse, patients, S.fact_encounters(none, patients))
+    tables = load_star(spark, rows, warehouse)
+    for row in count_tables(tables).collect():
+        log.info("%s has %d rows", row["table_name"], row["rows"])
+    return tables
+
+
+def encounter_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each stored encounter with its patient's ZIP code and how many diagnoses and procedures it has."""
+    def count(name: str, column: str) -> DataFrame:
+        return tables[name].groupBy("encounter_id").agg(F.count(F.lit(1)).alias(column))
+
+    facts = tables["fact_encounters"].join(tables["dim_patients"].select("patient_key", "zip_code"), "patient_key", "left")
+    facts = facts.join(count("dim_diagnoses", "diagnoses"), "encounter_id", "left").join(count("dim_procedures", "procedures"), "encounter_id", "left")
+    return facts.select("encounter_id", "patient_key", "zip_code", "admit_date", "department", "primary_dx_code", "total_charges_usd",
+                        F.coalesce("diagnoses", F.lit(0)).alias("diagnoses"), F.coalesce("procedures", F.lit(0)).alias("procedures"))

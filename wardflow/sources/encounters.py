@@ -129,6 +129,29 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: What all values of a column must look like for it to get a type. Numbers are those that keep every
+#: character when they are written again, so codes such as 0212 or 2E10 stay text.
+_TYPES = {
+    "boolean": "^(true|false)$",
+    "bigint": "^(0|-?[1-9][0-9]{0,17})$",
+    "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+(E-?[0-9]+)?)?$",
+}
+
+
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every type inferred (so ZIP codes may arrive as numbers); a missing path fails."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """Header CSV files with column types found from all rows, and `source_line` numbering these in file order.
+
+    A column without values, and dates, stay text. Missing-value tokens become null. Fails if
+    nothing lies at the path or if files have different headers.
+    """
+    records = read_records(spark, path, f"{run_dir(spark, 'csv_records')}/lines")
+    headers = [r["value"] for r in records.where("header").select("value").distinct().limit(2).collect()]
+    if len(headers) != 1:
+        raise SchemaMismatch("the files have different headers" if headers else f"no header in {path}")
+    names = next(csv.reader(headers))
+    values = F.from_csv("value", ", ".join(f"c{i} string" for i in range(len(names))), _CSV_OPTIONS)
+    rows = records.where("not header").select((F.col("number") + 1).alias("source_line"), values.alias("v"))
+    text = missing_tokens_to_null(rows.select("source_line", *[F.col(f"v.c{i}").alias(name) for i, name in enumerate(names)]))
+    fits = text.agg(*[F.every(F.col(f"`{name}`").rlike(pattern)).alias(f"{kind} {i}") for i, name in enumerate(names) for kind, pattern in _TYPES.items()]).first()
+    kinds = [next((kind for kind in _TYPES if fits[f"{kind} {i}"]), "string") for i in range(len(names))]
+    return text.select("source_line", *[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in zip(names, kinds, strict=True)])
