@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def expected_manifest(rows, changed):
             folded = leaf(changed(row))
             for left, right in path + rest:
                 folded = digest(left, folded, right)
-            out.append((row[0], leaf(row), subroot, root, "".join(a + b for a, b in path + rest), folded))
+            out.append((row[0], leaf(row), subroot, root, digest(*(a + b for a, b in path + rest)), folded))
     return out
 
 
@@ -135,11 +136,12 @@ def test_manifest_matches_hashing_lists(spark, tmp_path, sizes):
             rows.append((None if number % 50 == 3 else number // 2, random.choice(["web", None]), lang, number % 7, random.choice(["Text É", None, "", "plain", "A\nb"])))
     rows += rows[:1]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id bigint, source string, lang string, n_chars int, text string, hash string, size int").repartition(5)
-    lower = manifest.leaf_hash([F.translate("text", manifest.CAPITALS, manifest.CAPITALS.lower()) if c == "text" else docs[c] for c in manifest.COLUMNS])
-    found = manifest.build_manifest(docs, str(tmp_path), carry={"changed": lower}).withColumn("folded", manifest.fold(F.col("changed"), F.col("proof")))
-    got = [(r["doc_id"], r["leaf"], r["subroot"], r["root"], "".join(x["left"] + x["right"] for x in r["proof"]), r["folded"]) for r in found.collect()]
+    docs = docs.withColumn("received", F.translate("text", ascii_uppercase, ascii_lowercase))  # a copy that lost its capitals, made up for the test
+    found = manifest.verify_rows(docs, str(tmp_path), {"text": "received"}).collect()
+    got = [tuple(r)[:6] for r in found]
     want = expected_manifest(rows, lambda r: (*r[:4], r[4] and re.sub("[A-Z]", lambda m: m[0].lower(), r[4])))
     assert sorted(got, key=str) == sorted(want, key=str)
+    assert all(r["verified"] == (r["folded_root"] == r["root"]) for r in found)
 
 
 def test_manifest_of_no_rows(spark, tmp_path):

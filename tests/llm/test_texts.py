@@ -3,6 +3,8 @@
 import base64
 import os
 import random
+import time
+import uuid
 from collections import Counter
 from zlib import crc32
 
@@ -175,6 +177,28 @@ def test_random_keys_of_every_alphabet_and_length_are_found(name):
         assert sum(secrets.chance_as_text(k) < 0.001 for k in keys) > least * len(keys)
 
 
+def test_record_names_and_encoded_text_are_not_keys():
+    random.seed(9)
+    uuids = [str(uuid.UUID(int=random.getrandbits(128))) for _ in range(300)]
+    texts = [base64.b64encode(" ".join(random.choices("the patient went home after some days".split(), k=9)).encode()).decode() for _ in range(300)]
+    assert not any(secrets.chance_as_text(t) < 0.001 for t in uuids + texts)
+
+
+def seconds(function, *args):
+    start = time.process_time()
+    function(*args)
+    return time.process_time() - start
+
+
+def test_long_texts_take_time_in_proportion(encoder):
+    random.seed(10)
+    run = "".join(random.choices("abcdefgh", k=200_000))
+    encoder.encode(run[:1000])
+    assert seconds(encoder.encode, run) < 4 * seconds(encoder.encode, run[:100_000]) + 0.2
+    keys = [f"{random.getrandbits(160):040x}" for _ in range(40_000)]  # made up for the test
+    assert seconds(secrets.find_secrets, " ".join(keys)) < 4 * seconds(secrets.find_secrets, " ".join(keys[:20_000])) + 0.2
+
+
 @pytest.mark.parametrize("case", [str.lower, str.upper])
 def test_joined_words_of_one_case_are_not_keys(case):
     random.seed(8)

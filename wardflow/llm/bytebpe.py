@@ -56,6 +56,7 @@ class ByteBPE:
             self.matcher.add_word(token.decode("latin-1"), ranks[token])
         self.matcher.make_automaton()
         self.lengths = list(map(len, self.tokens))
+        self.longest = max(self.lengths)
         #: For each token the longest other token that it begins with, or -1.
         self.shorter = {ranks[t]: next((ranks[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in made), -1) for t in made}
 
@@ -93,9 +94,9 @@ class ByteBPE:
         if piece in self.ranks:
             return [self.ranks[piece]]
         letters, n = piece.decode("latin-1"), len(piece)
-        match, lengths, shorter, compatible = self.matcher.iter_long, self.lengths, self.shorter, self.compatible
+        match, lengths, shorter, compatible, longest = self.matcher.iter_long, self.lengths, self.shorter, self.compatible, self.longest
         found, at, last, dead = [], 0, -1, set()
-        token = next(match(letters))[1]
+        token = next(match(letters[:longest]))[1]  # the matcher copies what it gets, so it gets no more than a token
         while True:
             end = at + lengths[token]
             if end not in dead:
@@ -106,7 +107,7 @@ class ByteBPE:
                     found.append(token)
                     if end == n:
                         return found
-                    at, last, token = end, token, next(match(letters, end))[1]
+                    at, last, token = end, token, next(match(letters[end:end + longest]))[1]
                     continue
             token = shorter[token]
             while token < 0:  # nothing fits here: the token before must be a shorter one

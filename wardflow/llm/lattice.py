@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import tables
 from wardflow.llm.components import connected_components
+from wardflow.llm.skew import look_up
 from wardflow.runtime import run_dir
 
 #: Smallest cosine of linked vectors.
@@ -152,11 +153,12 @@ def near_duplicates(embeddings: DataFrame, path: str, cosine: float = COSINE, ve
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     groups = members.join(smallest, "component").select("key", "component_id")
     found = links.groupBy("key").agg(F.sum("links").alias("links"))
-    named = (vectors.select("hash", "label", "vector", "key", "copies").join(found, "key", "left").join(groups, "key")
-             .select(F.col("hash").alias("h"), F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"))
-    same = F.col("usable") & (F.col("hash") == F.col("h")) & (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v"))
+    named = vectors.select("hash", "label", "vector", "key", "copies").join(found, "key", "left").join(groups, "key")
+    named.select("hash", "label", "vector", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id").write.parquet(f"{path}/named")
+    linked = look_up(rows.where("usable"), spark.read.parquet(f"{path}/named"), ["hash", "label", "vector"], n="copies").select("vec_id", "n_links", "component_id")
+    alone = rows.where("not usable").select("vec_id", F.lit(0).alias("n_links"), F.lit(None).cast("long").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(named, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.equal_null("vec_id", component).alias("kept"))
+    return linked.unionByName(alone).select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.equal_null("vec_id", component).alias("kept"))
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,16 +13,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm import tables
-from wardflow.runtime import run_dir
-
 #: Nodes that are hashed to one of the next level.
 FANOUT = 8
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def leaf_hash(columns: list[Column]) -> Column:
@@ -129,12 +125,15 @@ def build_manifest(docs: DataFrame, path: str, columns: tuple[str, ...] = COLUMN
     return found.select("doc_id", F.col("hash").alias("leaf"), "subroot", F.lit(root and root["hash"]).cast("string").alias("root"), "proof", *(carry or {}))
 
 
-def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A manifest of `documents`, checked against a copy of the table in which a third of the texts lost their capitals."""
-    docs = tables.read(spark, folder, "documents")
-    changed = F.when(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 3 == 0, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(docs["text"])
-    copy = leaf_hash([changed if c == "text" else docs[c] for c in COLUMNS])
-    found = build_manifest(docs, run_dir(spark, "manifest"), carry={"copy_leaf": copy})
+def verify_rows(docs: DataFrame, path: str, received: dict[str, str], columns: tuple[str, ...] = COLUMNS, group: str = "lang", key: str = "doc_id") -> DataFrame:
+    """Whether each row, as someone else has received it, still belongs to the dataset.
+
+    `received` names the columns with the received values of those in `columns` that may differ.
+    Returns `doc_id`, `leaf`, `subroot` and `root` of the dataset, `proof_sha256` over the
+    siblings from the leaf to the root, `folded_root`, to which the received row and these
+    siblings lead, and `verified`. Nulls and repeated rows are treated as in `build_manifest`.
+    """
+    found = build_manifest(docs, path, columns, group, key, {"received_leaf": leaf_hash([docs[received.get(c, c)] for c in columns])})
     siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["left"], run["right"])), "")
-    found = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), fold(F.col("copy_leaf"), F.col("proof")).alias("folded_root"))
+    found = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), fold(F.col("received_leaf"), F.col("proof")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -10,7 +10,10 @@ discoveries in each document, with more weight on longer tokens.
 
 from __future__ import annotations
 
+import base64
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from math import erfc, sqrt
 from typing import NamedTuple
 
@@ -29,6 +32,9 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: "=" only ends a token, as padding, so that the name and the value of an assignment are judged apart.
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Names of records, not keys, although most of their digits are random.
+UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+PRINTED = bytes(range(32, 127)) + b"\t\n\r"
 #: Alphabets of the encodings that keys are written in, the narrowest first.
 ENCODINGS = {
     "decimal": "0123456789",
@@ -82,8 +88,22 @@ def below(z: float) -> float:
     return erfc(-z / sqrt(2)) / 2
 
 
+def encodes_text(token: str) -> bool:
+    """Whether a token is readable text in base64; that of a random key is not, but for one in millions."""
+    core = token.rstrip("=")
+    if len(core) % 4 == 1:
+        return False
+    raw = base64.b64decode(core.replace("-", "+").replace("_", "/") + "=" * (-len(core) % 4))
+    return raw.isascii() and not raw.translate(None, PRINTED)
+
+
 def chance_as_text(token: str) -> float:
-    """Probability that ordinary writing looks at least as random as the token; 1 if the token isn't random."""
+    """Probability that ordinary writing looks at least as random as the token; 1 if the token isn't random.
+
+    UUIDs and readable text in base64 aren't.
+    """
+    if UUID.fullmatch(token) or encodes_text(token):
+        return 1.0
     core = token.strip("=").replace("-", "").replace("_", "")
     alphabet = next((a for a in ENCODINGS.values() if not set(core) - set(a)), "")
     n, k = len(core), len(alphabet)
@@ -115,7 +135,9 @@ def chance_as_text(token: str) -> float:
 def random_tokens(text: str, known: list[Span]) -> list[Span]:
     """Spans of tokens that look random, other than those that touch a known span."""
     spans = [m.span() for m in TOKEN.finditer(text)]
-    spans = [(a, b) for a, b in spans if not any(a < s.end and s.start < b for s in known)]
+    ends = list(accumulate((s.end for s in known), max))  # known spans are in order, so these are as well
+    starts = [s.start for s in known]
+    spans = [(a, b) for a, b in spans if bisect_right(ends, a) >= bisect_left(starts, b)]
     if not spans:
         return []
     length = np.array([b - a for a, b in spans])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm import tables
@@ -70,7 +70,7 @@ def assign(items: DataFrame, directory: DataFrame) -> DataFrame:
     bits = int(directory.agg(F.coalesce(F.expr("percentile_approx(depth, 0.9)"), F.lit(0)).alias("bits")).first()["bits"])
     place = F.expr(f"""explode(if(depth >= {bits}, array(shiftrightunsigned(node, depth - {bits})),
                    sequence(shiftleft(node, {bits} - depth), shiftleft(node + 1, {bits} - depth) - 1)))""")
-    index = directory.where("depth is not null").select("depth", "node", place.alias("place"))
+    index = directory.where("depth is not null").select("*", place.alias("place"))
     here = (F.shiftrightunsigned("hash", HASH_BITS - bits) == F.col("place")) & F.expr(f"shiftrightunsigned(hash, {HASH_BITS} - depth) = node")
     return items.join(index, here).drop("place")
 
@@ -94,7 +94,7 @@ def spread_hot(rows: DataFrame, path: str, limit: int) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the documents to shards of at most `limit` bytes of text and return the directory.
 
-    Each shard is one folder `<path>/documents/shard=b<bits>` with one file. A null text has no
+    Each shard is one folder `<path>/documents/shard=b<bits>` with one file, written by a task of its own. A null text has no
     bytes. Rows that repeat an id stay together if they fit in a shard, as do rows without one.
     Only a single text over the limit exceeds it. Columns named `shard` are replaced.
     """
@@ -104,8 +104,10 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: s
     build_directory(rows.select("hash", "size"), limit).write.parquet(f"{path}/directory")
     directory = spark.read.parquet(f"{path}/directory")
     bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(node), depth, '0')"))
-    named = assign(rows.drop("size"), directory).select("row.*", F.concat(F.lit("b"), bits).alias("shard"))
-    named.repartition("shard").write.partitionBy("shard").parquet(f"{path}/documents")
+    tasks = directory.select("depth", "node", (F.row_number().over(Window.orderBy("depth", "node")) - 1).alias("task"))  # a short row for each shard
+    named = assign(rows.drop("size"), tasks).select("row.*", F.concat(F.lit("b"), bits).alias("shard"), F.struct("task").alias("shard_task"))
+    named = named.repartitionById(max(directory.count(), 1), F.col("shard_task.task")).select(*[c for c in docs.columns if c != "shard"], "shard")
+    named.write.partitionBy("shard").parquet(f"{path}/documents")
     return directory
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import tables
 from wardflow.llm.components import connected_components
+from wardflow.llm.skew import look_up
 from wardflow.runtime import run_dir
 
 BITS = 64
@@ -147,7 +148,7 @@ def near_duplicates(docs: DataFrame, path: str, shingle: int = SHINGLE, distance
     spark = docs.sparkSession
     fingerprints(docs, shingle, doc_id, text).write.parquet(f"{path}/documents")
     documents = spark.read.parquet(f"{path}/documents")
-    documents.groupBy("print").agg(F.min("doc_id").alias("first")).write.parquet(f"{path}/prints")
+    documents.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/prints")
     prints = spark.read.parquet(f"{path}/prints")
     connected_components(similar_pairs(prints, distance), f"{path}/links").write.parquet(f"{path}/linked")
     linked = spark.read.parquet(f"{path}/linked")
@@ -155,8 +156,8 @@ def near_duplicates(docs: DataFrame, path: str, shingle: int = SHINGLE, distance
     smallest = member.unionByName(prints.join(linked.select("component").distinct(), F.col("print") == F.col("component")).select("print", "component", "first"))
     names = smallest.groupBy("component").agg(F.min("first").alias("smallest"))
     grouped = smallest.join(names, "component").select("print", "smallest")
-    classes = prints.join(grouped, "print", "left").select("print", F.coalesce("smallest", "first").alias("component_id"))
-    return documents.join(classes, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    prints.join(grouped, "print", "left").select("print", "n", F.coalesce("smallest", "first").alias("component_id")).write.parquet(f"{path}/classes")
+    return look_up(documents, spark.read.parquet(f"{path}/classes"), ["print"]).select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
