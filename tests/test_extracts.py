@@ -32,6 +32,19 @@ def test_stream_survives_restart(spark, sf001):
     assert got == batch_latest(ex)
 
 
+def test_older_updates_are_not_read_after_the_whole_table_was_written(spark, tiny, tmp_path, monkeypatch):
+    from wardflow.streaming import extracts as stream
+
+    monkeypatch.setattr(stream, "WHOLE_EVERY", 2)
+    ex = extracts(spark, tiny)
+    for part in range(5):
+        ex.where(F.col("extract_id") % 5 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        out = run_extract_stream(spark, str(tmp_path / "in"), str(tmp_path / "latest"), str(tmp_path / "progress"))
+    assert {(x["patient_id"], x["admit_date"]): (x["versions"], x["extracted_at"]) for x in out.collect()} == batch_latest(ex)
+    read = {f.split("/latest/")[1].rsplit("/", 1)[0] for f in stream.read_latest(spark, str(tmp_path / "latest")).inputFiles()}
+    assert read == {"whole/3", "batches/4"}
+
+
 def test_upsert_is_idempotent(spark, sf001):
     base, ex = raw(spark, sf001), extracts(spark, sf001)
     table_dir = tempfile.mkdtemp(prefix="upsert-", dir=spark.conf.get("spark.checkpoint.dir")) + "/t"

@@ -21,6 +21,10 @@ CASES = {
     "visits_per_patient": (quality.visits_per_patient, sql.VISITS_PER_PATIENT_SQL),
     "mean_and_max_visits": (quality.mean_and_max_visits, sql.MEAN_AND_MAX_VISITS_SQL),
     "reidentification_risk": (quality.reidentification_risk, sql.REIDENTIFICATION_RISK_SQL),
+    "comorbidity_pairs": (cleaning.comorbidity_pairs, sql.COMORBIDITY_PAIRS_SQL),
+    "reconcile_medications": (readmissions.reconcile_medications, sql.RECONCILE_MEDICATIONS_SQL),
+    "list_corrections": (extracts.list_corrections, sql.LIST_CORRECTIONS_SQL),
+    "repair_encounters": (cleaning.repair_encounters, sql.REPAIR_ENCOUNTERS_SQL),
     "pseudonym_collisions": (quality.pseudonym_collisions, sql.PSEUDONYM_COLLISIONS_SQL),
     "length_of_stay_outliers": (stays.length_of_stay_outliers, sql.LENGTH_OF_STAY_OUTLIERS_SQL),
     "daily_census": (stays.daily_census, sql.DAILY_CENSUS_SQL),

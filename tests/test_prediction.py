@@ -1,12 +1,18 @@
 """The readmission model and the stream of readmission alerts, on small changes to real-looking tables."""
 
+from itertools import product
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rows import raw_rows
 from wardflow.operators import predict
+from wardflow.operators.clean import clean_encounters
 from wardflow.operators.dedup import keep_first_encounter
-from wardflow.plans import scoring
+from wardflow.operators.predict import fit_odds
+from wardflow.operators.release import COLUMNS as release_columns
+from wardflow.plans import cleaning, readmissions, scoring
 from wardflow.plans.inputs import raw, table
 from wardflow.streaming.alerts import watch_readmissions
 
@@ -39,3 +45,40 @@ def test_alerts_need_no_order_of_arrival(spark, tmp_path):
             alerts = {(r[0], str(r[1]), str(r[2]), r[3]) for r in found.collect()}
             a = ("A", "2024-02-02", "2024-01-03", 30)
             assert alerts == ({a} if number == 2 else {a, ("B", "2024-03-20", "2024-03-12", 8)})
+
+
+def test_odds_satisfy_the_likelihood_equations():
+    rng = np.random.default_rng(1)
+    x = np.c_[np.ones(64), np.array(list(product((0, 1), repeat=6)))].astype(float)
+    n = rng.integers(20, 900, 64).astype(float)
+    hits = rng.binomial(n.astype(int), 1 / (1 + np.exp(2 - x @ np.array([0, .5, -.3, .2, 1, 0, .1])))).astype(float)
+    hits[x[:, 6] == 1] = 0  # the last factor excludes a readmission, so its odds have no finite estimate
+    b, error = fit_odds(x, n, hits)
+    assert np.isnan(b[6]) and np.isfinite(b[:6]).all() and (error[:6] > 0).all()
+    rest = x[:, 6] == 0
+    share = 1 / (1 + np.exp(-x[rest][:, :6] @ b[:6]))
+    assert np.abs(x[rest][:, :6].T @ (hits[rest] - n[rest] * share)).max() < 1e-6
+    assert np.isnan(fit_odds(x, n, np.zeros(64))[0]).all()
+
+
+def test_odds_ratios_of_encounters(spark, sf001):
+    found = {r["factor"]: r for r in readmissions.readmission_odds_ratios(spark, sf001).collect()}
+    clean = clean_encounters(raw(spark, sf001))
+    old = clean.where("age > 65")
+    assert len(found) == 13 and found["age_over_65"]["encounters"] == old.count()
+    assert found["age_over_65"]["readmissions"] == old.where("readmitted_30day = 1").count()
+    assert all(r["ci_low"] < r["odds_ratio"] < r["ci_high"] for r in found.values() if r["odds_ratio"] is not None)
+
+
+def test_release_names_nobody(spark, tiny, tmp_path):
+    rows = cleaning.safe_harbor_release(spark, tiny, str(tmp_path))
+    release = spark.read.parquet(str(tmp_path / "release"))
+    assert release.columns == release_columns and release.count() == rows.count()
+    kept = clean_encounters(raw(spark, tiny))
+    joined = rows.join(kept.select("source_line", "research_id", F.col("age").alias("_age")), "source_line")
+    assert joined.count() == rows.count() == kept.count()
+    assert joined.groupBy("person").agg(F.count_distinct("research_id").alias("n")).where("n <> 1").count() == 0
+    assert joined.select("person").distinct().count() == kept.select("research_id").distinct().count()
+    assert joined.where("age <> least(_age, 90)").count() == 0
+    lines = [r["person"] for r in joined.orderBy("source_line").collect()]
+    assert [r["person"] for r in release.collect()] != lines

@@ -48,3 +48,28 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def upsert_extracts(current: DataFrame, extracts: DataFrame) -> DataFrame:
     """Merge extracts into an already merged table (rows in MERGED_COLUMNS form)."""
     return latest_versions(current.select(*MERGED_COLUMNS).unionByName(extract_versions(extracts)))
+
+
+def list_corrections(base: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Every value that the last extract of an encounter holds and that differs from the base row's.
+
+    Text is in `old_text` and `new_text`, numbers and booleans are in `old_number` and `new_number`.
+    If several rows were delivered last, each of their values counts.
+    """
+    last = F.rank().over(Window.partitionBy(*KEY).orderBy(F.desc_nulls_last("extracted_at")))
+    new = extracts.select(*KEY, *DATA, "extracted_at").withColumn("_place", last).where("_place = 1")
+    new = new.select(*[F.col(c).alias(f"_{c}") for c in KEY], F.struct(*DATA).alias("new"))
+    old = keep_first_encounter(base).select(*KEY, F.struct(*DATA).alias("old"))
+    rows = old.join(new, old["patient_id"].eqNullSafe(new["_patient_id"]) & old["admit_date"].eqNullSafe(new["_admit_date"]))
+    text = {c for c, kind in base.dtypes if kind == "string"}
+
+    def change(c: str) -> F.Column:
+        def value(side: str, wanted: bool) -> F.Column:
+            kind = "string" if c in text else "double"
+            return F.col(f"{side}.{c}").cast(kind) if wanted else F.lit(None).cast("double" if c in text else "string")
+
+        pair = F.struct(F.lit(c).alias("column_name"), value("old", c in text).alias("old_text"), value("new", c in text).alias("new_text"),
+                        value("old", c not in text).alias("old_number"), value("new", c not in text).alias("new_number"))
+        return F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), pair)
+
+    return rows.select(*KEY, F.inline(F.array_compact(F.array(*map(change, DATA))))).distinct()

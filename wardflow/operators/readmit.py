@@ -61,6 +61,20 @@ def link_index_visits(df: DataFrame, lo: int = 1, hi: int = 30) -> DataFrame:
                     F.col("gap_days").cast("int").alias("gap_days")))
 
 
+def reconcile_medications(df: DataFrame, lo: int = 1, hi: int = 30) -> DataFrame:
+    """Each medication of a linked index visit or its readmission: continued, stopped or started."""
+    def items(c: str) -> Column:
+        return F.array_distinct(F.transform(split_list(c), F.lower))
+
+    d = with_next_visit(df, ["medications"]).where((F.col("readmitted_30day") == 1) & _in_window(F.col("gap_days"), lo, hi))
+    d = d.select(F.col("source_line").alias("index_source_line"), F.col("_next.source_line").alias("readmission_source_line"),
+                 items("medications").alias("_before"), items("_next.medications").alias("_after"))
+    d = d.withColumn("medication", F.explode(F.array_union("_before", "_after")))
+    before, after = (F.array_contains(c, F.col("medication")) for c in ("_before", "_after"))
+    change = F.when(before & after, "continued").when(before, "stopped").otherwise("started")
+    return d.select("index_source_line", "readmission_source_line", "medication", change.alias("change"))
+
+
 LINKAGE_OUTCOMES = ["agree_days_match", "agree_days_differ", "flag_without_readmission",
                     "readmission_without_flag", "neither"]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.hashing import PSEUDONYM_LENGTH, pseudonym
@@ -12,9 +13,12 @@ from wardflow.functions.text import blank_to_null
 from wardflow.operators import audit
 from wardflow.operators import clean as C
 from wardflow.operators.audit import cleaning_audit as audit_rules
+from wardflow.operators.codes import comorbidity_pairs as pair_codes
 from wardflow.operators.codes import repair_diagnosis_codes as repair_codes
 from wardflow.operators.dedup import dedup_exact, keep_first_encounter
 from wardflow.operators.quality import require_columns
+from wardflow.operators.release import people, release_rows
+from wardflow.operators.repair import repair_encounters as repair_rows
 from wardflow.plans.inputs import raw, table
 from wardflow.runtime import run_dir, table_path
 from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
@@ -146,3 +150,34 @@ def find_remaining_issues(spark: SparkSession, folder: str) -> DataFrame:
 def repair_diagnosis_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Primary diagnosis codes that aren't in the catalog, repaired where only one code fits."""
     return repair_codes(keep_first_encounter(raw(spark, folder)), table(spark, folder, "dx_catalog"))
+
+
+def comorbidity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return pair_codes(keep_first_encounter(raw(spark, folder)))
+
+
+def repair_encounters(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean encounter table with repaired dates, codes and charges, and return these columns."""
+    path = f"{out_dir or run_dir(spark, 'repair_encounters')}/repaired_encounters.parquet"
+    kept = keep_first_encounter(raw(spark, folder))
+    repair_rows(kept, table(spark, folder, "dx_catalog"), table(spark, folder, "proc_catalog")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    flags = [c for c in stored.columns if c.endswith("_repaired")]
+    for name, n in stored.agg(*[F.count_if(c).alias(c) for c in flags]).first().asDict().items():
+        log.info("%s in %d encounters", name, n)
+    return stored.select("source_line", "admit_date", "discharge_date", "length_of_stay_days", "primary_dx_code", "total_charges_usd")
+
+
+def safe_harbor_release(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table that may leave the hospital to `<out_dir>/release` and return its rows with their source_line.
+
+    Rows are written in random order. Which patient a name stands for is kept apart, in a folder
+    of the job's own, and is never written to `out_dir`.
+    """
+    own, kept = run_dir(spark, "safe_harbor_release"), keep_first_encounter(raw(spark, folder))
+    people(kept).write.parquet(f"{own}/people")
+    rows = release_rows(kept, spark.read.parquet(f"{own}/people"))
+    rows.withColumn("draw", F.uuid()).write.parquet(f"{own}/rows")
+    stored = spark.read.parquet(f"{own}/rows")
+    stored.orderBy("draw").drop("draw", "source_line").write.parquet(f"{out_dir or own}/release")
+    return stored.drop("draw")

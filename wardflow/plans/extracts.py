@@ -96,3 +96,8 @@ def stream_encounter_extracts(spark: SparkSession, folder: str, work: str | None
 def stream_readmission_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Patients who are back within 30 days of a discharge, found while the extracts stream in."""
     return watch_readmissions(spark, raw(spark, folder), _extract_files(folder), work or run_dir(spark, "stream_readmission_alerts"))
+
+
+def list_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that weekly extracts corrected in encounters delivered before."""
+    return M.list_corrections(raw(spark, folder), extracts(spark, folder))

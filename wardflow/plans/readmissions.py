@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import readmit
+from wardflow.operators.clean import clean_rows
 from wardflow.operators.dedup import keep_first_encounter
+from wardflow.operators.predict import readmission_odds_ratios as odds_ratios
 from wardflow.operators.score import with_readmission_risk
 from wardflow.plans.inputs import raw, table
 
@@ -92,3 +94,12 @@ def excess_readmissions(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_study(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission rates for every factor of interest, with readmissions derived from the dates."""
     return readmit.readmission_study(_kept(spark, folder))
+
+
+def reconcile_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """What happened to each medication between an index stay and its readmission."""
+    return readmit.reconcile_medications(_kept(spark, folder))
+
+
+def readmission_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return odds_ratios(clean_rows(_kept(spark, folder)), table(spark, folder, "dx_catalog"))

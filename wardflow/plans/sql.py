@@ -4,6 +4,8 @@ Each statement reads views named like the input tables. Shared fragments: the ke
 (first row per encounter key in file order) with strictly parsed dates and stripped text.
 """
 
+from wardflow.schema import RAW_DATA_COLUMNS, RAW_SCHEMA
+
 STRIP = r"regexp_replace({c}, '^[\s\p{{Z}}\x0b\x85\x1c-\x1f]+|[\s\p{{Z}}\x0b\x85\x1c-\x1f]+$', '', 'g')"
 PARSE = r"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
 MEDICARE = "('Medcare','medcare','Medicre','medicre','Medicar','medicar','medicare','MEDICARE')"
@@ -720,3 +722,47 @@ SELECT CAST(length AS INTEGER) AS length, CAST(coalesce(sum(n), 0) AS BIGINT) AS
        CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS merged_patients, CAST(coalesce(max(n), 0) AS BIGINT) AS largest_group
 FROM lengths LEFT JOIN pseudonyms USING (length) GROUP BY length
 """
+
+COMORBIDITY_PAIRS_SQL = f"""
+WITH {_KEPT_RAW},
+codes AS (SELECT DISTINCT source_line, {STRIP.format(c='code')} AS code FROM (
+  SELECT source_line, unnest(string_split(coalesce(secondary_dx_codes, '') || '|' || coalesce(primary_dx_code, ''), '|')) AS code FROM src)),
+named AS (SELECT * FROM codes WHERE code <> ''),
+totals AS (SELECT code, count(*) AS n FROM named GROUP BY code)
+SELECT a.code, b.code, count(*), any_value(x.n) * any_value(y.n) / any_value(k.n), count(*) / (any_value(x.n) * any_value(y.n) / any_value(k.n))
+FROM named a JOIN named b ON a.source_line = b.source_line AND a.code < b.code JOIN totals x ON x.code = a.code JOIN totals y ON y.code = b.code,
+     (SELECT CAST(count(*) AS DOUBLE) AS n FROM src) k
+GROUP BY a.code, b.code
+"""
+
+RECONCILE_MEDICATIONS_SQL = f"""
+WITH {KEPT_ENCOUNTERS},
+pairs AS (SELECT source_line AS i, next_line AS r FROM timeline WHERE readmitted_30day = 1 AND next_a - d BETWEEN 1 AND 30),
+items AS (SELECT DISTINCT source_line, lower({STRIP.format(c='m')}) AS m FROM (SELECT source_line, unnest(string_split(medications, '|')) AS m FROM kept)),
+found AS (SELECT i, r, m, true AS before FROM pairs JOIN items ON source_line = i UNION ALL SELECT i, r, m, false FROM pairs JOIN items ON source_line = r)
+SELECT i, r, m, CASE WHEN count(*) = 2 THEN 'continued' WHEN bool_and(before) THEN 'stopped' ELSE 'started' END FROM found WHERE m <> '' GROUP BY i, r, m
+"""
+
+_TEXT_COLUMNS = {f.name for f in RAW_SCHEMA.fields if f.dataType.simpleString() == "string"}
+LIST_CORRECTIONS_SQL = f"""
+WITH {_KEPT_RAW},
+last AS (SELECT * FROM encounter_extracts QUALIFY rank() OVER (PARTITION BY patient_id, admit_date ORDER BY extracted_at DESC) = 1)
+""" + " UNION ".join(
+    f"SELECT o.patient_id, o.admit_date, '{c}', " + (f"o.{c}, n.{c}, NULL, NULL" if c in _TEXT_COLUMNS else f"NULL, NULL, CAST(o.{c} AS DOUBLE), CAST(n.{c} AS DOUBLE)")
+    + f" FROM src o JOIN last n ON o.patient_id = n.patient_id AND o.admit_date = n.admit_date WHERE o.{c} IS DISTINCT FROM n.{c}"
+    for c in RAW_DATA_COLUMNS if c not in ("patient_id", "admit_date"))
+
+REPAIR_ENCOUNTERS_SQL = f"""
+WITH {_KEPT_RAW},
+codes(source_line, code, repaired) AS ({REPAIR_DIAGNOSIS_CODES_SQL}),
+costs AS ({ESTIMATE_CHARGES_SQL}),
+dated AS (SELECT *, {PARSE.format(c='admit_date')} AS a, {PARSE.format(c='discharge_date')} AS d, length_of_stay_days AS los FROM src),
+fixed AS (
+  SELECT s.source_line, patient_id, CASE WHEN a - d > 0 AND abs(los - (a - d)) < 1 THEN d ELSE a END AS a2,
+         CASE WHEN a - d > 0 AND abs(los - (a - d)) < 1 THEN a WHEN a - d > 0 AND los IS NOT NULL THEN a + CAST(trunc(los) AS INTEGER) ELSE d END AS d2,
+         coalesce(repaired, nullif(primary_dx_code, '')) AS dx,
+         CASE WHEN abs(total_charges_usd) > 10 * expected_charges THEN abs(total_charges_usd) / 100 ELSE abs(total_charges_usd) END AS charge
+  FROM dated s LEFT JOIN codes USING (source_line) LEFT JOIN costs USING (source_line))
+SELECT source_line, a2, d2, CASE WHEN d2 - a2 >= 0 THEN d2 - a2 END, dx, CASE WHEN charge <= 10000000 THEN charge END
+FROM fixed QUALIFY a2 IS NULL OR row_number() OVER (PARTITION BY patient_id, a2 ORDER BY source_line) = 1
+"""

@@ -10,23 +10,25 @@ resumes after the last committed batch without losing or repeating rows.
 Each batch appends the keys it updated, with their new versions, to an update log: one
 folder per batch id, so a replayed batch rewrites its own folder and nothing else. A batch
 costs what it updated, not the size of the table. The current table is the last update of
-every key across committed batch folders, an aggregation with map-side partials.
+every key across committed batch folders, an aggregation with map-side partials. From time to
+time the whole table is written, and older batches are no longer read.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardflow.operators.quality import require_columns
+from wardflow.runtime import finished
 from wardflow.schema import EXTRACT_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Batches between two whole versions of the table.
+WHOLE_EVERY = 20
 KEY = ["patient_id", "admit_date"]
 LATEST_COLUMNS = ["extract_id", "extracted_at", "discharge_date", "department", "total_charges_usd",
                   "discharge_disposition", "patient_satisfaction_score"]
@@ -42,38 +44,36 @@ def latest_per_key(stream: DataFrame) -> DataFrame:
     return distinct.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"), latest.alias("_latest"))
 
 
-def _list_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        m = re.fullmatch(r"batch=(\d+)", st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current table: per key, the row of the newest committed batch, or None before any."""
-    batches = _list_batches(spark, table_dir)
-    if not batches:
+    return _latest(spark, table_dir, None)
+
+
+def _latest(spark: SparkSession, table_dir: str, upto: int | None) -> DataFrame | None:
+    """The table after batch `upto`, or after the last one: the newest whole version before it and the batches since."""
+    whole = [n for n in finished(spark, f"{table_dir}/whole") if upto is None or n < upto]
+    since = whole[-1] if whole else -1
+    batches = [n for n in finished(spark, f"{table_dir}/batches") if n > since and (upto is None or n <= upto)]
+    paths = [f"{table_dir}/whole/{since}"] * bool(whole) + [f"{table_dir}/batches/{n}" for n in batches]
+    if not paths:
         return None
-    log = spark.read.parquet(*[f"{table_dir}/batch={b}" for b in batches])
-    payload = F.struct(*[F.col(c) for c in OUTPUT_COLUMNS if c not in KEY])
-    last = log.groupBy(*KEY).agg(F.max_by(payload, F.col("_batch")).alias("_row"))
-    return last.select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in OUTPUT_COLUMNS if c not in KEY])
+    payload = F.struct(*[F.col(c) for c in OUTPUT_COLUMNS if c not in KEY], "_batch")
+    last = spark.read.parquet(*paths).groupBy(*KEY).agg(F.max_by(payload, F.col("_batch")).alias("_row"))
+    return last.select(*KEY, "_row.*")
 
 
 def write_batch(table_dir: str):
-    """foreachBatch writer: the batch's updated keys, tagged with the batch id, in its own folder."""
+    """foreachBatch writer: the batch's updated keys, tagged with the batch id, in its own folder.
+
+    After every WHOLE_EVERY batches the whole table is written as well, so that readers never
+    need more than that many batches.
+    """
     def write(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(*KEY, "versions", *[F.col(f"_latest.{c}").alias(c) for c in LATEST_COLUMNS],
                               F.lit(batch_id).cast("bigint").alias("_batch"))
-        rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{table_dir}/batches/{batch_id}")
+        if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+            _latest(updates.sparkSession, table_dir, batch_id).write.mode("overwrite").parquet(f"{table_dir}/whole/{batch_id}")
     return write
 
 
