@@ -142,12 +142,13 @@ def test_model_constraints_and_calibration(spark, sf001):
 
 
 def test_cleaning_counts_its_changes_while_it_writes(spark, tiny, tmp_path):
-    from wardflow.plans import cleaning
+    from wardflow.plans import cleaning, scoring
 
     cleaning.clean_encounters(spark, tiny, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "cleaning_audit.parquet")).collect()
     assert sorted(map(tuple, stored)) == sorted(map(tuple, cleaning_audit(raw(spark, tiny)).collect()))
     assert sum(r["changed"] for r in stored) > 0
+    assert scoring.train_readmission_model(spark, tiny).count() > 0  # the session can still apply models
 
 
 def test_short_pseudonyms_merge_patients(spark, tiny, tmp_path):

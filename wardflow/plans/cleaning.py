@@ -110,7 +110,8 @@ def clean_encounters(spark: SparkSession, folder: str, out_dir: str | None = Non
     require_columns({"raw_encounters": source})
     raw_df = raw(spark, folder)
     out_dir = out_dir or run_dir(spark, "clean_encounters")
-    kept, changes = audit.observe_rules(keep_first_encounter(raw_df))
+    # Models can't be applied in a session that has observed a table, so the table is written in one of its own.
+    kept, changes = audit.observe_rules(keep_first_encounter(raw(spark.newSession(), folder)))
     path = write_clean(C.clean_rows(kept, length=length, salt=salt), out_dir)
     audit.audit_report(raw_df, changes.get).write.mode("overwrite").parquet(f"{out_dir}/cleaning_audit.parquet")
     for row in spark.read.parquet(f"{out_dir}/cleaning_audit.parquet").orderBy("step", "column_name").collect():
