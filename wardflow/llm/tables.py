@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardflow.runtime import table_path
+from wardflow.runtime import ship_package, table_path
 
 #: Rows that one call of a batch function gets, so that its working memory stays small.
 ROWS_AT_ONCE = 1000
@@ -22,14 +20,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once for each Spark application."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not any(name.endswith(f"/{package.name}.zip") for name in context.listFiles):
-        archive = Path(tempfile.mkdtemp(prefix="package-"), package.name)
-        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-
-
 def map_columns(df: DataFrame, columns: list[Column | str], function: Callable[..., list[pa.Array]],
                 schema: str) -> DataFrame:
     """Rows of `schema` that `function` makes of the given columns, a block of rows at a time.
