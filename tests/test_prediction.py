@@ -14,7 +14,7 @@ from wardflow.operators.predict import fit_odds
 from wardflow.operators.release import COLUMNS as release_columns
 from wardflow.plans import cleaning, readmissions, scoring
 from wardflow.plans.inputs import raw, table
-from wardflow.streaming.alerts import watch_readmissions
+from wardflow.streaming.alerts import find_alerts, watch_readmissions
 
 
 def test_predictions_ignore_what_is_not_known_at_discharge(spark, tiny, tmp_path):
@@ -47,6 +47,20 @@ def test_alerts_need_no_order_of_arrival(spark, tmp_path):
             assert alerts == ({a} if number == 2 else {a, ("B", "2024-03-20", "2024-03-12", 8)})
 
 
+def test_a_batch_opens_only_the_periods_around_its_stays(spark, tmp_path):
+    """Made-up stays years apart; the file of the untouched period can't be read."""
+    def stay(admit, discharge):
+        return raw_rows(spark, [{"source_line": 1, "patient_id": "A", "admit_date": admit, "discharge_date": discharge}])
+
+    find_alerts(spark, stay("2010-05-01", "2010-05-04"), 0, str(tmp_path)).collect()
+    for file in tmp_path.glob("*/batch=0/period=*/*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(b"unreadable")
+    find_alerts(spark, stay("2024-01-01", "2024-01-03"), 1, str(tmp_path)).collect()
+    found = find_alerts(spark, stay("2024-02-01", "2024-02-02"), 2, str(tmp_path)).collect()
+    assert [(str(r["admit_date"]), str(r["prior_discharge"])) for r in found] == [("2024-02-01", "2024-01-03")]
+
+
 def test_odds_satisfy_the_likelihood_equations():
     rng = np.random.default_rng(1)
     x = np.c_[np.ones(64), np.array(list(product((0, 1), repeat=6)))].astype(float)

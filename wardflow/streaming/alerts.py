@@ -1,9 +1,11 @@
 """Patients back in hospital soon after a discharge, watched over a stream of weekly extracts.
 
 Extracts arrive late and repeatedly, and an earlier stay may be delivered after the admission
-that followed it. So the stream keeps what it has seen: every batch adds its stays to a table
-and works out anew the alerts of the patients it names. An alert only ever changes to a later
-discharge, so the last word on an admission is the latest discharge any batch has found.
+that followed it. So the stream keeps all admissions and discharges it has seen, stored by
+period of some weeks. A batch compares its admissions with the discharges of the periods
+just before them, and its discharges with the admissions just after them. It reads no other
+periods, however long the stream has run. An alert only ever changes to a later discharge, so
+the last word on an admission is the latest discharge any batch has found.
 
 Each batch writes folders of its own. One that is repeated after a failure replaces them with
 the same rows, and nothing is lost or counted twice.
@@ -18,39 +20,75 @@ from wardflow.functions.dates import parse_iso_date
 from wardflow.runtime import exists
 from wardflow.streaming.extracts import open_stream
 
-STAYS = "patient_id string, admit_date date, discharge_date date"
+ADMISSIONS = "patient_id string, admit_date date, batch int, period int"
+DISCHARGES = "patient_id string, discharge_date date, began date, batch int, period int"
 ALERTS = "patient_id string, admit_date date, prior_discharge date"
 WITHIN_DAYS = 30
 
 
+def _period(day: str, within: int) -> F.Column:
+    """Days are cut into periods of `within` days, so a discharge matters in its own period and the next."""
+    return F.floor(F.unix_date(day) / within).cast("int")
+
+
 def stays(encounters: DataFrame) -> DataFrame:
     """Distinct stays with a valid admit date; copies and corrections of other columns add nothing."""
     dates = {c: parse_iso_date(c) for c in ["admit_date", "discharge_date"]}
     return encounters.select("patient_id", *[d.alias(c) for c, d in dates.items()]).where("admit_date IS NOT NULL").distinct()
 
 
-def early_returns(admissions: DataFrame, earlier: DataFrame, within: int = WITHIN_DAYS) -> DataFrame:
+def admissions_of(found: DataFrame, within: int = WITHIN_DAYS) -> DataFrame:
+    """Distinct admissions with their period."""
+    return found.select("patient_id", "admit_date").distinct().withColumn("period", _period("admit_date", within))
+
+
+def discharges_of(found: DataFrame, within: int = WITHIN_DAYS) -> DataFrame:
+    """Distinct discharges with their period and the first admit date of a stay that ended then."""
+    ends = found.where("discharge_date IS NOT NULL").groupBy("patient_id", "discharge_date").agg(F.min("admit_date").alias("began"))
+    return ends.withColumn("period", _period("discharge_date", within))
+
+
+def early_returns(admissions: DataFrame, discharges: DataFrame, within: int = WITHIN_DAYS) -> DataFrame:
     """Admissions up to `within` days after a discharge of the same patient, with the latest such discharge.
 
-    The discharge must belong to a stay with an earlier admit date. Patients' days are cut into
-    periods of `within` days, so that an admission meets only discharges of its own period and the
-    one before. Rows are distinct days, so even a patient with millions of rows stays small there.
+    The discharge must belong to a stay with an earlier admit date. An admission meets only the
+    discharges of its own period and the one before. Rows are distinct days, so even a patient
+    with millions of rows stays small there.
     """
-    def period(day: str) -> F.Column:
-        return F.floor(F.unix_date(day) / within)
-
-    ends = (earlier.where("discharge_date IS NOT NULL").groupBy("patient_id", "discharge_date")
-            .agg(F.min("admit_date").alias("began"))
-            .withColumn("period", F.explode(F.array(period("discharge_date"), period("discharge_date") + 1))))
-    starts = admissions.select("patient_id", "admit_date").distinct().withColumn("period", period("admit_date"))
+    ends = discharges.select("patient_id", "discharge_date", "began", F.explode(F.array("period", F.col("period") + 1)).alias("period"))
     gap = F.datediff("admit_date", "discharge_date")
-    return (starts.join(ends, ["patient_id", "period"]).where(gap.between(1, within) & (F.col("began") < F.col("admit_date")))
+    return (admissions.select("patient_id", "admit_date", "period").join(ends, ["patient_id", "period"])
+            .where(gap.between(1, within) & (F.col("began") < F.col("admit_date")))
             .groupBy("patient_id", "admit_date").agg(F.max("discharge_date").alias("prior_discharge")))
 
 
-def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    found = [f for f in folders if exists(spark, f"{f}/_SUCCESS")]
-    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+def _store(rows: DataFrame, table: str, batch: int) -> DataFrame:
+    """Replace what a batch has added to a table, a folder for each period, and return it as stored."""
+    path = f"{table}/batch={batch}"
+    rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _periods(rows: DataFrame) -> set[int]:
+    return {r["period"] for r in rows.select("period").distinct().collect()}
+
+
+def _stored(spark: SparkSession, schema: str, table: str, batch: int, periods: set[int]) -> DataFrame:
+    """The rows of some periods that batches up to this one have added."""
+    return spark.read.schema(schema).parquet(table).where((F.col("batch") <= batch) & F.col("period").isin(periods))
+
+
+def find_alerts(spark: SparkSession, batch: DataFrame, number: int, table_dir: str) -> DataFrame:
+    """Store the stays of a batch and return the early returns that they are part of."""
+    found = stays(batch).persist()
+    admissions = _store(admissions_of(found), f"{table_dir}/admissions", number)
+    discharges = _store(discharges_of(found), f"{table_dir}/discharges", number)
+    found.unpersist()
+    before = {p - k for p in _periods(admissions) for k in (0, 1)}
+    after = {p + k for p in _periods(discharges) for k in (0, 1)}
+    returned = early_returns(admissions, _stored(spark, DISCHARGES, f"{table_dir}/discharges", number, before))
+    preceded = early_returns(_stored(spark, ADMISSIONS, f"{table_dir}/admissions", number, after), discharges)
+    return returned.unionByName(preceded)
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -64,21 +102,14 @@ def watch_readmissions(spark: SparkSession, base: DataFrame, source: str, table_
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the extract files that arrived under `source` since the last call and return all alerts.
 
-    `base` holds earlier encounters; the first call stores their stays. Progress is kept under
+    `base` holds earlier encounters; the first call stores their discharges. Progress is kept under
     `table_dir`, so a call after a failure goes on where the last one stopped.
     """
-    earlier = f"{table_dir}/earlier"
-    if not exists(spark, f"{earlier}/_SUCCESS"):
-        stays(base).write.mode("overwrite").parquet(earlier)
+    if not exists(spark, f"{table_dir}/discharges/batch=-1/_SUCCESS"):
+        _store(discharges_of(stays(base)), f"{table_dir}/discharges", -1)
 
     def write(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        stays(batch).write.mode("overwrite").parquet(f"{table_dir}/arrived/{number}")
-        new = session.read.schema(STAYS).parquet(f"{table_dir}/arrived/{number}")
-        patients = new.select("patient_id").distinct()
-        arrived = _read(session, STAYS, [f"{table_dir}/arrived/{i}" for i in range(number + 1)]).join(patients, "patient_id", "left_semi")
-        known = _read(session, STAYS, [earlier]).join(patients, "patient_id", "left_semi")
-        early_returns(arrived, known.unionByName(arrived)).write.mode("overwrite").parquet(f"{table_dir}/alerts/{number}")
+        find_alerts(batch.sparkSession, batch, number, table_dir).write.mode("overwrite").parquet(f"{table_dir}/alerts/{number}")
 
     options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     query = (open_stream(spark, source, **options).writeStream.foreachBatch(write)
