@@ -18,13 +18,13 @@ from wardflow.streaming.extracts import run_extract_stream
 PART = "admit_month_key"
 
 
-def _month_key() -> F.Column:
+def month_key() -> F.Column:
     """Partition key of the merged table: the month of the admit-date text, or `other` without one."""
     month = F.regexp_extract("admit_date", r"^\d{4}-\d{2}", 0)
     return F.when(month != "", month).otherwise("other")
 
 
-def _read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str], set[int]]:
+def read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str], set[int]]:
     """The last commit: its number, the run that holds each month, and the extracts applied so far."""
     commits = finished(spark, f"{table_dir}/commits")
     if not commits:
@@ -34,7 +34,7 @@ def _read_commit(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, st
             {r["extract_id"] for r in rows if r["extract_id"] is not None})
 
 
-def _read_months(spark: SparkSession, table_dir: str, months: dict[str, str]) -> DataFrame:
+def read_months(spark: SparkSession, table_dir: str, months: dict[str, str]) -> DataFrame:
     paths = [f"{table_dir}/files/run={run}/{PART}={month}" for month, run in sorted(months.items())]
     schema = M.base_versions(spark.createDataFrame([], RAW_SCHEMA)).schema
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -51,13 +51,14 @@ def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, t
     are skipped, and applying one again would not change the table. Writes are rebalanced by
     month, so adaptive execution splits a large month over several tasks.
     """
-    commit, months, applied = _read_commit(spark, table_dir)
+    commit, months, applied = read_commit(spark, table_dir)
 
     def write_months(rows: DataFrame) -> dict[str, str]:
         run = uuid.uuid4().hex[:12]
         path = f"{table_dir}/files/run={run}"
-        rows.withColumn(PART, _month_key()).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-        return {r[0]: run for r in spark.read.option("basePath", path).parquet(path).select(F.col(PART).cast("string")).distinct().collect()}
+        keyed = rows.withColumn(PART, month_key())
+        keyed.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        return {r[0]: run for r in spark.read.schema(keyed.schema).parquet(path).select(PART).distinct().collect()}
 
     def write_commit() -> None:
         rows = [(month, run, None) for month, run in months.items()] + [(None, None, i) for i in sorted(applied)]
@@ -67,14 +68,14 @@ def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, t
         commit, months = 0, write_months(M.base_versions(base))
         write_commit()
     pending = new_extracts.where(~F.col("extract_id").isin(applied)) if applied else new_extracts
-    touched = pending.groupBy(_month_key().alias("month")).agg(F.collect_set("extract_id").alias("ids")).collect()
+    touched = pending.groupBy(month_key().alias("month")).agg(F.collect_set("extract_id").alias("ids")).collect()
     if touched:
-        current = _read_months(spark, table_dir, {r["month"]: months[r["month"]] for r in touched if r["month"] in months})
+        current = read_months(spark, table_dir, {r["month"]: months[r["month"]] for r in touched if r["month"] in months})
         months |= write_months(M.upsert_extracts(current, pending))
         applied |= {i for r in touched for i in r["ids"]}
         commit += 1
         write_commit()
-    return _read_months(spark, table_dir, months)
+    return read_months(spark, table_dir, months)
 
 
 def upsert_encounter_extracts(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
