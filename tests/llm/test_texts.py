@@ -233,6 +233,21 @@ def test_counts_follow_edits(encoder, text, edits):
         tree.edit(start, end, new)
         text = text[:start] + new + text[end:]
         assert tree.text == text and tree.n_tokens == len(encoder.encode(text))
+        tree = editcounts.CountTree(text, tree.count, tree.stored())
+
+
+@given(st.text(alphabet="ab 'st.\n", max_size=60), st.lists(st.tuples(st.integers(0, 60), st.integers(0, 9), st.text(alphabet="xy \n", max_size=20)), max_size=9))
+@settings(max_examples=200, deadline=None)
+def test_counts_follow_edits_in_short_leaves(encoder, text, edits):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(editcounts, "LEAF", 3)
+        tree = editcounts.CountTree(text, lambda part: len(encoder.encode(part)))
+        for start, length, new in edits:
+            start = min(start, len(text))
+            end = min(start + length, len(text))
+            tree.edit(start, end, new)
+            text = text[:start] + new + text[end:]
+            assert tree.text == text and tree.n_tokens == len(encoder.encode(text))
 
 
 def test_an_edit_encodes_a_small_part(spark, encoder, odd, empty, ranks):
@@ -241,8 +256,33 @@ def test_an_edit_encodes_a_small_part(spark, encoder, odd, empty, ranks):
     tree.edit(50_000, 50_010, "other things")
     assert tree.recounted < 3 * editcounts.LEAF
     assert tree.n_tokens == len(encoder.encode(text[:50_000] + "other things" + text[50_010:]))
-    assert editcounts.count_edited(odd, ranks, editcounts.masked_addresses).where("n_tokens = n_tokens_after").count() == len(ODD) + 1
-    assert editcounts.count_edited(empty, ranks, editcounts.masked_addresses).count() == 0
+    counted = editcounts.count_documents(odd, ranks)
+    assert editcounts.edit_documents(counted, ranks, editcounts.masked_addresses).where("n_tokens = n_tokens_after").count() == len(ODD) + 1
+    assert editcounts.edit_documents(editcounts.count_documents(empty, ranks), ranks, editcounts.masked_addresses).count() == 0
+
+
+def test_stored_counts_serve_later_edits(spark, encoder, ranks, tmp_path):
+    """Made-up addresses; the second job starts from what the first has stored."""
+    text = "some words and more " * 2000 + "ann@example.org wrote to bob@example.org " + "and so on " * 2000
+    editcounts.count_documents(spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string"), ranks).write.parquet(f"{tmp_path}/0")
+    masked = editcounts.edit_documents(spark.read.parquet(f"{tmp_path}/0"), ranks, editcounts.masked_addresses)
+    masked.write.parquet(f"{tmp_path}/1")
+    again = editcounts.edit_documents(spark.read.parquet(f"{tmp_path}/1"), ranks, lambda text: [(0, 4, "Few")] if text else [(0, 0, "new text")])
+    first, second = again.orderBy("doc_id").collect()
+    want = "Few" + text.replace("ann@example.org", "[email]").replace("bob@example.org", "[email]")[4:]
+    assert (first["text"], first["n_tokens_after"], second["text"]) == (want, len(encoder.encode(want)), "new text")
+    assert first["n_tokens"] == masked.where("doc_id = 1").first()["n_tokens_after"]
+    assert first["n_chars_recounted"] < 3 * editcounts.LEAF and second["n_tokens_after"] == len(encoder.encode("new text"))
+
+
+def test_leaves_stay_short_while_a_text_grows(encoder):
+    text = "some words and more " * 200
+    tree = editcounts.CountTree(text, lambda part: len(encoder.encode(part)))
+    for _ in range(600):
+        tree.edit(1000, 1000, " inserted words")
+        text = f"{text[:1000]} inserted words{text[1000:]}"
+    assert tree.text == text and tree.n_tokens == len(encoder.encode(text))
+    assert max(map(len, tree.leaves)) < (editcounts.LONG + 1) * editcounts.LEAF
 
 
 @pytest.fixture(scope="module")
