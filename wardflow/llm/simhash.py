@@ -128,7 +128,8 @@ def similar_pairs(prints: DataFrame, distance: int = DISTANCE, parts: int = PART
         changes = F.array(*(F.lit(signed(bits)).cast("long") for k in range(most + 1) for bits in combinations(group, k)))
         value = F.col("print").bitwiseAND(F.lit(signed(group)).cast("long"))
         probes = prints.select(F.col("print").alias("a"), value.alias("own"), F.explode(changes).alias("change")).select("a", F.col("own").bitwiseXOR(F.col("change")).alias("value"))
-        index = prints.select(F.col("print").alias("b"), value.alias("value"))
+        # Spark's size estimate leaves out the explosion, so it would broadcast the probes.
+        index = prints.select(F.col("print").alias("b"), value.alias("value")).hint("merge")
         near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
         found = probes.join(index, (probes["value"] == index["value"]) & near).select("a", "b")
         pairs = found if pairs is None else pairs.unionByName(found)
