@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -136,31 +137,37 @@ def ledger_cleaning_recall(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     def was_null(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string") == "", F.lit(True))
 
-    kept = keep_first_encounter(raw)
-    cleaned = kept.select(
-        "source_line", F.col("length_of_stay_days").alias("_raw_los"),
-        *[exprs[c].alias(c) for c in ["department", "insurance_type", "charge_sign_corrected", "length_of_stay_days"]],
-        F.array(*[F.struct(was_null(c).alias("before"), exprs[c].isNull().alias("after")) for c in cells]).alias("_nulls"))
+    def bits(flags: list[Column]) -> Column:
+        return reduce(Column.bitwiseOR, [F.when(flag, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, flag in enumerate(flags)])
+
+    # What cleaning did to a row fits into a few bytes, so the wide rows are neither shuffled nor joined. Spark would judge
+    # these rows by the compressed size of their table and might send them all to the driver, hence the merge joins.
+    stay = exprs["length_of_stay_days"]
+    done = keep_first_encounter(raw.select(
+        "patient_id", "admit_date", "source_line", bits([~was_null(c) & exprs[c].isNull() for c in cells]).alias("_nulled"),
+        bits([was_null(c) & exprs[c].isNotNull() for c in cells]).alias("_filled"),
+        exprs["department"].isin(_CANONICAL_DEPARTMENTS).alias("_department"), exprs["insurance_type"].isin(_CANONICAL_PAYERS).alias("_payer"),
+        (exprs["charge_sign_corrected"] == 1).alias("_sign"), stay.isNull().alias("_no_stay"),
+        (~F.col("length_of_stay_days").eqNullSafe(stay.cast("double"))).alias("_restayed")))
     original = F.when(F.col("issue_type") == "duplicate_row", F.regexp_extract("details", r"source_line (\d+)", 1).try_cast("bigint"))
     pairs = ledger.withColumn("_original", original)
-    lines = kept.select(F.col("source_line").alias("_kept_original"))
-    lg = (pairs.join(cleaned, pairs["row_key"] == cleaned["source_line"], "left")
-          .join(lines, F.col("_original") == F.col("_kept_original"), "left"))
+    lines = keep_first_encounter(raw).select(F.col("source_line").alias("_kept_original"))
+    lg = (pairs.join(done.hint("merge"), pairs["row_key"] == done["source_line"], "left")
+          .join(lines.hint("merge"), F.col("_original") == F.col("_kept_original"), "left"))
     cell_name = F.regexp_extract("details", r"^([a-z0-9_]+)", 1)
     place = F.array_position(F.array(*map(F.lit, cells)), cell_name)
-    cell = F.when(place > 0, F.col("_nulls")[place.cast("int") - 1])
-    nulled, filled = ~cell["before"] & cell["after"], cell["before"] & ~cell["after"]
+    bit = F.when(place > 0, place.cast("int") - 1)
+    nulled, filled = F.getbit("_nulled", bit) == 1, F.getbit("_filled", bit) == 1
     t = F.col("issue_type")
-    restayed = ~F.col("_raw_los").eqNullSafe(F.col("length_of_stay_days").cast("double"))
     gone = F.col("source_line").isNull() | (F.col("_original").isNotNull() & F.col("_kept_original").isNull())
     status = (F.when(gone, "row_removed")
               .when(t.isin("impossible_vital", "invalid_satisfaction", "charge_times_100") & nulled, "nulled")
               .when((t == "missing_value") & filled, "repaired")
-              .when((t == "department_typo") & F.col("department").isin(_CANONICAL_DEPARTMENTS), "repaired")
-              .when((t == "insurance_typo") & F.col("insurance_type").isin(_CANONICAL_PAYERS), "repaired")
-              .when((t == "negative_charge") & (F.col("charge_sign_corrected") == 1), "repaired")
-              .when(t.isin("stay_outlier", "discharge_before_admit", "swapped_dates") & restayed,
-                    F.when(F.col("length_of_stay_days").isNull(), "nulled").otherwise("repaired"))
+              .when((t == "department_typo") & F.col("_department"), "repaired")
+              .when((t == "insurance_typo") & F.col("_payer"), "repaired")
+              .when((t == "negative_charge") & F.col("_sign"), "repaired")
+              .when(t.isin("stay_outlier", "discharge_before_admit", "swapped_dates") & F.col("_restayed"),
+                    F.when(F.col("_no_stay"), "nulled").otherwise("repaired"))
               .otherwise("missed"))
     by_status = lg.groupBy("issue_type", status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
     counts = by_status.groupBy("issue_type").agg(F.sum("n").alias("logged"), *[
