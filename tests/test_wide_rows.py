@@ -1,8 +1,16 @@
 """Jobs move wide rows as little as possible, with the same results."""
 
+from wardflow.operators import model as M
 from wardflow.plans import quality
+from wardflow.plans.inputs import raw
 
 
 def test_recall_never_sends_the_cleaned_rows_to_every_task(spark, tiny):
     plan = quality.ledger_cleaning_recall(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+
+
+def test_the_model_stages_only_the_columns_of_its_tables(spark, tiny, tmp_path):
+    keyed = M.keyed_clean(raw(spark, tiny), str(tmp_path / "rows"))
+    held = set().union(*[set(table.columns) for table in M.encounter_model(keyed).values()])
+    assert set(spark.read.parquet(str(tmp_path / "rows")).columns) == (held - {"encounter_id"}) | {"source_line", "_bucket", "_row"}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from wardflow.operators import clean as C
 from wardflow.operators.dedup import keep_first, keep_first_encounter
 from wardflow.operators.keys import staged_ids
-from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
 
 ENCOUNTER_COLUMNS = [
     "encounter_id", "research_id", "admit_date", "discharge_date", "length_of_stay_days", "age", "department",
@@ -21,9 +21,11 @@ ENCOUNTER_COLUMNS = [
 ]
 OUTCOME_COLUMNS = ["encounter_id", "readmitted_30day", "days_to_readmission", "readmission_days_missing", "inpatient_mortality"]
 PATIENT_COLUMNS = ["research_id", "gender", "birth_year", "zip_code"]
+#: The clean columns that the six tables hold.
+MODEL_COLUMNS = [*PATIENT_COLUMNS, *ENCOUNTER_COLUMNS[2:], *VITAL_COLUMNS, *LAB_COLUMNS, *OUTCOME_COLUMNS[1:], "ed_visits_past_6mo"]
 
 
-def keyed_clean(raw: DataFrame, stage: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+def keyed_clean(raw: DataFrame, stage: str, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Clean rows of the kept encounters with encounter_id 1..N in file order, written to `stage` once."""
     wanted = ["source_line", *[c for c in columns if c not in ("source_line", "encounter_id")]]
     return staged_ids(C.clean_rows(keep_first_encounter(raw), wanted), stage, "encounter_id")

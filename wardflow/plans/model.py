@@ -13,12 +13,12 @@ from wardflow.operators.quality import model_constraint_report as constraint_rep
 from wardflow.operators.quality import require_columns
 from wardflow.plans.inputs import raw
 from wardflow.runtime import run_dir, table_path
-from wardflow.schema import CLEAN_COLUMNS, LAB_COLUMNS, VITAL_COLUMNS
+from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
 from wardflow.sources.buckets import buckets_for, replace_bucketed
 from wardflow.sources.sinks import count_tables
 
 
-def _keyed(spark: SparkSession, folder: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+def _keyed(spark: SparkSession, folder: str, columns: Sequence[str] = M.MODEL_COLUMNS) -> DataFrame:
     return M.keyed_clean(raw(spark, folder), f"{run_dir(spark, 'keyed_clean')}/rows", columns)
 
 
