@@ -1,6 +1,9 @@
 """Jobs move wide rows as little as possible, with the same results."""
 
+from rows import raw_rows
+
 from wardflow.operators import model as M
+from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
 from wardflow.plans import quality
 from wardflow.plans.inputs import raw
 
@@ -14,3 +17,11 @@ def test_the_model_stages_only_the_columns_of_its_tables(spark, tiny, tmp_path):
     keyed = M.keyed_clean(raw(spark, tiny), str(tmp_path / "rows"))
     held = set().union(*[set(table.columns) for table in M.encounter_model(keyed).values()])
     assert set(spark.read.parquet(str(tmp_path / "rows")).columns) == (held - {"encounter_id"}) | {"source_line", "_bucket", "_row"}
+
+
+def test_only_encounters_with_equal_keys_are_compared(spark):
+    rows = [{"source_line": i, "patient_id": p, "admit_date": d} for i, (p, d) in enumerate([("a", "1"), (None, "1"), ("a", "1"), ("b", None), (None, "1"), ("c", "2")])]
+    df, keys = raw_rows(spark, rows), ["patient_id", "admit_date"]
+    kept = keep_first_in_place(df)
+    assert sorted(r["source_line"] for r in kept.collect()) == sorted(r["source_line"] for r in keep_first(df, keys).collect()) == [0, 1, 3, 5]
+    assert {r["source_line"] for r in split_by_hash(df, keys)[0].collect()} == {3, 5}

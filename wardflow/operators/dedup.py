@@ -58,3 +58,9 @@ def dedup_exact(df: DataFrame, order: str = "source_line") -> DataFrame:
 def keep_first_encounter(df: DataFrame, order: str = "source_line") -> DataFrame:
     """One row per encounter key (patient_id, admit_date as unparsed text), earliest in file order."""
     return keep_first(df, ["patient_id", "admit_date"], order)
+
+
+def keep_first_in_place(df: DataFrame, keys: Sequence[str] = ("patient_id", "admit_date"), order: str = "source_line") -> DataFrame:
+    """The same rows as `keep_first`, for wide rows of which most have a key of their own: these are not shuffled."""
+    unique, others = split_by_hash(df, keys)
+    return unique.unionByName(keep_first(others, keys, order))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardflow.operators import clean as C
-from wardflow.operators.dedup import keep_first, keep_first_encounter
+from wardflow.operators.dedup import keep_first, keep_first_in_place
 from wardflow.operators.keys import staged_ids
 from wardflow.schema import LAB_COLUMNS, VITAL_COLUMNS
 
@@ -28,7 +28,7 @@ MODEL_COLUMNS = [*PATIENT_COLUMNS, *ENCOUNTER_COLUMNS[2:], *VITAL_COLUMNS, *LAB_
 def keyed_clean(raw: DataFrame, stage: str, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Clean rows of the kept encounters with encounter_id 1..N in file order, written to `stage` once."""
     wanted = ["source_line", *[c for c in columns if c not in ("source_line", "encounter_id")]]
-    return staged_ids(C.clean_rows(keep_first_encounter(raw), wanted), stage, "encounter_id")
+    return staged_ids(C.clean_rows(keep_first_in_place(raw), wanted), stage, "encounter_id")
 
 
 def table_patients(keyed: DataFrame) -> DataFrame:
