@@ -1,11 +1,14 @@
 """Jobs move wide rows as little as possible, with the same results."""
 
+import os
+
 from rows import raw_rows
 
 from wardflow.operators import model as M
 from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
 from wardflow.plans import quality
-from wardflow.plans.inputs import raw
+from wardflow.plans.extracts import upsert_into
+from wardflow.plans.inputs import extracts, raw
 
 
 def test_recall_never_sends_the_cleaned_rows_to_every_task(spark, tiny):
@@ -25,3 +28,12 @@ def test_only_encounters_with_equal_keys_are_compared(spark):
     kept = keep_first_in_place(df)
     assert sorted(r["source_line"] for r in kept.collect()) == sorted(r["source_line"] for r in keep_first(df, keys).collect()) == [0, 1, 3, 5]
     assert {r["source_line"] for r in split_by_hash(df, keys)[0].collect()} == {3, 5}
+
+
+def test_base_and_first_extracts_are_written_once(spark, tiny, tmp_path):
+    base, weekly = raw(spark, tiny), extracts(spark, tiny)
+    merged = upsert_into(spark, base, weekly, str(tmp_path / "together"))
+    assert len(os.listdir(tmp_path / "together" / "files")) == 1
+    upsert_into(spark, base, weekly.limit(0), str(tmp_path / "apart"))
+    apart = upsert_into(spark, base, weekly, str(tmp_path / "apart"))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, apart.collect()))

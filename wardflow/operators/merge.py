@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.dedup import keep_first_encounter
+from wardflow.operators.dedup import keep_first_encounter, split_by_hash
 from wardflow.schema import RAW_DATA_COLUMNS
 
 KEY = ["patient_id", "admit_date"]
@@ -36,10 +36,11 @@ def extract_versions(extracts: DataFrame) -> DataFrame:
     return extracts.select(*KEY, F.lit("extract").alias("origin"), "extract_id", "extracted_at", *DATA)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per key: extract rows beat base rows, later extracted_at beats earlier; a tie
-    between distinct rows is broken by the row hash. Null keys are equal to each other."""
-    order = [F.when(F.col("origin") == "extract", 0).otherwise(1), F.desc_nulls_last("extracted_at"),
+def latest_versions(rows: DataFrame, line: str | None = None) -> DataFrame:
+    """One row per key: extract rows beat base rows, later extracted_at beats earlier, an earlier `line`
+    of the base, if named, beats a later one; a tie between distinct rows is broken by the row hash.
+    Null keys are equal to each other."""
+    order = [F.when(F.col("origin") == "extract", 0).otherwise(1), F.desc_nulls_last("extracted_at"), *([F.asc(line)] if line else []),
              F.desc(row_hash([c for c in MERGED_COLUMNS if c not in KEY]))]
     place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*order))
     return rows.select(*MERGED_COLUMNS, place.alias("_place")).where("_place = 1").drop("_place")
@@ -50,6 +51,15 @@ def upsert_extracts(current: DataFrame, extracts: DataFrame) -> DataFrame:
     return latest_versions(current.select(*MERGED_COLUMNS).unionByName(extract_versions(extracts)))
 
 
+def merge_into_base(base: DataFrame, extracts: DataFrame) -> DataFrame:
+    """`upsert_extracts` into `base_versions` at once. Encounters that were delivered a single time are not shuffled."""
+    rows = base.select(*KEY, F.lit("base").alias("origin"), F.lit(None).cast("int").alias("extract_id"),
+                       F.lit(None).cast("timestamp").alias("extracted_at"), *DATA, "source_line")
+    rows = rows.unionByName(extract_versions(extracts), allowMissingColumns=True)
+    single, others = split_by_hash(rows, KEY)
+    return single.select(*MERGED_COLUMNS).unionByName(latest_versions(others, "source_line"))
+
+
 def list_corrections(base: DataFrame, extracts: DataFrame) -> DataFrame:
     """Every value that the last extract of an encounter holds and that differs from the base row's.
 

@@ -64,12 +64,13 @@ def upsert_into(spark: SparkSession, base: DataFrame, new_extracts: DataFrame, t
         rows = [(month, run, None) for month, run in months.items()] + [(None, None, i) for i in sorted(applied)]
         spark.createDataFrame(rows, "month string, run string, extract_id int").coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/commits/{commit}")
 
-    if commit < 0:
-        commit, months = 0, write_months(M.base_versions(base))
-        write_commit()
     pending = new_extracts.where(~F.col("extract_id").isin(applied)) if applied else new_extracts
     touched = pending.groupBy(month_key().alias("month")).agg(F.collect_set("extract_id").alias("ids")).collect()
-    if touched:
+    if commit < 0:  # the base and its first extracts are written together
+        commit, months = int(bool(touched)), write_months(M.merge_into_base(base, pending))
+        applied = {i for r in touched for i in r["ids"]}
+        write_commit()
+    elif touched:
         current = read_months(spark, table_dir, {r["month"]: months[r["month"]] for r in touched if r["month"] in months})
         months |= write_months(M.upsert_extracts(current, pending))
         applied |= {i for r in touched for i in r["ids"]}
