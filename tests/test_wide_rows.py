@@ -9,6 +9,7 @@ from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_h
 from wardflow.plans import quality
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
+from wardflow.plans.refresh import refresh_model
 
 
 def test_recall_never_sends_the_cleaned_rows_to_every_task(spark, tiny):
@@ -37,3 +38,9 @@ def test_base_and_first_extracts_are_written_once(spark, tiny, tmp_path):
     upsert_into(spark, base, weekly.limit(0), str(tmp_path / "apart"))
     apart = upsert_into(spark, base, weekly, str(tmp_path / "apart"))
     assert sorted(map(str, merged.collect())) == sorted(map(str, apart.collect()))
+
+
+def test_a_refresh_stages_only_the_columns_of_the_model(spark, tiny, tmp_path):
+    refresh_model(spark, raw(spark, tiny), extracts(spark, tiny), str(tmp_path))
+    run, = os.listdir(tmp_path / "keyed")
+    assert set(spark.read.parquet(str(tmp_path / "keyed" / run)).columns) == {*M.MODEL_COLUMNS, "encounter_id", "status", "admit_month_key"}

@@ -16,7 +16,6 @@ from wardflow.operators.merge import KEY
 from wardflow.plans.extracts import PART, month_key, read_commit, read_months, upsert_into
 from wardflow.plans.inputs import extracts, raw
 from wardflow.runtime import finished, run_dir
-from wardflow.schema import CLEAN_COLUMNS
 
 #: New encounters of an extract are numbered in one task for each beginning of a patient id this long.
 PREFIX = 6
@@ -58,7 +57,7 @@ def _keyed(merged: DataFrame, register: DataFrame) -> DataFrame:
                        reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]))
     clean = C.clean_columns()
     return rows.select(month_key().alias(PART), "encounter_id", status.alias("status"),
-                       *[clean[c].alias(c) for c in CLEAN_COLUMNS if c != "source_line"])
+                       *[clean[c].alias(c) for c in M.MODEL_COLUMNS])
 
 
 def _read_months(table: str, months: dict[str, str], like: DataFrame) -> DataFrame:
