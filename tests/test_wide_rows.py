@@ -10,6 +10,7 @@ from wardflow.plans import quality
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
 from wardflow.plans.refresh import refresh_model
+from wardflow.sources.records import read_records
 
 
 def test_recall_never_sends_the_cleaned_rows_to_every_task(spark, tiny):
@@ -44,3 +45,15 @@ def test_a_refresh_stages_only_the_columns_of_the_model(spark, tiny, tmp_path):
     refresh_model(spark, raw(spark, tiny), extracts(spark, tiny), str(tmp_path))
     run, = os.listdir(tmp_path / "keyed")
     assert set(spark.read.parquet(str(tmp_path / "keyed" / run)).columns) == {*M.MODEL_COLUMNS, "encounter_id", "status", "admit_month_key"}
+
+
+def test_lines_of_large_files_are_not_shuffled_to_be_numbered(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,"x\ny"\n2,z\n')
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        records = read_records(spark, str(tmp_path / "in.csv"), str(tmp_path / "stage"))
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["number"], r["value"]) for r in records.where("not header").collect()) == [(0, '1,"x\ny"'), (1, "2,z")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

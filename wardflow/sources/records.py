@@ -70,7 +70,7 @@ def read_records(spark: SparkSession, path: str | list[str], stage: str) -> Data
     begun = F.when(quoted, F.col("inside")).otherwise(F.col("outside"))  # records that begin before a line, or in a part
     headers = F.when((F.col("block") == 0) & (F.col("outside") > 0), 1).otherwise(0)
     parts = parts.withColumn("numbers_before", before(begun - headers, Window.orderBy("file", "block")))
-    rows = lines.join(parts.select("file", "block", "turns_before", "numbers_before"), ["file", "block"])
+    rows = lines.join(F.broadcast(parts.select("file", "block", "turns_before", "numbers_before")), ["file", "block"])
     number = F.col("numbers_before") + begun - F.when(F.col("block") == 0, 1).otherwise(0)
     rows = rows.select("file", "block", "line", "value", "odd", (F.col("turns_before") + F.col("turns")).alias("turns"),
                        F.struct(((F.col("block") == 0) & (F.col("outside") == 0)).alias("header"), number.alias("number")).alias("place"))
