@@ -6,7 +6,7 @@ from rows import raw_rows
 
 from wardflow.operators import model as M
 from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
-from wardflow.plans import quality
+from wardflow.plans import quality, readmissions
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
 from wardflow.plans.refresh import refresh_model
@@ -57,3 +57,9 @@ def test_lines_of_large_files_are_not_shuffled_to_be_numbered(spark, tmp_path):
         assert sorted((r["number"], r["value"]) for r in records.where("not header").collect()) == [(0, '1,"x\ny"'), (1, "2,z")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_study_cleans_each_value_once(spark, tiny):
+    plan = readmissions.readmission_study(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    generate, = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert "RLIKE" not in generate and "datediff" not in generate

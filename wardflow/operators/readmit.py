@@ -253,19 +253,20 @@ def readmission_study(df: DataFrame) -> DataFrame:
     Each encounter counts once per factor; only departments are split by age group. Unknown
     values are null and have their own row.
     """
-    clean = clean_columns()
-    stay, age = clean["length_of_stay_days"], clean["age"]
+    clean, stay, age = clean_columns(), F.col("length_of_stay_days"), F.col("age")
     factors = {
-        "primary_dx_code": clean["primary_dx_code"],
-        "insurance_type": clean["insurance_type"],
-        **{c: clean[c].cast("string") for c in ["has_pcp", "lives_alone", "has_transportation"]},
+        **{c: F.col(c) for c in ["primary_dx_code", "insurance_type"]},
+        **{c: F.col(c).cast("string") for c in ["has_pcp", "lives_alone", "has_transportation"]},
         "length_of_stay_days": F.when(stay.isNotNull(), stay_band(stay)),
-        "admit_month": F.date_format(clean["admit_date"], "MM"),
-        "department": clean["department"],
+        "admit_month": F.date_format("admit_date", "MM"),
+        "department": F.col("department"),
     }
     entries = F.array(*[F.struct(F.lit(name).alias("factor"), value.alias("value"),
                                  (age_group(age) if name == "department" else F.lit("")).alias("age_group"))
                         for name, value in factors.items()])
     lo, hi = R.READMIT_WINDOW
-    rows = with_next_visit(df).select(_in_window(F.col("gap_days"), lo, hi).alias("_readmitted"), F.inline(entries))
+    # Values are cleaned once per encounter, since the bands name a value many times.
+    used = ["age", "admit_date", *[c for c in factors if c in clean]]
+    rows = with_next_visit(df).select(_in_window(F.col("gap_days"), lo, hi).alias("_readmitted"), *[clean[c].alias(c) for c in used])
+    rows = rows.select("_readmitted", F.inline(entries))
     return readmission_rates(rows, ["factor", "value", "age_group"], F.col("_readmitted"))
