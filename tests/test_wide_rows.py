@@ -6,7 +6,7 @@ from rows import raw_rows
 
 from wardflow.operators import model as M
 from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
-from wardflow.plans import quality, readmissions
+from wardflow.plans import quality, readmissions, star
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
 from wardflow.plans.refresh import refresh_model
@@ -63,3 +63,10 @@ def test_the_study_cleans_each_value_once(spark, tiny):
     plan = readmissions.readmission_study(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     generate, = [line for line in plan.splitlines() if "Generate inline" in line]
     assert "RLIKE" not in generate and "datediff" not in generate
+
+
+def test_a_star_load_stages_only_the_columns_it_loads(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(star, "run_dir", lambda _, job: str(tmp_path / job))
+    star.load_star_schema(spark, tiny, str(tmp_path / "warehouse"))
+    staged = set(spark.read.parquet(str(tmp_path / "star_stage" / "keyed")).columns)
+    assert "secondary_dx_codes" in staged and not staged & {"first_name", "last_name", "medications", "procedure_descriptions"}

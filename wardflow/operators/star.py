@@ -13,6 +13,12 @@ from wardflow.operators.keys import ids_by_row_key
 
 FINGERPRINT = ["age", "gender", "race_ethnicity", "state", "zip_code", "insurance_type", "visit_number"]
 LOOKUP = ["age", "gender", "insurance_type", "zip_code"]
+#: What the facts and their child tables are made from.
+ENCOUNTER_COLUMNS = [
+    "source_line", *LOOKUP, "admit_date", "discharge_date", "length_of_stay_days", "department", "admit_type", "primary_dx_code",
+    "primary_dx_description", "total_charges_usd", "discharge_disposition", "readmitted_30day", "days_to_readmission", "inpatient_mortality",
+    "secondary_dx_codes", "procedure_codes", "bp_systolic", "bp_diastolic", "o2_saturation_pct", "bmi", "creatinine_mg_dl", "hba1c_pct",
+]
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TEXT_COLUMNS = ["gender", "race_ethnicity", "state", "insurance_type", "department"]
 INT_COLUMNS = ["age", "visit_number", "length_of_stay_days", "days_to_readmission", "bp_systolic", "bp_diastolic"]

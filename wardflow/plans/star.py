@@ -80,7 +80,7 @@ def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str
     load = Load(spark, warehouse)
     new_patients = S.dim_patients(raw_df).withColumn("patient_key", F.col("patient_key") + F.lit(max_pk))
     new_patients = load.append("dim_patients", conform(new_patients, stored["dim_patients"]))
-    keyed = staged_ids(raw_df, f"{run_dir(spark, 'star_stage')}/keyed", "encounter_id", start=max_enc + 1)
+    keyed = staged_ids(raw_df.select(*S.ENCOUNTER_COLUMNS), f"{run_dir(spark, 'star_stage')}/keyed", "encounter_id", start=max_enc + 1)
     load.append("fact_encounters", conform(S.keyed_facts(keyed, stored["dim_patients"].unionByName(new_patients)), stored["fact_encounters"]))
     for name, rows in [("dim_diagnoses", S.dim_diagnoses(keyed)), ("dim_procedures", S.dim_procedures(keyed)), ("dim_vitals", S.dim_vitals(keyed))]:
         load.append(name, conform(rows, stored[name]))
