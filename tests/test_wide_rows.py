@@ -4,7 +4,7 @@ import os
 
 from rows import raw_rows
 
-from wardflow.operators import model as M
+from wardflow.operators import faults as Fa, model as M
 from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
 from wardflow.plans import quality, readmissions, star
 from wardflow.plans.extracts import upsert_into
@@ -70,3 +70,14 @@ def test_a_star_load_stages_only_the_columns_it_loads(spark, tiny, tmp_path, mon
     star.load_star_schema(spark, tiny, str(tmp_path / "warehouse"))
     staged = set(spark.read.parquet(str(tmp_path / "star_stage" / "keyed")).columns)
     assert "secondary_dx_codes" in staged and not staged & {"first_name", "last_name", "medications", "procedure_descriptions"}
+
+
+def test_rows_are_written_in_the_shuffled_order(spark, tiny, tmp_path):
+    df = raw(spark, tiny)
+    Fa.in_shuffled_order(df, 3).write.parquet(str(tmp_path / "table"))
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert {(r["source_line"], r["row_order"]) for r in stored.collect()} == {tuple(r) for r in Fa.shuffle_rows(df).collect()}
+    assert stored.drop("row_order").exceptAll(df).count() == 0
+    files = sorted(f for f in os.listdir(tmp_path / "table") if f.startswith("part-"))
+    order = [r[0] for f in files for r in spark.read.parquet(str(tmp_path / "table" / f)).select("row_order").collect()]
+    assert len(files) == 3 and order == list(range(1, df.count() + 1))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import rules as R
@@ -250,6 +250,21 @@ def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "source_line") -> Dat
     return ids_by_draw(d, "_u", "position", key).select(key, "position")
 
 
+def in_shuffled_order(df: DataFrame, parts: int, seed: int = 42, key: str = "source_line") -> DataFrame:
+    """Whole rows in the order of `shuffle_rows`, each with its position as `row_order`, in so many partitions.
+
+    A row's draw tells its partition, so wide rows are shuffled once and joined only with the partitions' sizes.
+    """
+    draw = uniform(seed, "shuffle", key)
+    part = F.floor(draw * parts).cast("int")
+    sizes = df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = df.withColumns({"_u": draw, "_part": part}).repartitionById(parts, F.col("_part")).sortWithinPartitions("_u", key)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the row's place in its partition, from 0
+    placed = placed.withColumn("_row", row).join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    return placed.select(*df.columns, (F.col("_before") + F.col("_row") + 1).alias("row_order"))
+
+
 def plan_rows(df: DataFrame, stage: str, seed: int = 42, duplicate_rate: float = R.DUPLICATE_RATE, swap_rate: float = R.SWAP_RATE,
               key: str = "source_line") -> DataFrame:
     """Copies, swaps and a new order together, decided on the keys alone.

@@ -86,7 +86,8 @@ def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     positions = Fa.shuffle_rows(r, SEED)
     positions.write.mode("overwrite").parquet(f"{out}/positions.parquet")
     stored = spark.read.parquet(f"{out}/positions.parquet")
-    write_in_position(r.join(stored, "source_line").withColumnRenamed("position", "row_order"), stored.count(), f"{out}/table.parquet")
+    files = max(1, -(-stored.count() // ROWS_PER_FILE))
+    Fa.in_shuffled_order(r, files, SEED).write.parquet(f"{out}/table.parquet")
     return stored
 
 
