@@ -5,7 +5,7 @@ import os
 from rows import raw_rows
 
 from wardflow.operators import faults as Fa, model as M
-from wardflow.operators.dedup import keep_first, keep_first_in_place, split_by_hash
+from wardflow.operators.dedup import keep_first, keep_first_in_place, rows_with_keys_of, split_by_hash
 from wardflow.plans import quality, readmissions, star
 from wardflow.plans.extracts import upsert_into
 from wardflow.plans.inputs import extracts, raw
@@ -81,3 +81,9 @@ def test_rows_are_written_in_the_shuffled_order(spark, tiny, tmp_path):
     files = sorted(f for f in os.listdir(tmp_path / "table") if f.startswith("part-"))
     order = [r[0] for f in files for r in spark.read.parquet(str(tmp_path / "table" / f)).select("row_order").collect()]
     assert len(files) == 3 and order == list(range(1, df.count() + 1))
+
+
+def test_encounters_without_a_later_version_are_not_compared(spark):
+    base = raw_rows(spark, [{"source_line": i, "patient_id": p, "admit_date": "1"} for i, p in enumerate(["a", None, "b", "a"])])
+    later = raw_rows(spark, [{"source_line": i, "patient_id": p, "admit_date": "1"} for i, p in enumerate(["a", None, "c"])])
+    assert sorted(r["source_line"] for r in rows_with_keys_of(base, later, ["patient_id", "admit_date"]).collect()) == [0, 1, 3]

@@ -45,6 +45,20 @@ def split_by_hash(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
     return hashed.join(shared, "_hash", "left_anti").drop("_hash"), hashed.join(shared, "_hash", "left_semi").drop("_hash")
 
 
+def rows_with_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys may also occur in `other`; rows are left out only if their keys surely don't.
+
+    Only a hash of the keys is shuffled. All rows are returned if too many keys occur in both.
+    """
+    path, key_hash = run_dir(df.sparkSession, "shared_keys"), F.xxhash64(*keys)
+    found = other.select(key_hash.alias("_hash")).distinct()
+    df.select(key_hash.alias("_hash")).distinct().join(found, "_hash", "left_semi").write.parquet(path)
+    shared = df.sparkSession.read.parquet(path)
+    if shared.count() > MOST_HASHES:
+        return df
+    return df.withColumn("_hash", key_hash).join(F.broadcast(shared), "_hash", "left_semi").drop("_hash")
+
+
 def dedup_exact(df: DataFrame, order: str = "source_line") -> DataFrame:
     """Drop rows equal to an earlier row in every column except `order` (null equals null).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.dedup import keep_first_encounter, split_by_hash
+from wardflow.operators.dedup import keep_first_encounter, rows_with_keys_of, split_by_hash
 from wardflow.schema import RAW_DATA_COLUMNS
 
 KEY = ["patient_id", "admit_date"]
@@ -69,7 +69,7 @@ def list_corrections(base: DataFrame, extracts: DataFrame) -> DataFrame:
     last = F.rank().over(Window.partitionBy(*KEY).orderBy(F.desc_nulls_last("extracted_at")))
     new = extracts.select(*KEY, *DATA, "extracted_at").withColumn("_place", last).where("_place = 1")
     new = new.select(*[F.col(c).alias(f"_{c}") for c in KEY], F.struct(*DATA).alias("new"))
-    old = keep_first_encounter(base).select(*KEY, F.struct(*DATA).alias("old"))
+    old = keep_first_encounter(rows_with_keys_of(base, extracts, KEY)).select(*KEY, F.struct(*DATA).alias("old"))
     rows = old.join(new, old["patient_id"].eqNullSafe(new["_patient_id"]) & old["admit_date"].eqNullSafe(new["_admit_date"]))
     text = {c for c, kind in base.dtypes if kind == "string"}
 
