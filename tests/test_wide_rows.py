@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from rows import raw_rows
 
 from wardflow.operators import faults as Fa, model as M
@@ -55,6 +57,7 @@ def test_lines_of_large_files_are_not_shuffled_to_be_numbered(spark, tmp_path):
         records = read_records(spark, str(tmp_path / "in.csv"), str(tmp_path / "stage"))
         assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
         assert sorted((r["number"], r["value"]) for r in records.where("not header").collect()) == [(0, '1,"x\ny"'), (1, "2,z")]
+        assert all(".zstd." in f for f in os.listdir(tmp_path / "stage") if f.startswith("part-"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
@@ -72,6 +75,21 @@ def test_a_star_load_stages_only_the_columns_it_loads(spark, tiny, tmp_path, mon
     assert "secondary_dx_codes" in staged and not staged & {"first_name", "last_name", "medications", "procedure_descriptions"}
 
 
+def test_numbered_rows_are_loaded_without_being_shuffled_for_their_ids(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(star, "run_dir", lambda _, job: f"{folder}/{job}")
+    line = Window.orderBy("source_line")
+    rows = raw(spark, tiny).withColumn("source_line", F.row_number().over(line).cast("long"))
+    found = {}
+    for numbered in (True, False):
+        folder = tmp_path / str(numbered)
+        star.open_warehouse(spark, f"{folder}/w", *[spark.read.parquet(f"{tiny}/warehouse_{name}.parquet") for name in ("patients", "encounters")])
+        tables = star.load_star(spark, rows, f"{folder}/w", numbered=numbered)
+        found[numbered] = {name: sorted(map(str, table.collect())) for name, table in tables.items()}
+    assert found[True] == found[False]
+    staged = spark.read.parquet(f"{tmp_path}/True/star_stage/keyed").columns
+    assert "_bucket" not in staged and not set(staged) & {"first_name", "last_name", "medications", "procedure_descriptions"}
+
+
 def test_rows_are_written_in_the_shuffled_order(spark, tiny, tmp_path):
     df = raw(spark, tiny)
     Fa.in_shuffled_order(df, 3).write.parquet(str(tmp_path / "table"))

@@ -63,13 +63,14 @@ def dim_vitals(spark: SparkSession, folder: str) -> DataFrame:
 STAR_TABLES = ["dim_patients", "fact_encounters", "dim_diagnoses", "dim_procedures", "dim_vitals"]
 
 
-def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str | None = None) -> dict[str, DataFrame]:
+def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str | None = None, numbered: bool = False) -> dict[str, DataFrame]:
     """Append one load of raw rows to the star tables under `warehouse` and return all tables.
 
     New patient keys and encounter ids start above the stored maxima; parents are written
     before children. Fact rows look patients up over all stored dimension rows. All five tables
     change at once, so a load that is killed can be repeated. A load whose `label` is there
-    already is left out.
+    already is left out. `numbered` tells that source_line counts the rows from 1 without gaps, as
+    in rows read from CSV: encounter ids then follow from it, and no row is shuffled to get one.
     """
     stored = read_loaded(spark, warehouse, STAR_TABLES)
     if label is not None and label in committed(spark, warehouse).values():
@@ -77,10 +78,16 @@ def load_star(spark: SparkSession, raw_df: DataFrame, warehouse: str, label: str
     max_pk = stored["dim_patients"].agg(F.coalesce(F.max("patient_key"), F.lit(0)).alias("m")).first()["m"]
     max_enc = stored["fact_encounters"].agg(F.coalesce(F.max("encounter_id"), F.lit(0)).alias("m")).first()["m"]
 
-    load = Load(spark, warehouse)
+    load, stage = Load(spark, warehouse), f"{run_dir(spark, 'star_stage')}/keyed"
+    if numbered:
+        raw_df.select(*dict.fromkeys([*S.ENCOUNTER_COLUMNS, *S.FINGERPRINT])).write.parquet(stage)
+        raw_df = spark.read.parquet(stage)
     new_patients = S.dim_patients(raw_df).withColumn("patient_key", F.col("patient_key") + F.lit(max_pk))
     new_patients = load.append("dim_patients", conform(new_patients, stored["dim_patients"]))
-    keyed = staged_ids(raw_df.select(*S.ENCOUNTER_COLUMNS), f"{run_dir(spark, 'star_stage')}/keyed", "encounter_id", start=max_enc + 1)
+    if numbered:
+        keyed = raw_df.withColumn("encounter_id", F.col("source_line") + F.lit(max_enc))
+    else:
+        keyed = staged_ids(raw_df.select(*S.ENCOUNTER_COLUMNS), stage, "encounter_id", start=max_enc + 1)
     load.append("fact_encounters", conform(S.keyed_facts(keyed, stored["dim_patients"].unionByName(new_patients)), stored["fact_encounters"]))
     for name, rows in [("dim_diagnoses", S.dim_diagnoses(keyed)), ("dim_procedures", S.dim_procedures(keyed)), ("dim_vitals", S.dim_vitals(keyed))]:
         load.append(name, conform(rows, stored[name]))
@@ -121,7 +128,7 @@ def load_cleaned_csv(spark: SparkSession, path: str, warehouse: str) -> dict[str
     rows, none = read_inferred_csv(spark, path), spark.createDataFrame([], RAW_SCHEMA)
     patients = S.dim_patients(none)
     open_warehouse(spark, warehouse, patients, S.fact_encounters(none, patients))
-    tables = load_star(spark, rows, warehouse)
+    tables = load_star(spark, rows, warehouse, numbered=True)
     for row in count_tables(tables).collect():
         log.info("%s has %d rows", row["table_name"], row["rows"])
     return tables

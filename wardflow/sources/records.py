@@ -55,7 +55,7 @@ def read_records(spark: SparkSession, path: str | list[str], stage: str) -> Data
     ship_package(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
-    lines.mapInArrow(_count_turns, _COUNTED).write.parquet(stage)
+    lines.mapInArrow(_count_turns, _COUNTED).write.option("compression", "zstd").parquet(stage)
     lines = spark.read.parquet(stage)
 
     # One row for each part of a file; what comes before a part decides how its lines are read.
